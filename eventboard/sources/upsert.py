@@ -103,3 +103,32 @@ def _merge(existing: DataFrame, batch: DataFrame) -> DataFrame:
         else:
             cols.append(F.when(take_new, F.col(f"n.{name}")).otherwise(F.col(f"o.{name}")).alias(name))
     return joined.select(*cols)
+
+
+def merge_latest(spark: SparkSession, updates: DataFrame, path: str, key: str, order_cols,
+                 buckets: int = 64) -> DataFrame:
+    """Upsert ``updates`` (one row per ``key``) into a bucketed Parquet table at ``path``.
+
+    A row replaces the stored one only when its ``order_cols`` compare
+    greater, so an older message never replaces a newer one.  Only buckets
+    holding an updated key are rewritten.  Returns the table as read back.
+    """
+    data_path = f"{path}/data"
+    batch = updates.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    columns = batch.columns
+    if _exists(spark, data_path):
+        existing = spark.read.schema(batch.schema).parquet(data_path)
+        existing = existing.join(batch.select("bucket").distinct(), "bucket", "left_semi")
+        old, new = existing.alias("o"), batch.alias("n")
+        joined = old.join(new, F.col(f"o.{key}") == F.col(f"n.{key}"), "full_outer")
+        newer = (F.struct(*[F.col(f"n.{c}") for c in order_cols])
+                 > F.struct(*[F.col(f"o.{c}") for c in order_cols]))
+        take_new = F.col(f"o.{key}").isNull() | (F.col(f"n.{key}").isNotNull() & newer)
+        merged = joined.select(*[
+            F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in columns])
+    else:
+        merged = batch
+    # Materialize before overwriting: the merge reads the partitions it replaces.
+    merged = merged.checkpoint(eager=True)
+    overwrite_partitions(merged, data_path, ["bucket"])
+    return spark.read.schema(batch.schema).parquet(data_path)

@@ -1,0 +1,22 @@
+"""Each job that has reference SQL returns the same rows as DuckDB does."""
+
+from __future__ import annotations
+
+import pytest
+
+from eventboard.plans import incidents, reference_sql, stations, transit
+from tests.compare import assert_same_rows
+
+JOBS = {}
+for module in (incidents, stations, transit):
+    for name in reference_sql():
+        if hasattr(module, name):
+            JOBS[name] = getattr(module, name)
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql()))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_job_matches_reference_sql(spark, data_root, name, scale):
+    data_dir = str(data_root / scale)
+    df = JOBS[name](spark, data_dir)
+    assert_same_rows(df, reference_sql()[name], data_dir)
