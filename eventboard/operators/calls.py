@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventboard import schemas
+from eventboard.functions import tasks
 from eventboard.operators.joins import bounded_broadcast
 from eventboard.operators.messages import distinct_messages, with_call_fields
 
@@ -108,10 +108,7 @@ def describe_calls(calls: DataFrame, codes: DataFrame, max_code_rows: int = 100_
     return calls.join(lookup, on="disposition", how="left")
 
 
-@F.pandas_udf(T.StringType())
-def fold_type_name(names: pd.Series) -> pd.Series:
-    """Strip surrounding white space and apply full Unicode case folding."""
-    return names.str.strip().str.casefold()
+fold_type_name = F.pandas_udf(tasks.fold_names, T.StringType())
 
 
 def normalized_type_counts(calls: DataFrame) -> DataFrame:
