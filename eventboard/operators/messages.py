@@ -22,10 +22,25 @@ _OBJECT_TEXT = r"^\s*\{"
 def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per message position; exact repeats of a row collapse.
 
-    Apply it after projecting to the columns a job needs: the shuffle then
-    carries only those, and partial aggregation drops local repeats first.
+    Rows at one (topic, kafka_partition, kafka_offset) are exact copies, so
+    every column derived from them agrees too.  De-duplicating on all
+    columns is then the same as de-duplicating on the position, and it
+    groups by hashing instead of sorting.  Apply it after projecting to the
+    columns a job needs: the shuffle then carries only those, and partial
+    aggregation drops local repeats first.
     """
-    return df.dropDuplicates(schemas.MESSAGE_KEY)
+    return df.distinct()
+
+
+def decoded_once(columns) -> Column:
+    """Emit decoded columns through a one-row generator.
+
+    A filter on a decoded column (``readable``, ``crime_id IS NOT NULL``)
+    would otherwise be pushed below the projection and re-run the JSON
+    parse; predicates are not pushed below a generator's output, so each
+    payload is parsed exactly once.
+    """
+    return F.inline(F.array(F.struct(*columns)))
 
 
 def _all_and(conds) -> Column:
@@ -73,7 +88,7 @@ def with_call_fields(log: DataFrame, keep_value: bool = False) -> DataFrame:
             fields.append(F.when(is_object, raw).alias(name))
     readable = (is_object & _all_and(ts_ok)).alias("call_readable")
     base = [c for c in log.columns if keep_value or c not in ("value", "key")]
-    return df.select(*base, *fields, readable)
+    return df.select(*base, decoded_once(fields + [readable]))
 
 
 # ---------------------------------------------------------------- transit
@@ -90,14 +105,26 @@ def _json_type_ok(type_name: Column, declared: str) -> Column:
     return type_name.isin(_INTEGER_TYPES + ["DOUBLE", "FLOAT"]) | type_name.startswith("DECIMAL")
 
 
-def _typed_field(variant: Column, name: str, declared: str):
-    """(value, ok) of one JSON field: ok unless present, non-null and mistyped."""
-    raw = F.variant_get(variant, f"$.{name}", "variant")
-    type_name = F.schema_of_variant(raw)
-    good = _json_type_ok(type_name, declared)
-    ok = type_name.isNull() | (type_name == "VOID") | good
-    value = F.when(good, F.variant_get(variant, f"$.{name}", _SPARK_TYPE[declared]))
-    return value, ok
+def _type_column(name: str) -> str:
+    return f"_t_{name}"
+
+
+def _field_columns(variant: Column, fields) -> list:
+    """One column per field holding its JSON type name (null when absent, VOID when null)."""
+    return [F.schema_of_variant(F.variant_get(variant, f"$.{name}", "variant")).alias(_type_column(name))
+            for name in fields]
+
+
+def _field_ok(name: str, declared: str) -> Column:
+    """True unless the field is present, non-null and of another JSON type."""
+    type_name = F.col(_type_column(name))
+    return type_name.isNull() | (type_name == "VOID") | _json_type_ok(type_name, declared)
+
+
+def _field_value(variant: Column, name: str, declared: str) -> Column:
+    """The field as its declared Spark type, null unless it has the declared JSON type."""
+    good = _json_type_ok(F.col(_type_column(name)), declared)
+    return F.when(good, F.variant_get(variant, f"$.{name}", _SPARK_TYPE[declared]))
 
 
 _KIND_FIELDS = {
@@ -116,9 +143,9 @@ def transit_kind(topic: Column) -> Column:
 
 def key_millis(key: Column) -> Column:
     """The integer ``timestamp`` of a JSON key object, null otherwise."""
-    variant = F.try_parse_json(key)
-    value, _ = _typed_field(variant, "timestamp", "integer")
-    return F.when(key.rlike(_OBJECT_TEXT), value)
+    raw = F.variant_get(F.try_parse_json(key), "$.timestamp", "variant")
+    is_integer = F.schema_of_variant(raw).isin(_INTEGER_TYPES)
+    return F.when(key.rlike(_OBJECT_TEXT) & is_integer, F.variant_get(raw, "$", "bigint"))
 
 
 def with_transit_fields(log: DataFrame, kinds=("arrival", "turnstile", "weather"),
@@ -130,35 +157,32 @@ def with_transit_fields(log: DataFrame, kinds=("arrival", "turnstile", "weather"
     is present and non-null has the declared JSON type (an integer fits a
     double).  Fields of a readable message are typed values; missing or null
     fields are null.
-    """
-    df = log.withColumn("kind", transit_kind(F.col("topic")))
-    df = df.where(F.col("kind").isin(list(kinds)))
-    variant = F.try_parse_json(F.col("value"))
-    df = df.withColumn("_v", variant)
-    is_object = F.col("value").rlike(_OBJECT_TEXT) & F.col("_v").isNotNull()
 
+    The JSON is parsed once per message; each field's JSON type is computed
+    once, in its own projection, and then reused by the checks and the value.
+    """
     names = {}
     for kind in kinds:
         for name, declared in _KIND_FIELDS[kind].items():
             names.setdefault(name, declared)
-    typed = {name: _typed_field(F.col("_v"), name, declared) for name, declared in names.items()}
+    base = [c for c in log.columns if keep_value or c not in ("value", "key")]
+
+    staged = (log.withColumn("kind", transit_kind(F.col("topic")))
+              .where(F.col("kind").isin(list(kinds)))
+              .select(*log.columns, "kind", F.try_parse_json(F.col("value")).alias("_v")))
+    typed = staged.select(*log.columns, "kind", "_v", *_field_columns(F.col("_v"), names))
 
     ok_by_kind = None
     for kind in kinds:
-        ok = _all_and([typed[n][1] for n in _KIND_FIELDS[kind]])
+        ok = _all_and([_field_ok(n, _KIND_FIELDS[kind][n]) for n in _KIND_FIELDS[kind]])
         ok_by_kind = (F.when(F.col("kind") == kind, ok) if ok_by_kind is None
                       else ok_by_kind.when(F.col("kind") == kind, ok))
-    readable = (is_object & ok_by_kind.otherwise(F.lit(False)))
-
-    base = [c for c in log.columns if keep_value or c not in ("value", "key")]
-    out = df.select(
-        *base, "kind",
-        key_millis(F.col("key")).alias("key_ms"),
-        *[F.when(F.col("kind").isin([k for k in kinds if n in _KIND_FIELDS[k]]), v).alias(n)
-          for n, (v, _) in typed.items()],
-        F.coalesce(readable, F.lit(False)).alias("readable"),
-    )
-    return out
+    is_object = F.col("value").rlike(_OBJECT_TEXT) & F.col("_v").isNotNull()
+    readable = F.coalesce(is_object & ok_by_kind.otherwise(F.lit(False)), F.lit(False))
+    return typed.select(*base, "kind", decoded_once(
+        [key_millis(F.col("key")).alias("key_ms")]
+        + [_field_value(F.col("_v"), n, d).alias(n) for n, d in names.items()]
+        + [readable.alias("readable")]))
 
 
 def seq_struct(phase: Column | None = None) -> Column:

@@ -51,7 +51,7 @@ def topic_filter(topics=None, pattern=None) -> Column | None:
 
 
 def read_log(spark: SparkSession, path: str, *, topics=None, pattern=None,
-             start_offset: int | None = None) -> DataFrame:
+             start_offset: int | None = None, min_partitions: int | None = None) -> DataFrame:
     """Read an envelope table as a batch DataFrame.
 
     ``topics``/``pattern`` select topics and ``start_offset`` skips earlier
@@ -63,6 +63,20 @@ def read_log(spark: SparkSession, path: str, *, topics=None, pattern=None,
         df = df.where(cond)
     if start_offset is not None:
         df = df.where(F.col("kafka_offset") >= F.lit(start_offset))
+    return spread(df, min_partitions)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin the rows over ``min_partitions`` tasks when the scan yields fewer.
+
+    Decoding JSON costs far more than moving a row, so a log stored in a few
+    large row groups is spread over the cluster before it is parsed.  A log
+    of many files already has more scan partitions and is left as it is.
+    ``min_partitions`` defaults to the session's default parallelism.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
     return df
 
 
