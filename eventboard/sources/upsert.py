@@ -67,7 +67,7 @@ def merge_call_table(spark: SparkSession, log: DataFrame, path: str, buckets: in
         "bucket", F.pmod(F.xxhash64("crime_id"), F.lit(buckets)).cast("int"))
 
     if _exists(spark, data_path):
-        existing = read_call_table(spark, data_path)
+        existing = read_call_table(spark, path)
         touched = batch.select("bucket").distinct()
         existing = existing.join(touched, "bucket", "left_semi")
         merged = _merge(existing, batch)
