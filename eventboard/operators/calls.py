@@ -40,7 +40,7 @@ def message_calls(log: DataFrame, fields) -> DataFrame:
     The projection happens before the de-duplicating shuffle, so only the
     message key and the requested fields are exchanged.
     """
-    decoded = with_call_fields(log).select(*schemas.MESSAGE_KEY, "kafka_ts", *fields)
+    decoded = with_call_fields(log).select(*schemas.MESSAGE_KEY, *fields)
     return distinct_messages(decoded)
 
 

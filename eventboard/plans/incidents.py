@@ -60,7 +60,7 @@ def normalized_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_calls(spark: SparkSession, data_dir: str, delay_seconds: int = 600) -> DataFrame:
     """Messages that reached the log more than ``delay_seconds`` after their call time."""
-    messages = ops.message_calls(call_log(spark, data_dir), ["crime_id", "call_date_time"])
+    messages = ops.message_calls(call_log(spark, data_dir), ["kafka_ts", "crime_id", "call_date_time"])
     delay = cal.seconds_between(F.col("kafka_ts"), F.col("call_date_time"))
     return (messages.where(F.col("call_date_time").isNotNull())
             .withColumn("delay_seconds", delay)
@@ -163,7 +163,7 @@ def approx_distinct_addresses_by_type(spark: SparkSession, data_dir: str,
 
 def call_delay_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Per type, the 50th/90th/99th percentile of publish delay (kafka_ts - call time)."""
-    messages = ops.message_calls(call_log(spark, data_dir), [TYPE, "call_date_time"])
+    messages = ops.message_calls(call_log(spark, data_dir), ["kafka_ts", TYPE, "call_date_time"])
     delays = (messages.where(F.col("call_date_time").isNotNull())
               .withColumn("_d", cal.seconds_between(F.col("kafka_ts"), F.col("call_date_time"))))
     p = F.percentile_approx("_d", [0.5, 0.9, 0.99], accuracy)

@@ -37,7 +37,7 @@ def test_approx_distinct_trains_within_bounds(spark, small_dir):
 
 def test_delay_percentiles_are_actual_delays_near_their_rank(spark, small_dir):
     got = {r[TYPE]: r for r in incidents.call_delay_percentiles(spark, small_dir).collect()}
-    messages = incidents.ops.message_calls(incidents.call_log(spark, small_dir), [TYPE, "call_date_time"])
+    messages = incidents.ops.message_calls(incidents.call_log(spark, small_dir), ["kafka_ts", TYPE, "call_date_time"])
     delays = (messages.where(F.col("call_date_time").isNotNull())
               .select(TYPE, ((F.unix_micros("kafka_ts") - F.unix_micros("call_date_time")) / 1e6).alias("d")))
     by_type = {}
