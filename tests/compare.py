@@ -21,12 +21,10 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return float(f"{v:.9g}")
     if isinstance(v, Decimal):
-        return float(f"{float(v):.9g}")
+        v = float(v)
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -37,18 +35,32 @@ def _norm(v):
 
 
 def normalize(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in row) for row in rows)
+    """Rows as a multiset, floats rounded to 9 significant digits."""
+    return Counter(tuple(_round(_norm(v)) for v in row) for row in rows)
+
+
+def _round(v):
+    return float(f"{v:.9g}") if isinstance(v, float) else v
+
+
+def _key(row):
+    return tuple((0, f"{v:.4g}") if isinstance(v, float) else (1, repr(v)) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def assert_same_rows(spark_df, sql: str, data_dir: str, columns=None):
+    """Same rows in any order; floats equal within a relative 1e-9."""
     columns = columns or spark_df.columns
-    got = normalize(tuple(r[c] for c in columns) for r in spark_df.collect())
+    got = sorted((tuple(_norm(r[c]) for c in columns) for r in spark_df.collect()), key=_key)
     con = duck(data_dir)
     res = con.execute(sql)
     names = [d[0] for d in res.description]
-    want = normalize(tuple(row[names.index(c)] for c in columns) for row in res.fetchall())
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} unexpected; "
-        f"missing e.g. {list(missing)[:3]}; unexpected e.g. {list(extra)[:3]}")
+    want = sorted((tuple(_norm(row[names.index(c)]) for c in columns) for row in res.fetchall()), key=_key)
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    bad = [(g, w) for g, w in zip(got, want) if len(g) != len(w) or not all(map(_close, g, w))]
+    assert not bad, f"{len(bad)} rows differ, e.g. got {bad[0][0]} expected {bad[0][1]}"

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import pytest
 
-from eventboard.plans import incidents, reference_sql, stations, transit
+from eventboard.plans import incidents, reference_sql, ridership, stations, transit
 from tests.compare import assert_same_rows
 
 JOBS = {}
-for module in (incidents, stations, transit):
+for module in (incidents, stations, transit, ridership):
     for name in reference_sql():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
 
 
+def test_every_statement_names_a_job():
+    assert set(reference_sql()) == set(JOBS)
+
+
 @pytest.mark.parametrize("name", sorted(reference_sql()))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_job_matches_reference_sql(spark, data_root, name, scale):
