@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from eventboard import schemas
 from eventboard.functions.labels import station_topic
-from eventboard.operators.joins import bounded_broadcast
 
 
 def first_flagged_line(stops: DataFrame) -> Column:
@@ -114,46 +113,40 @@ def line_links(stations: DataFrame) -> DataFrame:
 def network_hops(stations: DataFrame, checkpoint=None) -> DataFrame:
     """Fewest links between every ordered pair of connected station ids.
 
-    Breadth-first search from all stations at once.  Links go both ways, so
-    the neighbours of layer k lie in layers k-1, k and k+1: a round joins the
-    newest layer to the links and removes only pairs of the two latest
-    layers (and the start pairs), never the whole reached set.  A station id
-    on several lines is one node, so changing lines costs nothing.  Work per
-    round is layer size x degree, with no all-pairs step inside a group; the
-    number of rounds is the network's diameter.  ``checkpoint`` (default
-    ``DataFrame.checkpoint``) materializes each layer, which keeps every
-    round's lineage one step deep.
+    A breadth-first search from all stations at once that doubles its reach
+    each round.  Once every pair within distance L is known (the "ball"
+    around each station), joining the pairs at distance exactly L to the
+    ball gives every pair at distance L+1 .. 2L exactly: a shortest path to
+    such a station passes a station at distance exactly L, from which the
+    rest lies inside the ball.  Candidates never undercount, so the minimum
+    per pair is its distance once pairs already reached are removed.  The
+    number of rounds is about log2 of the network's diameter, and a round's
+    work is (stations at distance L) x (ball size) per station, with no
+    self-join of a whole group.  A station id on several lines is one node,
+    so changing lines costs nothing.  ``checkpoint`` (default
+    ``DataFrame.checkpoint``) materializes each round.
     """
     cut = checkpoint or (lambda df: df.checkpoint(eager=True))
-    links = cut(line_links(stations))
-    # Links follow the network size; broadcast them when their size is bounded.
-    links = bounded_broadcast(links, 1_000_000)
     pair = ["from_station_id", "to_station_id"]
-    nodes = links.select(F.col("src").alias("from_station_id")).distinct()
-    previous = nodes.select("from_station_id", F.col("from_station_id").alias("to_station_id"))
-    current = cut(links.select(F.col("src").alias("from_station_id"),
-                               F.col("dst").alias("to_station_id")))
-    layers = [current.withColumn("hops", F.lit(1))]
-    hops = 1
+    links = line_links(stations)
+    reached = cut(links.select(F.col("src").alias("from_station_id"),
+                               F.col("dst").alias("to_station_id"), F.lit(1).alias("hops")))
+    frontier, radius = reached, 1
     while True:
-        hops += 1
-        step = (current.join(links, current["to_station_id"] == links["src"])
-                .select("from_station_id", F.col("dst").alias("to_station_id"), F.lit(1).alias("_new")))
-        # One aggregation both de-duplicates the step and removes pairs of the
-        # two latest layers: a pair is new when no copy of it is old.
-        seen = current.select(*pair, F.lit(0).alias("_new")).unionByName(
-            previous.select(*pair, F.lit(0).alias("_new")))
-        new = (step.unionByName(seen).groupBy(*pair).agg(F.min("_new").alias("_new"))
-               .where(F.col("_new") == 1).select(*pair))
-        new = cut(new)
+        ball = reached.select(F.col("from_station_id").alias("_center"),
+                              F.col("to_station_id").alias("_to"), F.col("hops").alias("_d"))
+        candidates = (frontier.join(ball, frontier["to_station_id"] == ball["_center"])
+                      .select("from_station_id", F.col("_to").alias("to_station_id"),
+                              (F.col("hops") + F.col("_d")).alias("hops"))
+                      .where(F.col("from_station_id") != F.col("to_station_id")))
+        new = cut(candidates.groupBy(*pair).agg(F.min("hops").cast("int").alias("hops"))
+                  .join(reached.select(*pair), pair, "left_anti"))
         if new.isEmpty():
             break
-        previous, current = current, new
-        layers.append(new.withColumn("hops", F.lit(hops)))
-    result = layers[0]
-    for layer in layers[1:]:
-        result = result.unionByName(layer)
-    return result.select("from_station_id", "to_station_id", F.col("hops").cast("int"))
+        reached = cut(reached.unionByName(new))
+        radius *= 2
+        frontier = new.where(F.col("hops") == radius)
+    return reached.select("from_station_id", "to_station_id", F.col("hops").cast("int"))
 
 
 # Declared limits of the stop table: lengths in characters, and which columns may be null.
