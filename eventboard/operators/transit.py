@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from eventboard.functions import calendar as cal
 from eventboard.functions import labels
 from eventboard.operators.messages import distinct_messages, seq_struct
+from eventboard.operators.sequences import previous_values
+
+HOUR_MS = 3_600_000
 
 ARRIVAL_COLUMNS = ["station_id", "train_id", "direction", "line", "train_status",
                    "prev_station_id", "prev_direction"]
@@ -68,15 +71,22 @@ def platform_occupancy(changes: DataFrame) -> DataFrame:
                     F.col("_w.train_status").alias("train_status")))
 
 
-def previous_stop(arrivals: DataFrame) -> DataFrame:
-    """Station and direction of each train's sighting just before, by seq."""
-    per_train = Window.partitionBy("line", "train_id").orderBy(
-        "key_ms", "topic", "kafka_partition", "kafka_offset")
-    return arrivals.select(
-        "key_ms", "topic", "kafka_partition", "kafka_offset", "line", "train_id",
-        "station_id", "direction",
-        F.lag("station_id").over(per_train).alias("derived_prev_station_id"),
-        F.lag("direction").over(per_train).alias("derived_prev_direction"))
+def previous_stop(arrivals: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
+    """Station and direction of each train's sighting just before, by seq.
+
+    The per-train sequence is split into event-time buckets (see
+    :mod:`eventboard.operators.sequences`), so a busy train is spread over
+    many tasks.
+    """
+    prev = previous_values(
+        arrivals.select("key_ms", "topic", "kafka_partition", "kafka_offset", "line", "train_id",
+                        "station_id", "direction"),
+        ["line", "train_id"], ["key_ms", "topic", "kafka_partition", "kafka_offset"],
+        ["station_id", "direction"], F.floor(F.col("key_ms") / bucket_ms))
+    return prev.select("key_ms", "topic", "kafka_partition", "kafka_offset", "line", "train_id",
+                       "station_id", "direction",
+                       F.col("prev_station_id").alias("derived_prev_station_id"),
+                       F.col("prev_direction").alias("derived_prev_direction"))
 
 
 def turnstile_totals(turnstiles: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from eventboard.operators.joins import bounded_broadcast
 from eventboard.operators.messages import (distinct_messages, key_millis, readable_transit,
                                            with_transit_fields)
 from eventboard.operators.ranking import top_k
+from eventboard.operators.sequences import previous_values
 from eventboard.session import new_work_dir
 from eventboard.sources import sinks
 from eventboard.sources.logs import read_log
@@ -231,27 +232,29 @@ def platform_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps between successive arrivals at each platform of each known station."""
     s = (_sightings(spark, data_dir)
          .join(stations(spark, data_dir).select("line", "station_id"), ["line", "station_id"], "left_semi")
-         .withColumn("platform", labels.platform_of(F.col("direction"))))
-    per_platform = Window.partitionBy("line", "station_id", "platform").orderBy("key_ms")
-    gaps = s.withColumn("_gap", (F.col("key_ms") - F.lag("key_ms").over(per_platform)) / F.lit(1000.0))
+         .withColumn("platform", labels.platform_of(F.col("direction")))
+         .select("line", "station_id", "platform", "key_ms"))
+    gaps = previous_values(s, ["line", "station_id", "platform"], ["key_ms"], ["key_ms"],
+                           F.floor(F.col("key_ms") / ops.HOUR_MS))
+    gap = (F.col("key_ms") - F.col("prev_key_ms")) / F.lit(1000.0)
     agg = gaps.groupBy("line", "station_id", "platform").agg(
         F.count(F.lit(1)).alias("arrivals"),
-        F.min("_gap").alias("min_headway_s"), F.avg("_gap").alias("avg_headway_s"),
-        F.max("_gap").alias("max_headway_s"))
+        F.min(gap).alias("min_headway_s"), F.avg(gap).alias("avg_headway_s"),
+        F.max(gap).alias("max_headway_s"))
     return agg.where(F.col("arrivals") >= 2)
 
 
 def segment_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running time between consecutive stations from successive sightings of a train."""
-    s = _sightings(spark, data_dir).where(F.col("line").isNotNull() & F.col("train_id").isNotNull())
-    per_train = Window.partitionBy("line", "train_id").orderBy("key_ms", "station_id", "direction")
-    runs = (s.select("line", "train_id", "station_id", "key_ms",
-                     F.lag("station_id").over(per_train).alias("from_station_id"),
-                     F.lag("key_ms").over(per_train).alias("_from_ms"))
-            .where(F.col("from_station_id").isNotNull()
-                   & (F.col("from_station_id") != F.col("station_id"))))
-    secs = (F.col("key_ms") - F.col("_from_ms")) / F.lit(1000.0)
-    return (runs.groupBy("line", "from_station_id", F.col("station_id").alias("to_station_id"))
+    s = (_sightings(spark, data_dir).where(F.col("line").isNotNull() & F.col("train_id").isNotNull())
+         .select("line", "train_id", "station_id", "direction", "key_ms"))
+    runs = (previous_values(s, ["line", "train_id"], ["key_ms", "station_id", "direction"],
+                            ["station_id", "key_ms"], F.floor(F.col("key_ms") / ops.HOUR_MS))
+            .where(F.col("prev_station_id").isNotNull()
+                   & (F.col("prev_station_id") != F.col("station_id"))))
+    secs = (F.col("key_ms") - F.col("prev_key_ms")) / F.lit(1000.0)
+    return (runs.groupBy("line", F.col("prev_station_id").alias("from_station_id"),
+                         F.col("station_id").alias("to_station_id"))
             .agg(F.count(F.lit(1)).alias("runs"), F.avg(secs).alias("avg_run_s"),
                  F.max(secs).alias("max_run_s")))
 
