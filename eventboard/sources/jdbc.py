@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventboard.session import path_exists
+
 # Column types of the stop table as the database declares them.
 STOPS_COLUMN_TYPES = (
     "stop_id INTEGER, direction_id VARCHAR(1), stop_name VARCHAR(70), "
@@ -49,8 +51,7 @@ _MARK_SCHEMA = T.StructType([T.StructField("mark", T.LongType())])
 
 def read_mark(spark: SparkSession, path: str, default: int) -> int:
     """The last recorded mark under ``path``, or ``default`` before the first fetch."""
-    from eventboard.sources.upsert import _exists
-    if not _exists(spark, f"{path}/_mark"):
+    if not path_exists(spark, f"{path}/_mark"):
         return default
     row = spark.read.schema(_MARK_SCHEMA).parquet(f"{path}/_mark").agg(F.max("mark")).first()
     return default if row[0] is None else int(row[0])
@@ -69,7 +70,7 @@ def fetch_increment(spark: SparkSession, source: DataFrame, column: str, path: s
     batch_id = uuid.uuid4().hex
     rows = source.where(F.col(column) > F.lit(mark)).distinct()
     out = f"{path}/rows/fetch={batch_id}"
-    rows.write.mode("overwrite").parquet(out)
+    rows.write.parquet(out)
     fetched = spark.read.schema(source.schema).parquet(out)
     top = fetched.agg(F.max(column)).first()[0]
     if top is not None:

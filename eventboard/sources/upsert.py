@@ -4,7 +4,7 @@ Layout: Parquet partitioned by ``bucket`` (a hash of crime_id), plus a small
 ``_marks`` table holding the highest merged offset of every (topic,
 kafka_partition).  A merge reads only messages past the marks, so rerunning
 on the same log changes nothing; it rewrites only the buckets that hold a
-changed crime_id, and advances the marks after the data is written.
+changed crime_id, and appends the new marks after the data is written.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventboard.operators.calls import TYPE, latest_deliveries
+from eventboard.session import path_exists
 from eventboard.sources.sinks import overwrite_partitions
 
 CALL_FIELDS = [TYPE, "call_date_time", "disposition", "address"]
@@ -39,13 +40,6 @@ MARKS_SCHEMA = T.StructType([
 ])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_call_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CALL_TABLE_SCHEMA).parquet(f"{path}/data")
 
@@ -55,18 +49,17 @@ def merge_call_table(spark: SparkSession, log: DataFrame, path: str, buckets: in
     marks_path = f"{path}/_marks"
     data_path = f"{path}/data"
     new = log
-    if _exists(spark, marks_path):
-        marks = spark.read.schema(MARKS_SCHEMA).parquet(marks_path)
+    if path_exists(spark, marks_path):
+        marks = (spark.read.schema(MARKS_SCHEMA).parquet(marks_path)
+                 .groupBy("topic", "kafka_partition").agg(F.max("max_offset").alias("max_offset")))
         new = (log.join(F.broadcast(marks), ["topic", "kafka_partition"], "left")
                .where(F.col("max_offset").isNull() | (F.col("kafka_offset") > F.col("max_offset")))
                .drop("max_offset"))
-    else:
-        marks = spark.createDataFrame([], MARKS_SCHEMA)
 
     batch = latest_deliveries(new, CALL_FIELDS).withColumn(
         "bucket", F.pmod(F.xxhash64("crime_id"), F.lit(buckets)).cast("int"))
 
-    if _exists(spark, data_path):
+    if path_exists(spark, data_path):
         existing = read_call_table(spark, path)
         touched = batch.select("bucket").distinct()
         existing = existing.join(touched, "bucket", "left_semi")
@@ -78,10 +71,9 @@ def merge_call_table(spark: SparkSession, log: DataFrame, path: str, buckets: in
     merged = merged.checkpoint(eager=True)
     overwrite_partitions(merged, data_path, ["bucket"])
 
+    # Marks are appended; readers take the highest offset per partition.
     new_marks = new.groupBy("topic", "kafka_partition").agg(F.max("kafka_offset").alias("max_offset"))
-    all_marks = (marks.unionByName(new_marks).groupBy("topic", "kafka_partition")
-                 .agg(F.max("max_offset").alias("max_offset"))).checkpoint(eager=True)
-    all_marks.coalesce(1).write.mode("overwrite").parquet(marks_path)
+    new_marks.coalesce(1).write.mode("append").parquet(marks_path)
 
 
 def _merge(existing: DataFrame, batch: DataFrame) -> DataFrame:
@@ -116,7 +108,7 @@ def merge_latest(spark: SparkSession, updates: DataFrame, path: str, key: str, o
     data_path = f"{path}/data"
     batch = updates.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
     columns = batch.columns
-    if _exists(spark, data_path):
+    if path_exists(spark, data_path):
         existing = spark.read.schema(batch.schema).parquet(data_path)
         existing = existing.join(batch.select("bucket").distinct(), "bucket", "left_semi")
         old, new = existing.alias("o"), batch.alias("n")
