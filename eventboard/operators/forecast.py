@@ -1,12 +1,13 @@
 """A multiplicative model of hourly turnstile entries, fitted with aggregates.
 
-prediction = scale * level(station) * profile(hour, day type) * factor(weather)
+prediction = scale(bin) * level(station) * profile(hour, day type) * factor(weather)
 
 Each term is a ratio of sums over the training hours, so fitting is a few
 grouped aggregations.  The scale is chosen among candidates by the training
-mean absolute error (one grouped aggregate over the candidates): for sparse
-counts the error-minimising prediction sits below the mean, and the scale
-lets the model learn how far.
+mean absolute error, separately for each quantile bin of the model's mean
+(one grouped aggregate over bins and candidates): for skewed counts the
+error-minimising prediction sits below the mean, and the scales learn how
+far.
 """
 
 from __future__ import annotations
@@ -58,8 +59,22 @@ def _ratio(num, den):
     return F.when(den > 0, num / den).otherwise(F.lit(0.0))
 
 
-def fit_hourly_model(train: DataFrame) -> dict:
-    """Fit level, profile, weather factor and scale on training rows of :func:`hourly_actuals`."""
+def _bin(value, edges) -> "F.Column":
+    expr = None
+    for i, edge in enumerate(edges):
+        cond = value < F.lit(edge)
+        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
+    last = F.lit(len(edges))
+    return last if expr is None else expr.otherwise(last)
+
+
+def fit_hourly_model(train: DataFrame, bins: int = 4) -> dict:
+    """Fit level, profile, weather factor and per-bin scales on rows of :func:`hourly_actuals`.
+
+    The scale is calibrated separately for each quantile bin of the model's
+    mean, since the error-minimising fraction of the mean differs between
+    quiet and busy station-hours.  Bin edges and scales are a few numbers.
+    """
     level = train.groupBy("station_id").agg(F.avg("actual").alias("level"))
     with_level = train.join(level, "station_id")
     profile = (with_level.groupBy("hour", "day_type")
@@ -69,11 +84,15 @@ def fit_hourly_model(train: DataFrame) -> dict:
               .agg(_ratio(F.sum("actual"), F.sum(F.col("level") * F.col("profile"))).alias("factor")))
     base = (with_profile.join(factor, "weather")
             .select("actual", (F.col("level") * F.col("profile") * F.col("factor")).alias("_m")))
-    errors = (base.select("actual", "_m", F.explode(F.array(*[F.lit(c) for c in SCALE_CANDIDATES]))
-                          .alias("scale"))
-              .groupBy("scale").agg(F.avg(F.abs(F.col("actual") - F.col("scale") * F.col("_m"))).alias("mae")))
-    scale = errors.agg(F.min_by("scale", F.struct("mae", "scale"))).first()[0]
-    return {"level": level, "profile": profile, "factor": factor, "scale": float(scale)}
+    fractions = [i / bins for i in range(1, bins)]
+    edges = list(base.agg(F.percentile_approx("_m", fractions, 10_000)).first()[0]) if fractions else []
+    errors = (base.select("actual", "_m", _bin(F.col("_m"), edges).alias("_bin"),
+                          F.explode(F.array(*[F.lit(c) for c in SCALE_CANDIDATES])).alias("scale"))
+              .groupBy("_bin", "scale")
+              .agg(F.avg(F.abs(F.col("actual") - F.col("scale") * F.col("_m"))).alias("mae")))
+    best = errors.groupBy("_bin").agg(F.min_by("scale", F.struct("mae", "scale")).alias("scale"))
+    scales = {r["_bin"]: float(r["scale"]) for r in best.collect()}
+    return {"level": level, "profile": profile, "factor": factor, "edges": edges, "scales": scales}
 
 
 def predict_hourly(model: dict, rows: DataFrame) -> DataFrame:
@@ -81,9 +100,15 @@ def predict_hourly(model: dict, rows: DataFrame) -> DataFrame:
     pred = (rows.join(model["level"], "station_id", "left")
             .join(model["profile"], ["hour", "day_type"], "left")
             .join(model["factor"], "weather", "left"))
-    value = (F.lit(model["scale"]) * F.coalesce("level", F.lit(0.0))
-             * F.coalesce("profile", F.lit(0.0)) * F.coalesce("factor", F.lit(1.0)))
-    return pred.withColumn("predicted_entries", value)
+    mean = (F.coalesce("level", F.lit(0.0)) * F.coalesce("profile", F.lit(0.0))
+            * F.coalesce("factor", F.lit(1.0)))
+    bin_ = _bin(mean, model["edges"])
+    scale = None
+    for b, value in sorted(model["scales"].items()):
+        scale = (F.when(bin_ == b, F.lit(value)) if scale is None
+                 else scale.when(bin_ == b, F.lit(value)))
+    scale = F.lit(1.0) if scale is None else scale.otherwise(F.lit(1.0))
+    return pred.withColumn("predicted_entries", scale * mean)
 
 
 def baseline_mae(train: DataFrame, target: DataFrame) -> DataFrame:

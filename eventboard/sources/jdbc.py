@@ -15,19 +15,36 @@ from pyspark.sql import types as T
 
 from eventboard.session import path_exists
 
-# Column types of the stop table as the database declares them.
-STOPS_COLUMN_TYPES = (
-    "stop_id INTEGER, direction_id VARCHAR(1), stop_name VARCHAR(70), "
-    "station_name VARCHAR(70), station_descriptive_name VARCHAR(200), "
-    "station_id INTEGER, \"order\" INTEGER, red BOOLEAN, blue BOOLEAN, green BOOLEAN"
-)
+def stops_table_ddl(table: str) -> str:
+    """The stop table's DDL: key, types, lengths and not-null columns."""
+    return (f"CREATE TABLE {table} (stop_id INTEGER NOT NULL PRIMARY KEY, direction_id VARCHAR(1) NOT NULL, "
+            "stop_name VARCHAR(70) NOT NULL, station_name VARCHAR(70) NOT NULL, "
+            "station_descriptive_name VARCHAR(200) NOT NULL, station_id INTEGER NOT NULL, \"order\" INTEGER, "
+            "red BOOLEAN NOT NULL, blue BOOLEAN NOT NULL, green BOOLEAN NOT NULL)")
+
+
+def create_stops_table(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> None:
+    """Create the stop table in the database with its declared constraints (one DDL statement)."""
+    jvm = spark.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for k, v in (properties or {}).items():
+        props.setProperty(k, v)
+    connection = jvm.java.sql.DriverManager.getConnection(url, props)
+    try:
+        connection.createStatement().execute(stops_table_ddl(table))
+    finally:
+        connection.close()
 
 
 def load_stops(stops: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
-    """Create ``table`` with the declared column types and append every stop."""
+    """Create ``table`` with its key, types and lengths, then append every stop.
+
+    Spark's JDBC writer cannot declare a primary key, so the table is created
+    first and the rows are appended; the database then enforces the key.
+    """
+    create_stops_table(stops.sparkSession, url, table, properties)
     (stops.write.format("jdbc")
      .option("url", url).option("dbtable", table)
-     .option("createTableColumnTypes", STOPS_COLUMN_TYPES)
      .options(**(properties or {}))
      .mode("append").save())
 
