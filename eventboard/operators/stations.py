@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventboard import schemas
 from eventboard.functions.labels import station_topic
+from eventboard.operators.tables import check_constraints
 
 
 def first_flagged_line(stops: DataFrame) -> Column:
@@ -156,22 +157,6 @@ STOP_NULLABLE = {"order"}
 
 
 def stop_constraint_report(stops: DataFrame) -> DataFrame:
-    """Rows that break the stop table's key, not-null or length constraints.
-
-    One row per stops row, rule and column: 'duplicate_key' (stop_id shared
-    with another row), 'null', 'too_long'.  Exact repeated rows each report.
-    """
-    key_counts = stops.groupBy("stop_id").agg(F.count(F.lit(1)).alias("_rows"))
-    with_counts = stops.join(key_counts, "stop_id", "left")
-    checks = [F.struct(F.lit("duplicate_key").alias("rule"), F.lit("stop_id").alias("column"),
-                       (F.col("_rows") > 1).alias("_bad"))]
-    for field in schemas.STOPS_SCHEMA.fields:
-        if field.name not in STOP_NULLABLE:
-            checks.append(F.struct(F.lit("null").alias("rule"), F.lit(field.name).alias("column"),
-                                   F.col(field.name).isNull().alias("_bad")))
-    for name, limit in STOP_LENGTH_LIMITS.items():
-        checks.append(F.struct(F.lit("too_long").alias("rule"), F.lit(name).alias("column"),
-                               (F.char_length(F.col(name)) > limit).alias("_bad")))
-    return (with_counts.select("stop_id", F.inline(F.array(*checks)))
-            .where(F.col("_bad") == F.lit(True))
-            .select("stop_id", "rule", "column"))
+    """Rows that break the stop table's key, not-null or length constraints."""
+    required = [f.name for f in schemas.STOPS_SCHEMA.fields if f.name not in STOP_NULLABLE]
+    return check_constraints(stops, "stop_id", required, STOP_LENGTH_LIMITS)

@@ -131,3 +131,21 @@ def stream_log(spark: SparkSession, path: str, *, source: str = "files", topics=
     if start_offset is not None:
         df = df.where(F.col("kafka_offset") >= F.lit(start_offset))
     return df
+
+
+def inspect_log(df: DataFrame, rows: int = 20, checkpoint: str | None = None):
+    """Show a log or a job's result untruncated, with payloads as text.
+
+    A batch DataFrame is printed with its schema; a streaming one is started
+    on the console sink (untruncated) and the started query is returned.
+    """
+    shown = df.select(*[F.col(c).cast("string").alias(c) if c in ("key", "value") else F.col(c)
+                        for c in df.columns])
+    if df.isStreaming:
+        writer = shown.writeStream.format("console").option("truncate", "false").option("numRows", rows)
+        if checkpoint:
+            writer = writer.option("checkpointLocation", checkpoint)
+        return writer.start()
+    df.printSchema()
+    shown.show(rows, truncate=False)
+    return None

@@ -32,6 +32,15 @@ def stream_calls(log: DataFrame, fields, drop_copies: bool = True) -> DataFrame:
     return decoded
 
 
+def with_event_time(calls: DataFrame, column: str = "call_date_time", delay: str = "10 minutes") -> DataFrame:
+    """Declare ``column`` as event time with a watermark ``delay``.
+
+    Only operators keyed or windowed by that time can close state or drop
+    late rows; an all-time count drops nothing.
+    """
+    return calls.withColumn(column, F.col(column).cast("timestamp")).withWatermark(column, delay)
+
+
 def type_counts_stream(log: DataFrame, drop_copies: bool = True) -> DataFrame:
     """All-time message counts per type; a 10-minute watermark on call time that drops nothing.
 
@@ -39,8 +48,7 @@ def type_counts_stream(log: DataFrame, drop_copies: bool = True) -> DataFrame:
     anything: late calls are counted.
     """
     calls = stream_calls(log, [TYPE, "call_date_time"], drop_copies)
-    return (calls.withWatermark("call_date_time", "10 minutes")
-            .groupBy(TYPE).agg(F.count(F.lit(1)).alias("count")))
+    return with_event_time(calls).groupBy(TYPE).agg(F.count(F.lit(1)).alias("count"))
 
 
 def labelled_calls_stream(log: DataFrame, codes: DataFrame, drop_copies: bool = True) -> DataFrame:
