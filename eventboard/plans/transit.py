@@ -12,7 +12,7 @@ from eventboard.functions import labels
 from eventboard.operators import stations as st
 from eventboard.operators import transit as ops
 from eventboard.operators.joins import bounded_broadcast
-from eventboard.operators.messages import (distinct_messages, key_millis, readable_transit,
+from eventboard.operators.messages import (distinct_messages, key_millis, readable_transit, seq_struct,
                                            with_transit_fields)
 from eventboard.operators.ranking import top_k
 from eventboard.operators.sequences import previous_values
@@ -20,6 +20,7 @@ from eventboard.session import new_work_dir
 from eventboard.sources import sinks
 from eventboard.sources.logs import read_log
 from eventboard.sources.tables import read_stops, table_path
+from eventboard.sources.upsert import merge_latest
 
 # Station tables follow the size of the network; this bounds their broadcast.
 MAX_STATIONS = 100_000
@@ -304,7 +305,6 @@ def hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
         "topic", "kafka_partition", "kafka_offset", "key_ms", "temperature", "status"))
     w = w.where(F.col("key_ms").isNotNull())
     hour = cal.utc_hour_start(cal.millis_to_timestamp(F.col("key_ms")))
-    from eventboard.operators.messages import seq_struct
     return w.groupBy(hour.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.avg("temperature").alias("avg_temperature"),
@@ -344,9 +344,7 @@ def daily_station_entries_table(spark: SparkSession, data_dir: str,
 
 def train_positions(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Each train's latest position and status, upserted into a table keyed by train_id."""
-    from eventboard.sources.upsert import merge_latest
     arr = arrivals(spark, data_dir).where(F.col("train_id").isNotNull())
-    from eventboard.operators.messages import seq_struct
     latest = (arr.groupBy("train_id")
               .agg(F.max_by(F.struct("line", "station_id", "direction", "train_status", "key_ms",
                                      "topic", "kafka_partition", "kafka_offset"),
