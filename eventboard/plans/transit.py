@@ -287,6 +287,23 @@ def approx_distinct_trains_by_station(spark: SparkSession, data_dir: str,
 
 # ------------------------------------------------------------- readings
 
+def turnstile_reading_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station_id, how trustworthy its turnstile feed looks.
+
+    Over distinct readable turnstile messages: readings, readings with no
+    entries, readings with negative entries, the number of station name
+    spellings and the sorted lines reported.
+    """
+    t = distinct_messages(turnstiles(spark, data_dir).select(
+        "topic", "kafka_partition", "kafka_offset", "station_id", "station_name", "line", "entries"))
+    return t.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(F.col("entries").isNull(), 1)).alias("null_entries"),
+        F.count(F.when(F.col("entries") < 0, 1)).alias("negative_entries"),
+        F.countDistinct("station_name").alias("name_variants"),
+        F.array_sort(F.collect_set("line")).alias("lines"))
+
+
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.readings(turnstiles(spark, data_dir))
 
