@@ -122,3 +122,24 @@ def test_forecast_beats_the_per_cell_mean(spark, small_dir):
     mae = joined.agg(F.avg(F.abs(F.col("actual") - F.col("predicted_entries")))).first()[0]
     baseline = forecast.baseline_mae(train, target).first()[0]
     assert mae <= 0.95 * baseline, (mae, baseline)
+
+
+def test_train_positions_keep_the_newest_message(spark, tmp_path):
+    from eventboard.sources.upsert import merge_latest
+    schema = "train_id string, line string, key_ms long, topic string, kafka_partition int, kafka_offset long"
+    path = str(tmp_path / "positions")
+    merge_latest(spark, spark.createDataFrame([("T1", "red", 2000, "t", 0, 5)], schema), path, "train_id",
+                 ["key_ms", "topic", "kafka_partition", "kafka_offset"])
+    # An older sighting of T1 arrives later; a new train appears.
+    table = merge_latest(spark, spark.createDataFrame([("T1", "blue", 1000, "t", 0, 9), ("T2", "green", 1500, "t", 0, 1)],
+                                                      schema),
+                         path, "train_id", ["key_ms", "topic", "kafka_partition", "kafka_offset"])
+    assert sorted((r["train_id"], r["line"]) for r in table.collect()) == [("T1", "red"), ("T2", "green")]
+
+
+def test_daily_station_table_rerun_replaces_only_its_days(spark, small_dir, tmp_path):
+    path = str(tmp_path / "daily_station")
+    first = transit.daily_station_entries_table(spark, small_dir, table_dir=path)
+    days = sorted({r["day"] for r in first.select("day").distinct().collect()})
+    second = transit.daily_station_entries_table(spark, small_dir, table_dir=path)
+    assert first.count() == second.count() and second.select("day").distinct().count() == len(days)
