@@ -139,7 +139,8 @@ def test_train_positions_keep_the_newest_message(spark, tmp_path):
 
 def test_daily_station_table_rerun_replaces_only_its_days(spark, small_dir, tmp_path):
     path = str(tmp_path / "daily_station")
-    first = transit.daily_station_entries_table(spark, small_dir, table_dir=path)
-    days = sorted({r["day"] for r in first.select("day").distinct().collect()})
-    second = transit.daily_station_entries_table(spark, small_dir, table_dir=path)
-    assert first.count() == second.count() and second.select("day").distinct().count() == len(days)
+    first = sorted(map(tuple, transit.daily_station_entries_table(spark, small_dir, table_dir=path).collect()),
+                   key=repr)
+    second = sorted(map(tuple, transit.daily_station_entries_table(spark, small_dir, table_dir=path).collect()),
+                    key=repr)
+    assert first == second
