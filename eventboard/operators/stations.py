@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eventboard import schemas
 from eventboard.functions.labels import station_topic
 from eventboard.operators.tables import check_constraints
+from eventboard.session import checkpointed
 
 
 def first_flagged_line(stops: DataFrame) -> Column:
@@ -124,10 +125,10 @@ def network_hops(stations: DataFrame, checkpoint=None) -> DataFrame:
     number of rounds is about log2 of the network's diameter, and a round's
     work is (stations at distance L) x (ball size) per station, with no
     self-join of a whole group.  A station id on several lines is one node,
-    so changing lines costs nothing.  ``checkpoint`` (default
-    ``DataFrame.checkpoint``) materializes each round.
+    so changing lines costs nothing.  ``checkpoint`` (default: a
+    checkpoint in the shared folder) materializes each round.
     """
-    cut = checkpoint or (lambda df: df.checkpoint(eager=True))
+    cut = checkpoint or checkpointed
     pair = ["from_station_id", "to_station_id"]
     links = line_links(stations)
     reached = cut(links.select(F.col("src").alias("from_station_id"),

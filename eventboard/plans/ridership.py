@@ -10,6 +10,7 @@ from eventboard.operators.forecast import fit_hourly_model, hourly_actuals, pred
 from eventboard.operators import ridership as ops
 from eventboard.operators import transit as tops
 from eventboard.plans.transit import stations, turnstiles, weather
+from eventboard.session import checkpointed
 from eventboard.sources.tables import read_ridership_curve, read_ridership_seed
 
 # The week the estimate is compared on, and its step length.
@@ -72,8 +73,8 @@ def station_entries_forecast(spark: SparkSession, data_dir: str, train_start: st
     """Forecast hourly entries per station for the last week from station, hour, day type and weather."""
     stn = stations(spark, data_dir).select("station_id").distinct()
     # Fitting reads the hourly table several times: materialize it once.
-    actuals = hourly_actuals(stn, turnstiles(spark, data_dir), weather(spark, data_dir),
-                             train_start, forecast_end).checkpoint(eager=True)
+    actuals = checkpointed(hourly_actuals(stn, turnstiles(spark, data_dir), weather(spark, data_dir),
+                                          train_start, forecast_end))
     model = fit_hourly_model(actuals.where(F.col("hour_start") < F.to_timestamp(F.lit(forecast_start))))
     target = actuals.where(F.col("hour_start") >= F.to_timestamp(F.lit(forecast_start)))
     return predict_hourly(model, target).select("station_id", "hour_start", "predicted_entries")

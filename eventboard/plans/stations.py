@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventboard.operators import stations as ops
-from eventboard.session import new_work_dir
+from eventboard.session import checkpointed, new_work_dir
 from eventboard.sources import jdbc
 from eventboard.sources.tables import read_stops
 
@@ -59,7 +59,7 @@ def stops_db_load(spark: SparkSession, data_dir: str, url: str | None = None,
     lengths.
     """
     stops = read_stops(spark, data_dir)
-    report = ops.stop_constraint_report(stops).checkpoint(eager=True)
+    report = checkpointed(ops.stop_constraint_report(stops))
     if url is not None and report.isEmpty():
         jdbc.load_stops(stops, url, table)
     return report

@@ -54,6 +54,12 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df):
+    """``df`` materialized in the shared checkpoint folder, with its lineage cut."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of job ``name``."""
     return f"{shared_root(spark)}/eventboard/{name}-{uuid.uuid4().hex[:12]}"

@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventboard.operators.calls import TYPE, latest_deliveries
-from eventboard.session import path_exists
+from eventboard.operators.joins import bounded_broadcast
+from eventboard.session import checkpointed, path_exists
+
+# Marks hold one row per log partition; above this many they are joined by shuffle.
+MAX_LOG_PARTITIONS = 1_000_000
 from eventboard.sources.sinks import overwrite_partitions
 
 CALL_FIELDS = [TYPE, "call_date_time", "disposition", "address"]
@@ -52,7 +56,7 @@ def merge_call_table(spark: SparkSession, log: DataFrame, path: str, buckets: in
     if path_exists(spark, marks_path):
         marks = (spark.read.schema(MARKS_SCHEMA).parquet(marks_path)
                  .groupBy("topic", "kafka_partition").agg(F.max("max_offset").alias("max_offset")))
-        new = (log.join(F.broadcast(marks), ["topic", "kafka_partition"], "left")
+        new = (log.join(bounded_broadcast(marks, MAX_LOG_PARTITIONS), ["topic", "kafka_partition"], "left")
                .where(F.col("max_offset").isNull() | (F.col("kafka_offset") > F.col("max_offset")))
                .drop("max_offset"))
 
@@ -68,7 +72,7 @@ def merge_call_table(spark: SparkSession, log: DataFrame, path: str, buckets: in
         merged = batch.select(*[f.name for f in CALL_TABLE_SCHEMA.fields])
 
     # Materialize before overwriting: the merge reads the partitions it replaces.
-    merged = merged.checkpoint(eager=True)
+    merged = checkpointed(merged)
     overwrite_partitions(merged, data_path, ["bucket"])
 
     # Marks are appended; readers take the highest offset per partition.
@@ -121,6 +125,6 @@ def merge_latest(spark: SparkSession, updates: DataFrame, path: str, key: str, o
     else:
         merged = batch
     # Materialize before overwriting: the merge reads the partitions it replaces.
-    merged = merged.checkpoint(eager=True)
+    merged = checkpointed(merged)
     overwrite_partitions(merged, data_path, ["bucket"])
     return spark.read.schema(batch.schema).parquet(data_path)

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from eventboard import schemas
 from eventboard.operators import calls as ops
+from eventboard.operators.joins import bounded_broadcast
 from eventboard.operators.messages import with_call_fields
 from eventboard.operators.ranking import rank_by_count
 from eventboard.session import new_work_dir
@@ -54,7 +55,7 @@ def type_counts_stream(log: DataFrame, drop_copies: bool = True) -> DataFrame:
 def labelled_calls_stream(log: DataFrame, codes: DataFrame, drop_copies: bool = True) -> DataFrame:
     """Each call once with its description: a stateless stream-static left join."""
     calls = stream_calls(log, ["call_date_time", TYPE, "disposition"], drop_copies)
-    lookup = F.broadcast(ops.radio_codes_by_disposition(codes).cache())
+    lookup = bounded_broadcast(ops.radio_codes_by_disposition(codes).cache(), 100_000)
     return calls.join(lookup, "disposition", "left").select("call_date_time", TYPE, "description")
 
 
