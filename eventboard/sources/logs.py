@@ -89,7 +89,8 @@ def _file_schema(spark: SparkSession, path: str):
 
 def stream_log(spark: SparkSession, path: str, *, source: str = "files", topics=None,
                pattern=None, start_offset: int | None = None,
-               max_per_trigger: int | None = None, kafka_options: dict | None = None) -> DataFrame:
+               max_per_trigger: int | None = None, kafka_options: dict | None = None,
+               min_partitions: int | None = None) -> DataFrame:
     """Read a log as a streaming DataFrame, from its first offset.
 
     ``source="kafka"`` subscribes to a broker (``path`` is the bootstrap
@@ -99,6 +100,11 @@ def stream_log(spark: SparkSession, path: str, *, source: str = "files", topics=
     classpath.  ``source="files"`` streams envelope Parquet files as they
     land in a folder (``path`` may name one file of it); a micro-batch is
     then capped by files, ``max_per_trigger`` files at most.
+
+    ``min_partitions`` spreads each micro-batch over at least that many
+    tasks before decoding: the broker source splits its offset ranges (no
+    shuffle); a file stream, whose large files may each be one task, is
+    round-robined.
     """
     if source == "kafka":
         reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", path)
@@ -109,6 +115,8 @@ def stream_log(spark: SparkSession, path: str, *, source: str = "files", topics=
         reader = reader.option("startingOffsets", "earliest")
         if max_per_trigger is not None:
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
+        if min_partitions is not None:
+            reader = reader.option("minPartitions", str(min_partitions))
         for k, v in (kafka_options or {}).items():
             reader = reader.option(k, v)
         df = _from_kafka(reader.load())
@@ -130,6 +138,8 @@ def stream_log(spark: SparkSession, path: str, *, source: str = "files", topics=
         df = df.where(cond)
     if start_offset is not None:
         df = df.where(F.col("kafka_offset") >= F.lit(start_offset))
+    if min_partitions is not None:
+        df = df.repartition(min_partitions)
     return df
 
 
