@@ -85,7 +85,9 @@ def fit_hourly_model(train: DataFrame, bins: int = 4) -> dict:
     base = (with_profile.join(factor, "weather")
             .select("actual", (F.col("level") * F.col("profile") * F.col("factor")).alias("_m")))
     fractions = [i / bins for i in range(1, bins)]
-    edges = list(base.agg(F.percentile_approx("_m", fractions, 10_000)).first()[0]) if fractions else []
+    quantiles = base.agg(F.percentile_approx("_m", fractions, 10_000)).first()[0] if fractions else None
+    # No training rows give no edges: one bin, and a scale of 1 (nothing to predict from).
+    edges = list(quantiles) if quantiles else []
     errors = (base.select("actual", "_m", _bin(F.col("_m"), edges).alias("_bin"),
                           F.explode(F.array(*[F.lit(c) for c in SCALE_CANDIDATES])).alias("scale"))
               .groupBy("_bin", "scale")

@@ -120,7 +120,7 @@ DESCRIBED_SCHEMA = T.StructType([
 def described_calls_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run both incident streams over the call log; return every appended described call."""
     out = _run_incidents(spark, data_dir, out_dir)
-    return spark.read.schema(DESCRIBED_SCHEMA).parquet(f"{out}/described")
+    return runner.read_sink(spark, f"{out}/described", DESCRIBED_SCHEMA)
 
 
 # ------------------------------------------------------------- first deliveries
@@ -211,4 +211,4 @@ def hourly_call_counts_stream(spark: SparkSession, data_dir: str, out_dir: str |
     q = runner.start(hourly_counts_stream(log).writeStream.outputMode("append").format("parquet")
                      .option("path", f"{out}/hours"), f"{out}/_checkpoint", trigger or runner.AVAILABLE_NOW)
     runner.await_all([q])
-    return spark.read.schema(HOURLY_SCHEMA).parquet(f"{out}/hours")
+    return runner.read_sink(spark, f"{out}/hours", HOURLY_SCHEMA)
