@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 from eventboard import schemas
 
 _CORRUPT = "_corrupt_record"
-_OBJECT_TEXT = r"^\s*\{"
+# Text that starts and ends like a JSON object; the parsers accept trailing junk after one.
+_OBJECT_TEXT = r"^\s*\{[\s\S]*\}\s*$"
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
