@@ -1,6 +1,6 @@
 """Jobs: each function takes (spark, data_dir) and returns the job's DataFrame.
 
-``data_dir`` is a folder holding the log and reference tables as
+``data_dir`` is a folder holding the log and lookup tables as
 ``<table>.parquet``.  Jobs that write (quarantine folders, partitioned
 tables, published topics) write under the session's shared folder and
 return what they wrote, read back.
@@ -13,7 +13,7 @@ from pathlib import Path
 _SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """DuckDB SQL stating what some jobs return, keyed by job name.
 
     Each statement reads the data folder's tables as views named after them

@@ -1,4 +1,4 @@
-"""Declared schemas of the logs, payloads and reference tables."""
+"""Declared schemas of the logs, payloads and lookup tables."""
 
 from pyspark.sql import types as T
 

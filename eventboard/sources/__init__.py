@@ -1 +1 @@
-"""Readers and writers: message logs, reference tables, changelogs and databases."""
+"""Readers and writers: message logs, lookup tables, changelogs and databases."""

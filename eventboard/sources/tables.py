@@ -1,4 +1,4 @@
-"""Reference tables and the log tables as stored in a data folder.
+"""Lookup tables and the log tables as stored in a data folder.
 
 A data folder holds one Parquet file (or folder) per table, named
 ``<table>.parquet``.  Reading with the declared schema keeps column types fixed
