@@ -16,8 +16,17 @@ from pyspark.sql import types as T
 from eventboard import schemas
 
 _CORRUPT = "_corrupt_record"
-# Text that starts and ends like a JSON object; the parsers accept trailing junk after one.
-_OBJECT_TEXT = r"^\s*\{[\s\S]*\}\s*$"
+_JSON_BLANKS = " \t\n\r"
+
+
+def object_text(text: Column) -> Column:
+    """Whether text starts and ends like a JSON object, JSON white space aside.
+
+    The JSON parsers accept an object followed by trailing text; requiring
+    the closing brace last rejects that.
+    """
+    trimmed = F.btrim(text, F.lit(_JSON_BLANKS))
+    return F.startswith(trimmed, F.lit("{")) & F.endswith(trimmed, F.lit("}"))
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
@@ -74,22 +83,29 @@ def with_call_fields(log: DataFrame, keep_value: bool = False) -> DataFrame:
     """
     parsed = F.from_json(F.col("value"), _CALL_TEXT_SCHEMA,
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    df = log.withColumn("_call", parsed)
-    is_object = (F.col("_call").isNotNull() & F.col(f"_call.{_CORRUPT}").isNull()
-                 & F.col("value").rlike(_OBJECT_TEXT))
+    # Each piece is computed once in its own projection and then referenced:
+    # inside the generator below, repeated sub-expressions would be re-evaluated.
+    staged = log.select(*log.columns, parsed.alias("_call"))
+    staged = staged.select(
+        *log.columns, "_call",
+        (F.col("_call").isNotNull() & F.col(f"_call.{_CORRUPT}").isNull()
+         & object_text(F.col("value"))).alias("_obj"),
+        *[parse_call_timestamp(F.col(f"_call.{name}")).alias(f"_ts_{name}")
+          for name in schemas.CALL_TIMESTAMP_FIELDS])
+    is_object = F.col("_obj")
     fields = []
     ts_ok = []
     for name in schemas.CALL_FIELDS:
         raw = F.col(f"_call.{name}")
         if name in schemas.CALL_TIMESTAMP_FIELDS:
-            ts = parse_call_timestamp(raw)
+            ts = F.col(f"_ts_{name}")
             ts_ok.append(raw.isNull() | ts.isNotNull())
             fields.append(F.when(is_object, ts).alias(name))
         else:
             fields.append(F.when(is_object, raw).alias(name))
     readable = (is_object & _all_and(ts_ok)).alias("call_readable")
     base = [c for c in log.columns if keep_value or c not in ("value", "key")]
-    return df.select(*base, decoded_once(fields + [readable]))
+    return staged.select(*base, decoded_once(fields + [readable]))
 
 
 # ---------------------------------------------------------------- transit
@@ -146,7 +162,7 @@ def key_millis(key: Column) -> Column:
     """The integer ``timestamp`` of a JSON key object, null otherwise."""
     raw = F.variant_get(F.try_parse_json(key), "$.timestamp", "variant")
     is_integer = F.schema_of_variant(raw).isin(_INTEGER_TYPES)
-    return F.when(key.rlike(_OBJECT_TEXT) & is_integer, F.variant_get(raw, "$", "bigint"))
+    return F.when(object_text(key) & is_integer, F.variant_get(raw, "$", "bigint"))
 
 
 def with_transit_fields(log: DataFrame, kinds=("arrival", "turnstile", "weather"),
@@ -178,7 +194,7 @@ def with_transit_fields(log: DataFrame, kinds=("arrival", "turnstile", "weather"
         ok = _all_and([_field_ok(n, _KIND_FIELDS[kind][n]) for n in _KIND_FIELDS[kind]])
         ok_by_kind = (F.when(F.col("kind") == kind, ok) if ok_by_kind is None
                       else ok_by_kind.when(F.col("kind") == kind, ok))
-    is_object = F.col("value").rlike(_OBJECT_TEXT) & F.col("_v").isNotNull()
+    is_object = object_text(F.col("value")) & F.col("_v").isNotNull()
     readable = F.coalesce(is_object & ok_by_kind.otherwise(F.lit(False)), F.lit(False))
     return typed.select(*base, "kind", decoded_once(
         [key_millis(F.col("key")).alias("key_ms")]
