@@ -43,3 +43,18 @@ def test_topic_filter_reaches_the_scan(spark, small_dir):
 def test_scan_reads_only_needed_columns(spark, small_dir):
     text = plan_text(incidents.call_type_counts(spark, small_dir))
     assert "kafka_ts" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def final_plan_text(df) -> str:
+    """The plan as run: after execution, without the initial plan AQE also prints."""
+    df.collect()
+    return plan_text(df).split("== Initial Plan ==")[0]
+
+
+def test_each_payload_is_parsed_and_checked_once(spark, small_dir):
+    # The count table feeds both sides of the rank join; its shuffle is reused, not recomputed.
+    text = final_plan_text(incidents.call_type_counts(spark, small_dir))
+    assert text.count("from_json(") == 1 and "ReusedExchange" in text
+    assert text.count("StartsWith(trim(") == 1
+    arrivals = final_plan_text(transit.platform_occupancy(spark, small_dir))
+    assert arrivals.count("parseJson(value") == 1
