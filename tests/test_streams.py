@@ -107,3 +107,16 @@ def test_late_reading_never_replaces_newer_weather(spark, tmp_path):
     spark.createDataFrame([msg(1, 1000, 20.0, "sunny")], TRANSIT_LOG_SCHEMA).write.parquet(str(logdir / "part=2"))
     got = transit_streams.current_weather_stream(spark, str(data), out_dir=out).collect()
     assert [tuple(r) for r in got] == [(10.0, "windy")]
+
+
+def test_board_stream_sets_malformed_messages_aside(spark, small_dir, tmp_path):
+    from eventboard.operators import stations as station_ops
+    from eventboard.sources.logs import stream_log
+    from eventboard.sources.tables import read_stops
+    from eventboard.streaming import runner
+    out = str(tmp_path / "board")
+    station_table = station_ops.station_table(read_stops(spark, small_dir)).cache()
+    log = stream_log(spark, f"{small_dir}/transit_log.parquet", pattern=transit_streams.TRANSIT_TOPICS)
+    runner.await_all(transit_streams.run_board(spark, log, station_table, out, runner.AVAILABLE_NOW))
+    quarantined = runner.read_sink(spark, f"{out}/quarantine", transit.schemas.LOG_SCHEMA).distinct()
+    _same(quarantined, transit.malformed_transit_messages(spark, small_dir))
