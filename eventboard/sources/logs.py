@@ -29,7 +29,7 @@ def _from_kafka(df: DataFrame) -> DataFrame:
 
 
 def _conform(df: DataFrame) -> DataFrame:
-    """Give an envelope table every log column, adding a null key if absent."""
+    """Give an envelope table every log column, typed; Parquet reads a column a file lacks as null."""
     cols = []
     for field in schemas.LOG_SCHEMA.fields:
         if field.name in df.columns:
@@ -58,7 +58,7 @@ def read_log(spark: SparkSession, path: str, *, topics=None, pattern=None,
     ``topics``/``pattern`` select topics and ``start_offset`` skips earlier
     offsets of every partition; both reach the Parquet scan as pushed filters.
     """
-    df = _conform(spark.read.schema(_file_schema(spark, path)).parquet(path))
+    df = _conform(spark.read.schema(schemas.LOG_SCHEMA).parquet(path))
     cond = topic_filter(topics, pattern)
     if cond is not None:
         df = df.where(cond)
@@ -81,12 +81,6 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
-def _file_schema(spark: SparkSession, path: str):
-    """The envelope schema restricted to the columns the stored table has."""
-    stored = set(spark.read.parquet(path).columns)
-    return T.StructType([f for f in schemas.LOG_SCHEMA.fields if f.name in stored])
-
-
 def stream_log(spark: SparkSession, path: str, *, source: str = "files", topics=None,
                pattern=None, start_offset: int | None = None,
                max_per_trigger: int | None = None, kafka_options: dict | None = None,
@@ -127,7 +121,7 @@ def stream_log(spark: SparkSession, path: str, *, source: str = "files", topics=
     folder, glob = path, None
     if path.endswith(".parquet") and not os.path.isdir(path):
         folder, glob = os.path.dirname(path) or ".", os.path.basename(path)
-    reader = spark.readStream.schema(_file_schema(spark, path))
+    reader = spark.readStream.schema(schemas.LOG_SCHEMA)
     if glob is not None:
         reader = reader.option("pathGlobFilter", glob)
     if max_per_trigger is not None:
