@@ -81,6 +81,22 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
+def stream_table(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
+    """Stream a Parquet table: a folder whose new files are read once each, or one file.
+
+    A single file is streamed from its folder with a file-name filter.
+    """
+    folder, glob = path, None
+    if path.endswith(".parquet") and not os.path.isdir(path):
+        folder, glob = os.path.dirname(path) or ".", os.path.basename(path)
+    reader = spark.readStream.schema(schema)
+    if glob is not None:
+        reader = reader.option("pathGlobFilter", glob)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.parquet(folder)
+
+
 def stream_log(spark: SparkSession, path: str, *, source: str = "files", topics=None,
                pattern=None, start_offset: int | None = None,
                max_per_trigger: int | None = None, kafka_options: dict | None = None,
@@ -118,15 +134,7 @@ def stream_log(spark: SparkSession, path: str, *, source: str = "files", topics=
             df = df.where(F.col("kafka_offset") >= F.lit(start_offset))
         return df
 
-    folder, glob = path, None
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        folder, glob = os.path.dirname(path) or ".", os.path.basename(path)
-    reader = spark.readStream.schema(schemas.LOG_SCHEMA)
-    if glob is not None:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
-    df = _conform(reader.parquet(folder))
+    df = _conform(stream_table(spark, path, schemas.LOG_SCHEMA, max_per_trigger))
     cond = topic_filter(topics, pattern)
     if cond is not None:
         df = df.where(cond)

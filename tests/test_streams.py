@@ -120,3 +120,19 @@ def test_board_stream_sets_malformed_messages_aside(spark, small_dir, tmp_path):
     runner.await_all(transit_streams.run_board(spark, log, station_table, out, runner.AVAILABLE_NOW))
     quarantined = runner.read_sink(spark, f"{out}/quarantine", transit.schemas.LOG_SCHEMA).distinct()
     _same(quarantined, transit.malformed_transit_messages(spark, small_dir))
+
+
+def test_station_stream_fetches_only_new_stop_ids(spark, tmp_path):
+    from tests.tables import STOPS, stop_row
+    data = tmp_path / "data"
+    folder = data / "stops.parquet"
+    first = [stop_row(10, 1, "Alpha", 0, red=True), stop_row(11, 2, "Beta", 1, red=True)]
+    spark.createDataFrame(first, STOPS).coalesce(1).write.parquet(str(folder / "part=1"))
+    out = str(tmp_path / "out")
+    transit_streams.station_table_stream(spark, str(data), out_dir=out).collect()
+    # Stop 11 reappears renamed (an old id: never fetched again); stop 12 is new.
+    later = [stop_row(11, 2, "Beta Renamed", 1, red=True), stop_row(12, 3, "Gamma", 2, red=True)]
+    spark.createDataFrame(later, STOPS).coalesce(1).write.parquet(str(folder / "part=2"))
+    got = transit_streams.station_table_stream(spark, str(data), out_dir=out)
+    assert sorted((r["station_id"], r["station_name"]) for r in got.collect()) == [
+        (1, "Alpha"), (2, "Beta"), (3, "Gamma")]
