@@ -144,3 +144,20 @@ def test_daily_station_table_rerun_replaces_only_its_days(spark, small_dir, tmp_
     second = sorted(map(tuple, transit.daily_station_entries_table(spark, small_dir, table_dir=path).collect()),
                     key=repr)
     assert first == second
+
+
+def test_published_arrivals_route_by_station_slug(spark, small_dir):
+    from eventboard.functions.labels import station_slug
+    published = transit.publish_arrivals(spark, small_dir)
+    stations_df = transit.stations(spark, small_dir)
+    slugs = {r["slug"] for r in stations_df.select(station_slug(F.col("station_name")).alias("slug")).collect()}
+    rows = published.collect()
+    assert rows
+    for r in rows[:300]:
+        assert r["topic"].startswith("transit.station.arrivals.")
+        assert r["topic"][len("transit.station.arrivals."):] in slugs
+        assert set(json.loads(r["key"])) == {"timestamp"}
+        assert set(json.loads(r["value"])) == {"station_id", "train_id", "direction", "line", "train_status",
+                                               "prev_station_id", "prev_direction"}
+    known = transit.arrivals(spark, small_dir).join(stations_df.select("line", "station_id"), ["line", "station_id"])
+    assert published.count() == known.select("topic", "kafka_partition", "kafka_offset").distinct().count()
