@@ -136,3 +136,12 @@ def test_station_stream_fetches_only_new_stop_ids(spark, tmp_path):
     got = transit_streams.station_table_stream(spark, str(data), out_dir=out)
     assert sorted((r["station_id"], r["station_name"]) for r in got.collect()) == [
         (1, "Alpha"), (2, "Beta"), (3, "Gamma")]
+
+
+def test_hourly_turnstile_windows_match_batch_where_on_time(spark, small_dir):
+    stream = {(r["station_id"], r["hour_start"]): r["readings"]
+              for r in transit_streams.hourly_turnstile_counts_stream(spark, small_dir).collect()}
+    batch = {(r["station_id"], r["hour_start"]): r["readings"]
+             for r in transit.hourly_station_entries(spark, small_dir).collect()}
+    assert stream and all(v <= batch[k] for k, v in stream.items())
+    assert sum(stream.values()) >= 0.9 * sum(batch.values())
