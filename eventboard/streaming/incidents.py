@@ -67,7 +67,8 @@ def _write_ranked(out_dir: str):
 
 
 def run_incident_streams(spark: SparkSession, log: DataFrame, codes: DataFrame, out_dir: str,
-                         trigger: dict | None = None, drop_copies: bool = True):
+                         trigger: dict | None = None, drop_copies: bool = True,
+                         state_partitions: int | None = None):
     """Start the ranked count and the described-call streams side by side on one log.
 
     Returns the two started queries.  Counts are written as the full ranked
@@ -76,18 +77,19 @@ def run_incident_streams(spark: SparkSession, log: DataFrame, codes: DataFrame,
     """
     counts = type_counts_stream(log, drop_copies)
     q1 = runner.start(counts.writeStream.outputMode("complete").foreachBatch(_write_ranked(f"{out_dir}/counts")),
-                      f"{out_dir}/_checkpoints/counts", trigger)
+                      f"{out_dir}/_checkpoints/counts", trigger, state_partitions=state_partitions)
     described = labelled_calls_stream(log, codes, drop_copies)
     q2 = runner.start(described.writeStream.outputMode("append").format("parquet")
                       .option("path", f"{out_dir}/described"),
-                      f"{out_dir}/_checkpoints/described", trigger)
+                      f"{out_dir}/_checkpoints/described", trigger, state_partitions=state_partitions)
     return q1, q2
 
 
 def _run_incidents(spark: SparkSession, data_dir: str, out_dir: str | None):
     out = out_dir or new_work_dir(spark, "incident_streams")
     log = stream_log(spark, table_path(data_dir, "call_log"))
-    queries = run_incident_streams(spark, log, read_radio_codes(spark, data_dir), out, runner.AVAILABLE_NOW)
+    queries = run_incident_streams(spark, log, read_radio_codes(spark, data_dir), out, runner.AVAILABLE_NOW,
+                                   state_partitions=runner.one_run_partitions(spark))
     runner.await_all(queries)
     return out
 
@@ -161,11 +163,12 @@ def _append_new_ids(out_dir: str):
     return write
 
 
-def run_first_deliveries(log: DataFrame, out_dir: str, trigger: dict | None = None):
+def run_first_deliveries(log: DataFrame, out_dir: str, trigger: dict | None = None,
+                         state_partitions: int | None = None):
     """Start the stream that appends each crime_id once to ``out_dir/calls/batch_id=N``."""
     return runner.start(first_delivery_stream(log).writeStream.outputMode("update")
                         .foreachBatch(_append_new_ids(f"{out_dir}/calls")),
-                        f"{out_dir}/_checkpoint", trigger)
+                        f"{out_dir}/_checkpoint", trigger, state_partitions=state_partitions)
 
 
 def dedup_calls_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -173,7 +176,8 @@ def dedup_calls_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Stream the call log with redeliveries removed; return every emitted call."""
     out = out_dir or new_work_dir(spark, "dedup_calls")
     log = stream_log(spark, table_path(data_dir, "call_log"))
-    runner.await_all([run_first_deliveries(log, out, trigger or runner.AVAILABLE_NOW)])
+    runner.await_all([run_first_deliveries(log, out, trigger or runner.AVAILABLE_NOW,
+                     state_partitions=runner.one_run_partitions(spark))])
     return runner.read_changelog(spark, f"{out}/calls", FIRST_DELIVERY_SCHEMA).drop("batch_id")
 
 
@@ -209,6 +213,7 @@ def hourly_call_counts_stream(spark: SparkSession, data_dir: str, out_dir: str |
     out = out_dir or new_work_dir(spark, "hourly_calls")
     log = stream_log(spark, table_path(data_dir, "call_log"))
     q = runner.start(hourly_counts_stream(log).writeStream.outputMode("append").format("parquet")
-                     .option("path", f"{out}/hours"), f"{out}/_checkpoint", trigger or runner.AVAILABLE_NOW)
+                     .option("path", f"{out}/hours"), f"{out}/_checkpoint", trigger or runner.AVAILABLE_NOW,
+                     state_partitions=runner.one_run_partitions(spark))
     runner.await_all([q])
     return runner.read_sink(spark, f"{out}/hours", HOURLY_SCHEMA)
