@@ -11,14 +11,20 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventboard.llm import (licenses, line_dedup, mixing, near_duplicates, quality, secrets, vector_search, warc)
+from eventboard.llm import (licenses, line_dedup, lm_scores, mixing, near_duplicates, quality, secrets, sentencepieces,
+                            vector_search, warc)
 
 
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the folder; Python tasks of the session find this package."""
+def find_package(spark: SparkSession) -> None:
+    """Let the session's Python tasks import this package from where the caller did."""
     root, known = str(Path(__file__).resolve().parents[2]), spark.sparkContext.environment.get("PYTHONPATH", "")
     if root not in known.split(":"):
         spark.sparkContext.environment["PYTHONPATH"] = f"{root}:{known}".rstrip(":")
+
+
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the folder."""
+    find_package(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -27,6 +33,11 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(table(spark, data_dir, "documents"))
 
 
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's subword ids."""
+    return sentencepieces.encode(table(spark, data_dir, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's statistics and whether the rules, fitted to ``labels``, keep it."""
     docs = table(spark, data_dir, "documents")
@@ -38,6 +49,11 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.clean(table(spark, data_dir, "documents"), site="source", min_sites=5)
 
 
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every document is under word counts and under the language model."""
+    return lm_scores.score(table(spark, data_dir, "documents"))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets; ``base_sha256`` fingerprints the spans that patterns found."""
     docs = table(spark, data_dir, "documents")
