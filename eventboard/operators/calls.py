@@ -27,10 +27,9 @@ def split_malformed_calls(log: DataFrame):
     Malformed: value null, blank, not JSON, not an object, or a present
     timestamp field not in the declared layout.
     """
-    decoded = with_call_fields(distinct_messages(log), keep_value=True)
-    envelope = [c for c in log.columns]
-    readable = decoded.where(F.col("call_readable")).select(*envelope)
-    malformed = decoded.where(~F.col("call_readable")).select(*envelope)
+    decoded = with_call_fields(log, keep_value=True)
+    readable = distinct_messages(decoded.where(F.col("call_readable")).select(*log.columns))
+    malformed = distinct_messages(decoded.where(~F.col("call_readable")).select(*log.columns))
     return readable, malformed
 
 

@@ -19,7 +19,8 @@ from eventboard.functions import calendar as cal
 from eventboard.operators import transit as tops
 from eventboard.operators.joins import bounded_broadcast
 
-SCALE_CANDIDATES = [round(0.05 * i, 2) for i in range(0, 25)]
+# A scale near 0 has the least absolute error on sparse counts but forecasts nothing.
+SCALE_CANDIDATES = [round(0.05 * i, 2) for i in range(14, 25)]
 # Hours in the modelled span bound the weather-per-hour table.
 MAX_HOURS = 1_000_000
 

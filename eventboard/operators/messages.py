@@ -15,20 +15,24 @@ from pyspark.sql import types as T
 
 from eventboard import schemas
 
-_CORRUPT = "_corrupt_record"
 _JSON_BLANKS = " \t\n\r"
 
 
 def object_text(text: Column) -> Column:
-    """Whether text starts and ends like a JSON object, JSON white space aside.
-
-    The JSON parsers accept an object followed by trailing text; requiring
-    the closing brace last rejects that.
-    """
+    """Whether text starts and ends like a JSON object, JSON white space aside."""
     trimmed = F.btrim(text, F.lit(_JSON_BLANKS))
     return F.startswith(trimmed, F.lit("{")) & F.endswith(trimmed, F.lit("}"))
 
 
+def as_array(text: Column) -> Column:
+    """The text as the only element of a JSON array.
+
+    The JSON parsers stop after the first value and ignore what follows; inside
+    an array, an object followed by more text is an error or a second element.
+    """
+    return F.concat(F.lit("["), text, F.lit("]"))
+
+
 def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per message position; exact repeats of a row collapse.
 
@@ -59,10 +63,7 @@ def _all_and(conds) -> Column:
 
 # ---------------------------------------------------------------- calls
 
-_CALL_TEXT_SCHEMA = T.StructType(
-    [T.StructField(n, T.StringType()) for n in schemas.CALL_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType())]
-)
+_CALL_TEXT_SCHEMA = T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in schemas.CALL_FIELDS]))
 
 
 def parse_call_timestamp(text: Column) -> Column:
@@ -81,15 +82,14 @@ def with_call_fields(log: DataFrame, keep_value: bool = False) -> DataFrame:
     is a JSON object whose present timestamp fields all have the declared
     text layout.
     """
-    parsed = F.from_json(F.col("value"), _CALL_TEXT_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    parsed = F.from_json(as_array(F.col("value")), _CALL_TEXT_SCHEMA)
     # Each piece is computed once in its own projection and then referenced:
     # inside the generator below, repeated sub-expressions would be re-evaluated.
-    staged = log.select(*log.columns, parsed.alias("_call"))
+    staged = log.select(*log.columns, parsed.alias("_calls"))
+    staged = staged.select(*log.columns, F.when(F.size("_calls") == 1, F.get("_calls", F.lit(0))).alias("_call"))
     staged = staged.select(
         *log.columns, "_call",
-        (F.col("_call").isNotNull() & F.col(f"_call.{_CORRUPT}").isNull()
-         & object_text(F.col("value"))).alias("_obj"),
+        F.coalesce(F.col("_call").isNotNull() & object_text(F.col("value")), F.lit(False)).alias("_obj"),
         *[parse_call_timestamp(F.col(f"_call.{name}")).alias(f"_ts_{name}")
           for name in schemas.CALL_TIMESTAMP_FIELDS])
     is_object = F.col("_obj")
@@ -186,7 +186,9 @@ def with_transit_fields(log: DataFrame, kinds=("arrival", "turnstile", "weather"
 
     staged = (log.withColumn("kind", transit_kind(F.col("topic")))
               .where(F.col("kind").isin(list(kinds)))
-              .select(*log.columns, "kind", F.try_parse_json(F.col("value")).alias("_v")))
+              .select(*log.columns, "kind", F.try_parse_json(as_array(F.col("value"))).alias("_values")))
+    only = F.when(F.variant_get("_values", "$[1]", "variant").isNull(), F.variant_get("_values", "$[0]", "variant"))
+    staged = staged.select(*log.columns, "kind", only.alias("_v"))
     typed = staged.select(*log.columns, "kind", "_v", *_field_columns(F.col("_v"), names))
 
     ok_by_kind = None

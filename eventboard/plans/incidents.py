@@ -74,8 +74,8 @@ def late_calls(spark: SparkSession, data_dir: str, delay_seconds: int = 600) ->
 def call_publish(spark: SparkSession, data_dir: str, topic: str = "incidents.calls.v2",
                  out_dir: str | None = None) -> DataFrame:
     """Readable calls re-published as one JSON message each, every field written."""
-    readable, _ = ops.split_malformed_calls(call_log(spark, data_dir))
-    calls = with_call_fields(readable).select(*schemas.CALL_FIELDS)
+    readable = with_call_fields(call_log(spark, data_dir)).where("call_readable")
+    calls = ops.distinct_messages(readable.select(*schemas.MESSAGE_KEY, *schemas.CALL_FIELDS))
     messages = sinks.json_messages(calls, topic, schemas.CALL_FIELDS)
     path = out_dir or new_work_dir(spark, "call_publish")
     sinks.write_envelope(messages, path)
@@ -132,7 +132,7 @@ def disposition_mix_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = _calls(spark, data_dir, [TYPE, "disposition"])
     per_disposition = calls.groupBy(TYPE, "disposition").agg(F.count(F.lit(1)).alias("_n"))
     type_totals = per_disposition.groupBy(TYPE).agg(F.sum("_n").alias("_type_calls"))
-    labelled = ops.describe_calls(per_disposition, read_radio_codes(spark, data_dir))
+    labelled = ops.describe_calls(per_disposition, read_radio_codes(spark, data_dir).distinct())
     mix = labelled.groupBy(TYPE, "description").agg(F.sum("_n").cast("long").alias("calls"))
     joined = mix.join(type_totals, mix[TYPE].eqNullSafe(type_totals[TYPE])).drop(type_totals[TYPE])
     return joined.select(TYPE, "description", "calls",

@@ -35,7 +35,7 @@ def stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = transit_log(spark, data_dir, pattern=r"transit\.station\.arrivals\..*")
+    log = transit_log(spark, data_dir, prefix=schemas.ARRIVAL_TOPIC_PREFIX)
     return readable_transit(log, ["arrival"])
 
 
@@ -134,9 +134,8 @@ def route_transit_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def malformed_transit_messages(spark: SparkSession, data_dir: str,
                                quarantine_dir: str | None = None) -> DataFrame:
     """Unreadable messages of the board's topics, written to a quarantine folder and read back."""
-    log = distinct_messages(transit_log(spark, data_dir))
-    decoded = with_transit_fields(log, keep_value=True)
-    bad = decoded.where(~F.col("readable")).select(*[f.name for f in schemas.LOG_SCHEMA.fields])
+    decoded = with_transit_fields(transit_log(spark, data_dir), keep_value=True)
+    bad = distinct_messages(decoded.where(~F.col("readable")).select(*[f.name for f in schemas.LOG_SCHEMA.fields]))
     path = quarantine_dir or new_work_dir(spark, "transit_quarantine")
     sinks.write_quarantine(bad, path)
     return spark.read.schema(schemas.LOG_SCHEMA).parquet(path)
@@ -330,9 +329,11 @@ def hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entries_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings and entries by the weather status in force at each reading."""
-    tagged = ops.weather_in_force(_readings(spark, data_dir), weather(spark, data_dir))
+    # Readings of one millisecond share their weather: an hour then has a fixed number of rows at most.
+    summed = _readings(spark, data_dir).groupBy("key_ms").agg(F.count(F.lit(1)).alias("readings"), F.sum("entries").alias("entries"))
+    tagged = ops.weather_in_force(summed, weather(spark, data_dir))
     return (tagged.groupBy(F.col("weather_status").alias("status"))
-            .agg(F.count(F.lit(1)).alias("readings"),
+            .agg(F.sum("readings").cast("long").alias("readings"),
                  F.coalesce(F.sum("entries"), F.lit(0)).cast("long").alias("entries")))
 
 

@@ -8,13 +8,12 @@ envelope table written as Parquet (the export layout of a broker topic).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventboard import schemas
+from eventboard.session import is_folder
 
 
 def _from_kafka(df: DataFrame) -> DataFrame:
@@ -39,11 +38,15 @@ def _conform(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def topic_filter(topics=None, pattern=None) -> Column | None:
-    """Predicate on ``topic``: a list of names, or a regex matched on the whole name."""
-    cond = None
+def topic_filter(topics=None, pattern=None, prefix=None) -> Column | None:
+    """Predicate on ``topic``: a list of names, a prefix, or a regex matched on the whole name.
+
+    Names and prefixes reach the Parquet scan as pushed filters, a regex does not.
+    """
+    cond = None if prefix is None else F.col("topic").startswith(prefix)
     if topics is not None:
-        cond = F.col("topic").isin(list(topics))
+        named = F.col("topic").isin(list(topics))
+        cond = named if cond is None else (cond | named)
     if pattern is not None:
         # Broker subscriptions match the whole topic name, case sensitive.
         anchored = F.col("topic").rlike(f"^(?:{pattern})$")
@@ -51,15 +54,15 @@ def topic_filter(topics=None, pattern=None) -> Column | None:
     return cond
 
 
-def read_log(spark: SparkSession, path: str, *, topics=None, pattern=None,
+def read_log(spark: SparkSession, path: str, *, topics=None, pattern=None, prefix=None,
              start_offset: int | None = None, min_partitions: int | None = None) -> DataFrame:
     """Read an envelope table as a batch DataFrame.
 
-    ``topics``/``pattern`` select topics and ``start_offset`` skips earlier
-    offsets of every partition; both reach the Parquet scan as pushed filters.
+    ``topics``/``prefix``/``pattern`` select topics and ``start_offset`` skips
+    earlier offsets of every partition; all but the pattern are pushed to the scan.
     """
     df = _conform(spark.read.schema(schemas.LOG_SCHEMA).parquet(path))
-    cond = topic_filter(topics, pattern)
+    cond = topic_filter(topics, pattern, prefix)
     if cond is not None:
         df = df.where(cond)
     if start_offset is not None:
@@ -87,8 +90,9 @@ def stream_table(spark: SparkSession, path: str, schema, max_files: int | None =
     A single file is streamed from its folder with a file-name filter.
     """
     folder, glob = path, None
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        folder, glob = os.path.dirname(path) or ".", os.path.basename(path)
+    if path.endswith(".parquet") and not is_folder(spark, path):
+        folder, _, glob = path.rpartition("/")
+        folder = folder or "."
     reader = spark.readStream.schema(schema)
     if glob is not None:
         reader = reader.option("pathGlobFilter", glob)

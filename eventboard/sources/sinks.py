@@ -6,13 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventboard import schemas
-
 # JSON text layout of published messages: every field written (nulls too),
-# timestamps in UTC with microseconds.
+# timestamps in UTC in the layout that calls are read with.
 JSON_OPTIONS = {
     "ignoreNullFields": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS",
     "timeZone": "UTC",
 }
 
@@ -79,16 +77,3 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols) -> None:
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols)
      .parquet(path))
-
-
-def write_changelog_batch(changes: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch of changed rows under ``batch_id=N``.
-
-    A retried batch overwrites its own folder, so the changelog is
-    idempotent; readers take the latest row per key across finished batches.
-    """
-    changes.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-
-def envelope_columns() -> list:
-    return [f.name for f in schemas.LOG_SCHEMA.fields]

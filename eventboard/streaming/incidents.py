@@ -61,8 +61,10 @@ def labelled_calls_stream(log: DataFrame, codes: DataFrame, drop_copies: bool =
 
 def _write_ranked(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         ranked = rank_by_count(batch).select(TYPE, "count", "rank")
         ranked.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        batch.unpersist()
     return write
 
 
@@ -185,35 +187,27 @@ def dedup_calls_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 HOURLY_SCHEMA = T.StructType([
     T.StructField("hour_start", T.TimestampType()), T.StructField("hour_end", T.TimestampType()),
-    T.StructField(TYPE, T.StringType()), T.StructField("calls", T.LongType()),
+    T.StructField(TYPE, T.StringType()), T.StructField("calls", T.LongType()), T.StructField("latest", T.TimestampType()),
 ])
 
 
-def hourly_counts_stream(log: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Distinct calls per call-time hour and type, final once the watermark passes the hour.
+def hourly_counts_stream(log: DataFrame) -> DataFrame:
+    """Distinct calls per call-time hour and type so far; a late call corrects its hour.
 
-    Redeliveries within the watermark delay are removed by crime_id; calls
-    later than the watermark are dropped, which is the price of emitting
-    each hour once.
+    Each crime_id counts once, with its first delivery read.  Nothing is dropped
+    as late, so later files over the same days add to the same hours.
     """
-    calls = (with_call_fields(log).where(F.col("crime_id").isNotNull()
-                                         & F.col("call_date_time").isNotNull())
-             .select("crime_id", TYPE, "call_date_time")
-             .withWatermark("call_date_time", delay)
-             .dropDuplicatesWithinWatermark(["crime_id"]))
+    calls = (with_call_fields(log).where(F.col("crime_id").isNotNull() & F.col("call_date_time").isNotNull())
+             .select("crime_id", TYPE, "call_date_time").dropDuplicates(["crime_id"]))
     return (calls.groupBy(F.window("call_date_time", "1 hour"), TYPE)
-            .agg(F.count(F.lit(1)).alias("calls"))
+            .agg(F.count(F.lit(1)).alias("calls"), F.max("call_date_time").alias("latest"))
             .select(F.col("window.start").alias("hour_start"), F.col("window.end").alias("hour_end"),
-                    TYPE, "calls"))
+                    TYPE, "calls", "latest"))
 
 
 def hourly_call_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               trigger: dict | None = None) -> DataFrame:
-    """Run the hourly window stream over the call log; return the finalized hours."""
+    """Run the hourly count stream over the call log; return the hours that the watermark has passed."""
     out = out_dir or new_work_dir(spark, "hourly_calls")
-    log = stream_log(spark, table_path(data_dir, "call_log"))
-    q = runner.start(hourly_counts_stream(log).writeStream.outputMode("append").format("parquet")
-                     .option("path", f"{out}/hours"), f"{out}/_checkpoint", trigger or runner.AVAILABLE_NOW,
-                     state_partitions=runner.one_run_partitions(spark))
-    runner.await_all([q])
-    return runner.read_sink(spark, f"{out}/hours", HOURLY_SCHEMA)
+    counts = hourly_counts_stream(stream_log(spark, table_path(data_dir, "call_log")))
+    return runner.run_hourly(spark, counts, out, HOURLY_SCHEMA, ["hour_start", TYPE], trigger).drop("latest")

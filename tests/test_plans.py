@@ -57,4 +57,4 @@ def test_each_payload_is_parsed_and_checked_once(spark, small_dir):
     assert text.count("from_json(") == 1 and "ReusedExchange" in text
     assert text.count("StartsWith(trim(") == 1
     arrivals = final_plan_text(transit.platform_occupancy(spark, small_dir))
-    assert arrivals.count("parseJson(value") == 1
+    assert arrivals.count("parseJson(concat([, value") == 1

@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventboard.operators import forecast
 from eventboard.operators.calls import TYPE
 from eventboard.operators.messages import with_call_fields
 from eventboard.plans import incidents, ridership, stations, transit
+from tests.tables import CALL_LOG_SCHEMA, call_value, ts, write_tables
 
 
 def test_approx_distinct_addresses_within_bounds(spark, small_dir):
@@ -66,14 +68,10 @@ def test_published_calls_read_back_as_the_same_fields(spark, small_dir):
     for row in sample:
         record = json.loads(row["value"])
         assert len(record) == 14
-    # Read back with the microsecond layout the publisher writes.
-    schema = ", ".join(f"{c} string" for c in incidents.schemas.CALL_FIELDS)
-    back = published.select(F.from_json("value", schema).alias("r")).select("r.*")
-    decoded = with_call_fields(incidents.ops.split_malformed_calls(incidents.call_log(spark, small_dir))[0])
-    original = decoded.select(*[
-        F.date_format(F.col(c), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias(c)
-        if c in incidents.schemas.CALL_TIMESTAMP_FIELDS else F.col(c)
-        for c in incidents.schemas.CALL_FIELDS])
+    fields = incidents.schemas.CALL_FIELDS
+    back = with_call_fields(published.select("value")).where("call_readable").select(*fields)
+    original = with_call_fields(incidents.ops.split_malformed_calls(incidents.call_log(spark, small_dir))[0]).select(*fields)
+    assert back.count() == readable_count
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
 
 
@@ -84,17 +82,35 @@ def test_call_table_merge_is_idempotent_and_incremental(spark, small_dir, tmp_pa
     path = str(tmp_path / "calls")
     merge_call_table(spark, log.where(F.col("kafka_offset") <= cut), path)
     merge_call_table(spark, log, path)
-    merged = read_call_table(spark, path).drop("bucket")
+    merged = read_call_table(spark, path)
     once = incidents.call_table_upsert(spark, small_dir, table_dir=str(tmp_path / "once"))
     cols = ["crime_id", TYPE, "call_date_time", "disposition", "address", "deliveries", "last_kafka_ts"]
     assert merged.select(cols).exceptAll(once.select(cols)).count() == 0
     assert once.select(cols).exceptAll(merged.select(cols)).count() == 0
     # Rerunning on the same log changes nothing.
+    files = lambda: {p: p.stat().st_mtime_ns for p in (tmp_path / "calls" / "merges").rglob("*.parquet")}
+    before = files()
     merge_call_table(spark, log, path)
-    again = read_call_table(spark, path).drop("bucket")
+    assert files() == before
+    again = read_call_table(spark, path)
     assert again.select(cols).exceptAll(merged.select(cols)).count() == 0
 
 
+def test_call_table_merge_that_stopped_can_be_repeated(spark, small_dir, tmp_path):
+    from eventboard.sources import upsert
+    log, path = incidents.call_log(spark, small_dir), str(tmp_path / "calls")
+    cut = log.agg(F.expr("percentile_approx(kafka_offset, 0.95)")).first()[0]
+    upsert.merge_call_table(spark, log.where(F.col("kafka_offset") <= cut), path)
+    first = {p: p.stat().st_mtime_ns for p in (tmp_path / "calls" / "merges").rglob("*.parquet")}
+    # A merge that wrote its rows but not its marks: the folder exists, nothing names it.
+    upsert.latest_deliveries(log, upsert.CALL_FIELDS).write.parquet(f"{path}/merges/unnamed")
+    upsert.merge_call_table(spark, log, path)
+    total = upsert.read_call_table(spark, path).agg(F.sum("deliveries")).first()[0]
+    once = incidents.call_table_upsert(spark, small_dir).agg(F.sum("deliveries")).first()[0]
+    assert total == once
+    assert all(p.stat().st_mtime_ns == t for p, t in first.items())
+
+
 def test_daily_table_rerun_is_stable(spark, small_dir, tmp_path):
     path = str(tmp_path / "daily")
     first = incidents.daily_call_table(spark, small_dir, table_dir=path).collect()
@@ -102,6 +118,22 @@ def test_daily_table_rerun_is_stable(spark, small_dir, tmp_path):
     assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, second), key=repr)
 
 
+def test_repeated_radio_code_does_not_count_calls_twice(spark, tmp_path):
+    folder = write_tables(spark, tmp_path, {
+        "call_log": ([("calls", 0, i, ts("2026-03-01T00:00:00"), call_value(f"c{i}", "Noise", "2026-03-01T10:00:00.000", d))
+                      for i, d in enumerate(["HAN", "HAN", "ADV"])], CALL_LOG_SCHEMA),
+        "radio_codes": ([("HAN", "Handled"), ("HAN", "Handled"), ("ADV", "Advised")], "disposition_code string, description string")})
+    got = {r["description"]: (r["calls"], r["share"]) for r in incidents.disposition_mix_by_type(spark, folder).collect()}
+    assert got == {"Handled": (2, 2 / 3), "Advised": (1, 1 / 3)}
+
+
+def test_object_followed_by_more_text_is_malformed(spark):
+    # Made-up payloads.
+    values = ['{"crime_id":"x"}}', '{"crime_id":"x"} {"crime_id":"y"}', '{"crime_id":"x"},{"crime_id":"y"}', '{"crime_id":"x"}']
+    read = with_call_fields(spark.createDataFrame([(v,) for v in values], "value string"), keep_value=True).collect()
+    assert {r["value"] for r in read if r["call_readable"]} == {values[-1]}
+
+
 def test_incremental_fetch_advances_its_mark(spark, small_dir, tmp_path):
     path = str(tmp_path / "fetch")
     first = stations.stops_incremental_fetch(spark, small_dir, out_dir=path)
@@ -110,7 +142,9 @@ def test_incremental_fetch_advances_its_mark(spark, small_dir, tmp_path):
     assert second.count() == 0
 
 
-def test_forecast_beats_the_per_cell_mean(spark, small_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_forecast_beats_the_per_cell_mean(spark, data_root, scale):
+    small_dir = str(data_root / scale)
     stn = transit.stations(spark, small_dir).select("station_id").distinct()
     actuals = forecast.hourly_actuals(stn, transit.turnstiles(spark, small_dir), transit.weather(spark, small_dir),
                                       ridership.LOG_START, ridership.FORECAST_SPLIT[1]).checkpoint()
@@ -122,6 +156,8 @@ def test_forecast_beats_the_per_cell_mean(spark, small_dir):
     mae = joined.agg(F.avg(F.abs(F.col("actual") - F.col("predicted_entries")))).first()[0]
     baseline = forecast.baseline_mae(train, target).first()[0]
     assert mae <= 0.95 * baseline, (mae, baseline)
+    totals = joined.agg(F.sum("predicted_entries"), F.sum("actual")).first()
+    assert totals[0] >= 0.5 * totals[1]
 
 
 def test_train_positions_keep_the_newest_message(spark, tmp_path):

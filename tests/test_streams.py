@@ -61,14 +61,38 @@ def test_topic_replays(spark, small_dir):
     assert got.count() == got.select("topic", "kafka_partition", "kafka_offset").distinct().count()
 
 
-def test_hourly_stream_windows_match_batch_where_on_time(spark, small_dir):
-    stream = {(r["hour_start"], r["original_crime_type_name"]): r["calls"]
-              for r in incident_streams.hourly_call_counts_stream(spark, small_dir).collect()}
+def _halves(spark, small_dir, table, data):
+    """Writes a log's first half as one file of a folder; returns the second half and the file to write it to."""
+    log = spark.read.parquet(f"{small_dir}/{table}.parquet")
+    cut = log.agg(F.expr("percentile_approx(unix_micros(kafka_ts), 0.5)")).first()[0]
+    folder = data / f"{table}.parquet"
+    log.where(F.unix_micros("kafka_ts") > cut).coalesce(1).write.parquet(str(folder / "part=1"))
+    return log.where(F.unix_micros("kafka_ts") <= cut).coalesce(1), str(folder / "part=2")
+
+
+def test_hourly_calls_count_a_file_that_is_late_as_a_whole(spark, small_dir, tmp_path):
+    # The folder is given as a URI, as on a cluster.
+    data, out = tmp_path / "data", str(tmp_path / "out")
+    older, later_file = _halves(spark, small_dir, "call_log", data)
+    incident_streams.hourly_call_counts_stream(spark, f"file://{data}", out_dir=out).collect()
+    older.write.parquet(later_file)
+    rows = incident_streams.hourly_call_counts_stream(spark, f"file://{data}", out_dir=out).collect()
     batch = {(r["hour_start"], r["original_crime_type_name"]): r["calls"]
-             for r in incidents.hourly_call_counts(spark, small_dir).collect()}
-    # Late calls are dropped by the watermark, so a finalized hour never exceeds the batch count.
-    assert stream and all(v <= batch[k] for k, v in stream.items())
-    assert sum(stream.values()) >= 0.9 * sum(batch.values())
+             for r in incidents.hourly_call_counts(spark, f"file://{data}").collect()}
+    last = max(r["hour_end"] for r in rows)
+    assert {(r["hour_start"], r["original_crime_type_name"]): r["calls"] for r in rows} == {
+        k: n for k, n in batch.items() if k[0] < last}
+
+
+def test_topic_batches_are_capped_and_resume(spark, small_dir, tmp_path):
+    data, out = tmp_path / "data", str(tmp_path / "out")
+    older, later_file = _halves(spark, small_dir, "transit_log", data)
+    run = lambda: transit_streams.read_topic_from_offset(spark, str(data), start_offset=10, out_dir=out).count()
+    first = run()
+    older.write.parquet(later_file)
+    assert run() > first > 0
+    batches = spark.read.parquet(f"{out}/messages").groupBy("batch_id").count()
+    assert batches.agg(F.max("count")).first()[0] <= 200
 
 
 def _split_log(spark, small_dir, folder):
@@ -138,10 +162,10 @@ def test_station_stream_fetches_only_new_stop_ids(spark, tmp_path):
         (1, "Alpha"), (2, "Beta"), (3, "Gamma")]
 
 
-def test_hourly_turnstile_windows_match_batch_where_on_time(spark, small_dir):
-    stream = {(r["station_id"], r["hour_start"]): r["readings"]
-              for r in transit_streams.hourly_turnstile_counts_stream(spark, small_dir).collect()}
-    batch = {(r["station_id"], r["hour_start"]): r["readings"]
+def test_hourly_turnstile_windows_match_batch(spark, small_dir):
+    rows = transit_streams.hourly_turnstile_counts_stream(spark, small_dir).collect()
+    last = max(r["hour_end"] for r in rows)
+    batch = {(r["station_id"], r["hour_start"]): (r["readings"], r["entries"])
              for r in transit.hourly_station_entries(spark, small_dir).collect()}
-    assert stream and all(v <= batch[k] for k, v in stream.items())
-    assert sum(stream.values()) >= 0.9 * sum(batch.values())
+    assert {(r["station_id"], r["hour_start"]): (r["readings"], r["entries"]) for r in rows} == {
+        k: n for k, n in batch.items() if k[1] < last}
