@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventboard.llm import words as W
+from eventboard.llm.tables import written
 from eventboard.session import checkpointed
 
 _ROWS_PER_SORT = 100_000
@@ -69,7 +70,7 @@ def balance(cells: DataFrame, sources: DataFrame, max_copies: int = 3, tolerance
     """
     cap = float(max_copies)
     # A target at its cap takes every document max_copies times: nothing to solve.
-    state = checkpointed(sources.join(cells.groupBy("source_key").agg(F.sum("n").alias("n_docs")), "source_key")
+    state = written(sources.join(cells.groupBy("source_key").agg(F.sum("n").alias("n_docs")), "source_key")
                          .withColumn("unit", F.greatest(F.col("source_size") / F.col("n_docs"), F.lit(1.0)))
                          .withColumn("open", (F.col("target") > 0) & (F.col("target") < cap * F.col("source_size")))
                          .withColumns({"tilt": F.when(F.col("open"), 0.0).otherwise(1e4), "low": F.lit(-1e4), "high": F.lit(1e4)}))
@@ -86,7 +87,7 @@ def balance(cells: DataFrame, sources: DataFrame, max_copies: int = 3, tolerance
         high = F.when(gap > 0, F.col("tilt")).otherwise(F.col("high"))
         step = F.col("tilt") - F.when(F.col("slope") > 0, gap * F.col("taken") / F.col("slope"))
         inside = (F.col("step") > F.col("low")) & (F.col("step") < F.col("high"))
-        state = checkpointed(state.join(sums, "source_key", "left")
+        state = written(state.join(sums, "source_key", "left")
                              .withColumns({"low": low, "high": high, "step": step,
                                            "open": F.col("open") & (F.abs(gap) > tolerance) & (high - low > 1e-9)})
                              .withColumn("tilt", F.when(~F.col("open"), F.col("tilt")).when(inside, F.col("step"))

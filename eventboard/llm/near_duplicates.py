@@ -32,8 +32,8 @@ from eventboard.session import checkpointed
 
 NGRAM = 5
 #: Shingles that one task compares at once; larger groups are compared in pairs of blocks.
-_TASK_SHINGLES = 8_000_000
-_FLUSH_SHINGLES = 2_000_000
+_TASK_SHINGLES = 2_000_000
+_FLUSH_SHINGLES = 500_000
 
 
 def least_overlap(n):
@@ -119,9 +119,10 @@ def _prefixes(docs: DataFrame) -> DataFrame:
 def candidates(docs: DataFrame) -> DataFrame:
     """Sets that may link to another one, as ``set_id, family``; links never leave a family."""
     own = F.col("token") == F.col("set_id")
-    # Grouping and joining by token share one shuffle.
+    # Grouping and joining by token share one shuffle, as long as both read the same columns of it.
     tokens = _prefixes(docs).repartition("token")
-    shared = tokens.groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
+    shared = (tokens.groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.max("weight").alias("most"))
+              .where("low < high and most is not null").drop("most"))
     seen = checkpointed(tokens.join(shared.hint("shuffle_hash"), "token", "left").where(own | F.col("low").isNotNull())
                         .select("token", "set_id", "weight"))
     enough = seen.groupBy("set_id").agg(F.sum("weight").alias("balance")).where("balance >= 0").select("set_id")

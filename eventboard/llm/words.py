@@ -21,7 +21,7 @@ NOT_SPACE = ~SPACE
 #: True for bytes of words made of ASCII letters, digits and any non-ASCII character.
 LETTERS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 1 << 20
 _HASH_BYTES = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -51,7 +51,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Slices of a batch with about 4 MB of text (or one longer text), with their bytes and text offsets.
+    """Slices of a batch with about 1 MB of text (or one longer text), with their bytes and text offsets.
 
     A null text counts as empty.
     """
