@@ -122,7 +122,7 @@ def score(docs: DataFrame, tokenizer: str | None = None, folds: int = 7, held_fo
     rates[attention.END] += counts.where("word = 0").agg(F.sum("c")).first()[0] or 0
 
     share = int(min(max_fit_documents / max(n_docs, 1), 1) * 1_000_000)
-    fit = docs.where(~held & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)).select("doc_id", F.substring("text", 1, 20_000).alias("text"))
+    fit = docs.where(~held & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)).select("doc_id", "text")
     sample = fit.orderBy("doc_id", "text").toArrow()
     _, spelled, place, sizes = _group_words(sample["text"])
     model = attention.train(*_text_ids(*_pieces(_encoder(path), spelled), place, sizes), rates)
