@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from eventboard.session import checkpointed
 
 _SLACK = 1e-6
+_QUERIES_AT_ONCE = 256
+_QUERIES_PER_PART = 20_000
 HIT_SCHEMA = "query_id long, vec_id long, score long"
 
 
@@ -50,9 +52,22 @@ def _distances(a: np.ndarray, a_up: np.ndarray, b: np.ndarray, b_up: np.ndarray,
     return np.sqrt(np.maximum(2 * radius2 - 2 * (a @ b.T + np.outer(a_up, b_up)), 0))
 
 
-def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """Places of the k highest scores, ties to the smaller id."""
-    return np.lexsort((ids, -scores))[:k]
+def _reach(score: np.ndarray, length: np.ndarray, radius2: float) -> np.ndarray:
+    """The distance at which a vector scores ``score`` with a query of this length; no score (NaN) reaches everywhere."""
+    with np.errstate(invalid="ignore", divide="ignore"):
+        squared = 2 * radius2 - 2 * score * np.sqrt(radius2) / length
+    return np.where(np.isnan(score) | (length == 0), np.inf, np.sqrt(np.maximum(squared, 0)))
+
+
+def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Rows of query, vector and score: each query's k highest, ties to the smaller id, never the query itself."""
+    scores[query_ids[:, None] == ids] = -np.inf
+    least = np.partition(scores, -k, axis=1)[:, -k:].min(1) if scores.shape[1] > k else np.full(len(scores), -np.inf)
+    q, v = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+    order = np.lexsort((ids[v], -scores[q, v], q))
+    q, v = q[order], v[order]
+    rank = np.arange(len(q)) - np.searchsorted(q, q)
+    return np.column_stack([query_ids[q], ids[v], scores[q, v].astype(np.int64)])[rank < k]
 
 
 def build(vectors: DataFrame, radius2: float, page_size: int = 1000, max_pivots: int = 4096) -> tuple[DataFrame, tuple]:
@@ -92,16 +107,19 @@ def build(vectors: DataFrame, radius2: float, page_size: int = 1000, max_pivots:
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """Each query's ``k`` vectors with the highest inner product: ``query_id, rank, vec_id, score``.
 
-    Both tables hold ``vec_id`` and ``vector`` (integers of equal length).  A query
-    never finds itself; ties go to the smaller id.  Rows that repeat an id count once
-    each, and vectors of another length than most are not comparable and must be
-    filtered out before.
+    Both tables hold ``vec_id`` and ``vector`` (integers).  A query
+    never finds itself; ties go to the smaller id.  Vectors that repeat an id count once
+    each; of queries that share an id the smallest vector is searched for.  Shorter
+    vectors count as filled up with zeros.
     """
-    vectors, queries = checkpointed(vectors), checkpointed(queries.select("vec_id", "vector"))
-    norm = vectors.agg(F.max(F.aggregate("vector", F.lit(0).cast("long"), lambda a, v: a + v * v))).first()[0]
-    longest = queries.agg(F.max(F.aggregate("vector", F.lit(0).cast("long"), lambda a, v: a + v * v))).first()[0]
+    vectors = checkpointed(vectors.select("vec_id", "vector"))
+    queries = checkpointed(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")))
+    square = F.aggregate("vector", F.lit(0).cast("long"), lambda a, v: a + v * v)
+    (norm, width), (longest, query_width) = (t.agg(F.max(square), F.max(F.size("vector"))).first() for t in (vectors, queries))
     if norm is None or longest is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    full = F.concat("vector", F.array_repeat(F.lit(0).cast("long"), F.lit(max(width, query_width)) - F.size("vector")))
+    vectors, queries = vectors.withColumn("vector", full), queries.withColumn("vector", full)
     radius2 = float(max(norm, longest, 1))
     pages, (centre, centre_up, radii, blocks) = build(vectors, radius2)
     most = float(np.sqrt(radius2))
@@ -122,9 +140,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
                         which, page = np.arange(len(q)), nearest
                     else:
                         # The k-th score so far as a distance; without k scores every page is open.
-                        score = np.array([-np.inf if s is None else s for s in rows["bound"].to_pylist()], float)
-                        reach = np.sqrt(np.maximum(2 * radius2 - 2 * score * most / np.maximum(length, 1e-12), 0))
-                        reach[length == 0] = np.inf
+                        score = np.array([np.nan if s is None else s for s in rows["bound"].to_pylist()], float)
+                        reach = _reach(score, length, radius2)
                         open_ = bound <= reach[:, None] + _SLACK * most
                         open_[np.arange(len(q)), nearest] = False
                         which, page = np.nonzero(open_)
@@ -143,25 +160,29 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     visit = "page long, block long, to_pivot double, query_id long, query array<long>, bound long"
 
     def search(key: tuple, asked: pd.DataFrame, page: pd.DataFrame) -> pd.DataFrame:
-        none = pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        if asked.empty or page.empty:
-            return none
-        ids, x, apart = page["vec_id"].to_numpy(), _matrix(page["vector"]), page["apart"].to_numpy()
-        out = []
-        for query_id, query, to_pivot, bound in zip(asked["query_id"], asked["query"], asked["to_pivot"], asked["bound"]):
-            q = np.array(query, float)
-            length, near = np.sqrt(q @ q), ids != query_id
-            if bound == bound and bound is not None and length > 0:
-                reach = np.sqrt(max(2 * radius2 - 2 * float(bound) * most / length, 0))
-                near &= np.abs(apart - to_pivot) <= reach + _SLACK * most
-            rows = np.flatnonzero(near)
-            scores = (x[rows] @ q).astype(np.int64)
-            best = _best(ids[rows], scores, k)
-            out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[rows][best], "score": scores[best]}))
-        return pd.concat(out) if out else none
+        out = [np.zeros((0, 3), np.int64)]
+        if len(asked) and len(page):
+            page, asked = page.sort_values("apart"), asked.sort_values("to_pivot")
+            ids, x, apart = page["vec_id"].to_numpy(), _matrix(page["vector"]), page["apart"].to_numpy()
+            for at in range(0, len(asked), _QUERIES_AT_ONCE):
+                some = asked.iloc[at:at + _QUERIES_AT_ONCE]
+                q, to_pivot = _matrix(some["query"]), some["to_pivot"].to_numpy()
+                reach = _reach(some["bound"].to_numpy(float, na_value=np.nan), np.sqrt((q * q).sum(1)), radius2) + _SLACK * most
+                # Only vectors whose stored distance lies within some query's reach can score high enough.
+                near = slice(np.searchsorted(apart, (to_pivot - reach).min(), "left"),
+                             np.searchsorted(apart, (to_pivot + reach).max(), "right"))
+                if near.stop > near.start:
+                    out.append(_best(some["query_id"].to_numpy(), ids[near], q @ x[near].T, k))
+        return pd.DataFrame(np.concatenate(out), columns=["query_id", "vec_id", "score"])
+
+    # Queries of a page are searched in parts of a bounded size, each with its own copy of the page.
+    parts = -(-queries.count() // _QUERIES_PER_PART)
+    copies = pages.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
 
     def visited(asked: DataFrame) -> DataFrame:
-        return asked.groupBy("page", "block").cogroup(pages.groupBy("page", "block")).applyInPandas(search, HIT_SCHEMA)
+        keys = ["page", "block", "part"]
+        return (asked.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int")).groupBy(*keys)
+                .cogroup(copies.groupBy(*keys)).applyInPandas(search, HIT_SCHEMA))
 
     def ranked(hits: DataFrame) -> DataFrame:
         # Keep the best k of each query; merging by aggregation keeps one query's hits small.

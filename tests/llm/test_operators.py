@@ -193,6 +193,13 @@ def test_top_k_matches_comparing_all(spark):
     assert vector_search.top_k(vectors.where("vec_id < 3"), vectors.where("vec_id < 3")).count() == 6
 
 
+def test_top_k_fills_up_short_vectors_and_asks_once_per_id(spark):
+    rows = [(1, [2, 1]), (1, [2, 1]), (2, [3]), (3, []), (4, [0, 5, 7])]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = [tuple(r) for r in vector_search.top_k(vectors, vectors.where("vec_id = 1"), k=2).orderBy("rank").collect()]
+    assert got == [(1, 1, 2, 6), (1, 2, 4, 5)]
+
+
 def test_warc_derivatives_refer_to_their_response(spark):
     page = ("<html lang='en'><head><title>A &amp; B</title><script>no()</script></head><body><p>One  two</p>"
             "<a href='/x'>three</a><p>caf&eacute;</body>")
