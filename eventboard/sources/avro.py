@@ -13,36 +13,6 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Avro value schemas of the transit topics (the weather temperature is a double).
-ARRIVAL_VALUE_SCHEMA = {
-    "type": "record", "name": "arrival.value", "namespace": "transit",
-    "fields": [
-        {"name": "station_id", "type": "int"},
-        {"name": "train_id", "type": "string"},
-        {"name": "direction", "type": "string"},
-        {"name": "line", "type": "string"},
-        {"name": "train_status", "type": "string"},
-        {"name": "prev_station_id", "type": ["null", "int"]},
-        {"name": "prev_direction", "type": ["null", "string"]},
-    ],
-}
-TURNSTILE_VALUE_SCHEMA = {
-    "type": "record", "name": "turnstile.value", "namespace": "transit",
-    "fields": [
-        {"name": "station_id", "type": "int"},
-        {"name": "station_name", "type": "string"},
-        {"name": "line", "type": "string"},
-        {"name": "entries", "type": ["null", "int"]},
-    ],
-}
-WEATHER_VALUE_SCHEMA = {
-    "type": "record", "name": "weather.value", "namespace": "transit",
-    "fields": [
-        {"name": "temperature", "type": "double"},
-        {"name": "status", "type": "string"},
-    ],
-}
-
 
 def avro_available(spark: SparkSession) -> bool:
     """Whether Spark's Avro connector is on the classpath."""
@@ -78,7 +48,11 @@ def frame_schema_id(message: Column) -> Column:
 
 
 def encode(spark: SparkSession, df: DataFrame, fields, schema: dict, schema_id: int) -> DataFrame:
-    """Typed rows to framed Avro ``value`` bytes, keeping the other columns."""
+    """Typed rows to framed Avro ``value`` bytes, keeping the other columns.
+
+    ``schema`` is the schema registered under ``schema_id``; the order of a
+    union's branches is part of the encoding.
+    """
     _require(spark)
     from pyspark.sql.avro.functions import to_avro
     record = to_avro(F.struct(*[F.col(f) for f in fields]), json.dumps(schema))
@@ -87,7 +61,10 @@ def encode(spark: SparkSession, df: DataFrame, fields, schema: dict, schema_id:
 
 
 def decode(spark: SparkSession, df: DataFrame, schema: dict, value_col: str = "value") -> DataFrame:
-    """Framed Avro messages to typed columns (plus ``schema_id``); unreadable payloads give nulls."""
+    """Framed Avro messages to typed columns (plus ``schema_id``); unreadable payloads give nulls.
+
+    ``schema`` is the one the messages were written with.
+    """
     _require(spark)
     from pyspark.sql.avro.functions import from_avro
     parsed = from_avro(unframe(F.col(value_col)), json.dumps(schema), {"mode": "PERMISSIVE"})

@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 from eventboard.sources import avro
 
+READING_SCHEMA = {
+    "type": "record", "name": "reading",
+    "fields": [{"name": "station_id", "type": "int"}, {"name": "station_name", "type": "string"},
+               {"name": "line", "type": "string"}, {"name": "entries", "type": ["int", "null"]}],
+}
+
 
 def test_frame_header_and_schema_id(spark):
     df = spark.createDataFrame([(b"\x02ab",)], "payload binary")
@@ -22,6 +28,6 @@ def test_round_trip(spark):
         pytest.skip("Spark's Avro connector is not on the classpath")
     rows = [(40010, "Alder Ave", "red", 5), (40020, "Birch St", "blue", None)]
     df = spark.createDataFrame(rows, "station_id int, station_name string, line string, entries int")
-    framed = avro.encode(spark, df, df.columns, avro.TURNSTILE_VALUE_SCHEMA, 7)
-    back = avro.decode(spark, framed, avro.TURNSTILE_VALUE_SCHEMA)
+    framed = avro.encode(spark, df, df.columns, READING_SCHEMA, 7)
+    back = avro.decode(spark, framed, READING_SCHEMA)
     assert sorted(tuple(r)[1:] for r in back.collect()) == sorted(rows)
