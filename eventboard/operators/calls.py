@@ -8,7 +8,6 @@ from pyspark.sql import types as T
 
 from eventboard import schemas
 from eventboard.functions import tasks
-from eventboard.operators.joins import bounded_broadcast
 from eventboard.operators.messages import distinct_messages, with_call_fields
 
 TYPE = "original_crime_type_name"
@@ -96,14 +95,13 @@ def radio_codes_by_disposition(codes: DataFrame) -> DataFrame:
     return codes.select(F.col("disposition_code").alias("disposition"), "description")
 
 
-def describe_calls(calls: DataFrame, codes: DataFrame, max_code_rows: int = 100_000) -> DataFrame:
+def describe_calls(calls: DataFrame, codes: DataFrame) -> DataFrame:
     """Left join calls to radio codes on exact disposition text.
 
     A code on k rows gives k rows; a null or unknown disposition keeps its
-    row with a null description.  The code table is broadcast when it has at
-    most ``max_code_rows`` rows, else the join shuffles.
+    row with a null description.  Spark broadcasts the code table while its size allows it.
     """
-    lookup = bounded_broadcast(radio_codes_by_disposition(codes), max_code_rows)
+    lookup = radio_codes_by_disposition(codes)
     return calls.join(lookup, on="disposition", how="left")
 
 

@@ -17,12 +17,9 @@ from pyspark.sql import functions as F
 
 from eventboard.functions import calendar as cal
 from eventboard.operators import transit as tops
-from eventboard.operators.joins import bounded_broadcast
 
 # A scale near 0 has the least absolute error on sparse counts but forecasts nothing.
 SCALE_CANDIDATES = [round(0.05 * i, 2) for i in range(14, 25)]
-# Hours in the modelled span bound the weather-per-hour table.
-MAX_HOURS = 1_000_000
 
 
 def hour_grid(keys: DataFrame, start: str, end: str) -> DataFrame:
@@ -48,7 +45,7 @@ def hourly_actuals(station_ids: DataFrame, turnstiles: DataFrame, weather: DataF
     hour_weather = tops.weather_in_force(hours, weather).select("hour_start", "weather_status")
     weekday = cal.utc_weekday(F.col("hour_start"))
     return (grid.join(hourly, ["station_id", "hour_start"], "left")
-            .join(bounded_broadcast(hour_weather, MAX_HOURS), "hour_start", "left")
+            .join(hour_weather, "hour_start", "left")
             .select("station_id", "hour_start",
                     F.coalesce("_y", F.lit(0)).cast("double").alias("actual"),
                     cal.utc_hour(F.col("hour_start")).alias("hour"),

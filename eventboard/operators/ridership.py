@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventboard.functions import calendar as cal
-from eventboard.operators.joins import bounded_broadcast
 
 RIDE_COLUMNS = ["avg_weekday_rides", "avg_saturday_rides", "avg_sunday_holiday_rides"]
 
@@ -87,7 +86,7 @@ def expected_entries(stations: DataFrame, seed: DataFrame, curve: DataFrame,
     grid = (grid.withColumn("_weekday", cal.utc_weekday(F.col("step_start")))
             .withColumn("hour", cal.utc_hour(F.col("step_start"))))
     joined = (grid.join(rides, "station_id", "left")
-              .join(bounded_broadcast(curve_by_hour(curve), 10_000), "hour", "left"))
+              .join(curve_by_hour(curve), "hour", "left"))
     if literal:
         day_rides = F.col("avg_weekday_rides")
         divisor = F.lit(float(step_seconds))

@@ -10,7 +10,6 @@ from eventboard import schemas
 from eventboard.functions import calendar as cal
 from eventboard.operators import calls as ops
 from eventboard.operators.messages import with_call_fields
-from eventboard.operators.joins import bounded_broadcast
 from eventboard.operators.ranking import rank_by_count, top_k
 from eventboard.session import new_work_dir
 from eventboard.sources import sinks
@@ -215,11 +214,11 @@ def unmatched_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = _calls(spark, data_dir, ["disposition"]).where(F.col("disposition").isNotNull())
     per_code = calls.groupBy("disposition").agg(F.count(F.lit(1)).alias("calls"))
     codes = ops.radio_codes_by_disposition(read_radio_codes(spark, data_dir)).select("disposition")
-    unmatched = per_code.join(bounded_broadcast(codes, 100_000), "disposition", "left_anti")
+    unmatched = per_code.join(codes, "disposition", "left_anti")
     folded = codes.where(F.col("disposition").isNotNull()).select(
         F.col("disposition").alias("near_code"), F.lower(F.trim("disposition")).alias("_fold"))
     near = (unmatched.withColumn("_fold", F.lower(F.trim("disposition")))
-            .join(bounded_broadcast(folded, 100_000), "_fold", "left")
+            .join(folded, "_fold", "left")
             .groupBy("disposition", "calls")
             .agg(F.array_sort(F.collect_set("near_code")).alias("near_codes")))
     return near.select("disposition", "calls", "near_codes")

@@ -11,7 +11,6 @@ from eventboard.functions import calendar as cal
 from eventboard.functions import labels
 from eventboard.operators import stations as st
 from eventboard.operators import transit as ops
-from eventboard.operators.joins import bounded_broadcast
 from eventboard.operators.messages import (distinct_messages, key_millis, readable_transit, seq_struct,
                                            with_transit_fields)
 from eventboard.operators.ranking import top_k
@@ -22,16 +21,13 @@ from eventboard.sources.logs import read_log
 from eventboard.sources.tables import read_stops, table_path
 from eventboard.sources.upsert import merge_latest
 
-# Station tables follow the size of the network; this bounds their broadcast.
-MAX_STATIONS = 100_000
-
 
 def transit_log(spark: SparkSession, data_dir: str, **kwargs) -> DataFrame:
     return read_log(spark, table_path(data_dir, "transit_log"), **kwargs)
 
 
 def stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bounded_broadcast(st.station_table(read_stops(spark, data_dir)), MAX_STATIONS)
+    return st.station_table(read_stops(spark, data_dir))
 
 
 def arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
