@@ -85,10 +85,12 @@ def _extra(n):
 def _prefixes(docs: DataFrame) -> DataFrame:
     """Prefix tokens in order of their hashes: ``token, set_id, weight``.
 
-    A token that already occurs in two sets of the block is known to be shared:
-    two rows of weight 0 tell the others, however many documents hold it.  A
-    last row per set, under its own id, carries the shared tokens counted here
-    less the number it needs.
+    Sets of one block that link to each other form a cluster.  A token that
+    several sets of the block hold is known to be shared: it is sent once for
+    each cluster, with weight 0, under the id of the cluster's first set.  Two
+    more kinds of rows hold clusters together (a token of their own, weight 0)
+    and carry, under each set's own id, the shared tokens counted here less the
+    number the set needs.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,21 +98,34 @@ def _prefixes(docs: DataFrame) -> DataFrame:
                 named = {_identity(s)[0]: s for s in shingle_sets(data, offsets) if len(s)}
                 if not named:
                     continue
-                ids = np.fromiter(named, np.int64, len(named))
-                n = np.array([len(s) for s in named.values()])
+                ids, sets = np.fromiter(named, np.int64, len(named)), list(named.values())
+                n = np.array([len(s) for s in sets])
                 length = n - least_overlap(n) + _extra(n)
-                tokens = np.concatenate([s[:k] for s, k in zip(named.values(), length)]).view(np.int64)
+                tokens = np.concatenate([s[:k] for s, k in zip(sets, length)]).view(np.int64)
                 owner = np.repeat(np.arange(len(n)), length)
                 order = np.argsort(tokens)
                 tokens, owner = tokens[order], owner[order]
                 same = np.append(False, tokens[1:] == tokens[:-1])
                 shared = same | np.append(same[1:], False)
-                tells = shared & ~(same & np.append(False, same[:-1]))
                 balance = np.bincount(owner[shared], minlength=len(n)) - _extra(least_overlap(n))
-                sent = ~shared | tells
+
+                first = np.arange(len(n))
+                close = np.flatnonzero(balance >= 0)
+                if len(close):
+                    first[close] = close[link([sets[i] for i in close])]
+                members = np.flatnonzero(first != np.arange(len(n)))
+                members = np.concatenate([members, np.unique(first[members])])
+                cluster_tokens = W.mix(ids[first[members]].view(np.uint64)).view(np.int64)
+                known, holder = tokens[shared], first[owner[shared]]
+                order = np.lexsort((holder, known))
+                known, holder = known[order], holder[order]
+                new = np.append(True, (known[1:] != known[:-1]) | (holder[1:] != holder[:-1]))[:len(known)]
+                known, holder = known[new], holder[new]
+                weights = np.concatenate([np.ones(np.count_nonzero(~shared)), np.zeros(len(known) + len(members)), balance])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([tokens[sent], ids])), pa.array(np.concatenate([ids[owner[sent]], ids])),
-                     pa.array(np.concatenate([(~shared[sent]).astype(np.int64), balance]).astype(np.int32))],
+                    [pa.array(np.concatenate([tokens[~shared], known, cluster_tokens, ids])),
+                     pa.array(np.concatenate([ids[owner[~shared]], ids[holder], ids[members], ids])),
+                     pa.array(weights.astype(np.int32))],
                     ["token", "set_id", "weight"])
 
     return docs.select("text").mapInArrow(run, "token long, set_id long, weight int")
@@ -121,8 +136,8 @@ def candidates(docs: DataFrame) -> DataFrame:
     own = F.col("token") == F.col("set_id")
     # Grouping and joining by token share one shuffle, as long as both read the same columns of it.
     tokens = _prefixes(docs).repartition("token")
-    shared = (tokens.groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.max("weight").alias("most"))
-              .where("low < high and most is not null").drop("most"))
+    shared = (tokens.groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.min("weight").alias("least"))
+              .where("low < high or least = 0").select("token", "low"))
     seen = checkpointed(tokens.join(shared.hint("shuffle_hash"), "token", "left").where(own | F.col("low").isNotNull())
                         .select("token", "set_id", "weight"))
     enough = seen.groupBy("set_id").agg(F.sum("weight").alias("balance")).where("balance >= 0").select("set_id")
@@ -221,8 +236,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document, one row per input row.
 
     ``component_id`` is the smallest ``doc_id`` that links reach from the
-    document, itself included.  Documents without words link to nothing.  Rows
-    without an id take part and get the smallest id they reach, null if none.
+    document, itself included.  Documents without words link to nothing.  A row
+    without an id gets the component of documents with the same shingles, null
+    if there are none, and links no others.
     """
     named = checkpointed(documents_sets(docs))
     classes = named.where("n_shingles > 0").groupBy("set_id", "set_check", "n_shingles").agg(

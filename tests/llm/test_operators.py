@@ -93,6 +93,20 @@ def test_families_of_several_blocks_are_linked_whole(docs, monkeypatch):
     assert sorted(map(str, near_duplicates.near_duplicates(docs).collect())) == whole
 
 
+@pytest.mark.parametrize("parts", [1, 4])
+def test_no_near_copy_of_a_large_group_is_lost(spark, parts):
+    r, rows = random.Random(6), []
+    for group in range(12):
+        base = prose(100 + group, 120).split()
+        for copy in range(3 * group + 1):
+            own = [*base]
+            if copy:
+                own[r.randrange(len(own))] = f"changed{copy}"
+            rows.append((len(rows), " ".join(own), None))
+    docs = spark.createDataFrame([row[:2] for row in rows], "doc_id long, text string").repartition(parts)
+    assert sorted(tuple(r) for r in near_duplicates.near_duplicates(docs).collect()) == brute_components(rows)
+
+
 def test_components_of_paths_and_stars(spark):
     path = [(i, i + 1) for i in range(40)]
     edges = spark.createDataFrame([*path, *[(100, k) for k in range(101, 140)], (200, 200)], "a long, b long")
