@@ -64,17 +64,19 @@ def _identity(own: np.ndarray) -> tuple[int, int]:
 
 
 def documents_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles`` and the identity ``set_id, set_check`` of each document's set."""
+    """``doc_id, text_key, n_shingles`` and the identity ``set_id, set_check`` of each document's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in W.text_blocks(batch):
                 sets = shingle_sets(data, offsets)
                 names = np.array([_identity(s) for s in sets], np.int64).reshape(-1, 2)
                 yield pa.RecordBatch.from_arrays(
-                    [rows["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(names[:, 0]), pa.array(names[:, 1])],
-                    ["doc_id", "n_shingles", "set_id", "set_check"])
+                    [rows["doc_id"], rows["text_key"], pa.array([len(s) for s in sets], pa.int64()),
+                     pa.array(names[:, 0]), pa.array(names[:, 1])],
+                    ["doc_id", "text_key", "n_shingles", "set_id", "set_check"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_id long, set_check long")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
+        run, "doc_id long, text_key long, n_shingles long, set_id long, set_check long")
 
 
 def _extra(n):
@@ -240,6 +242,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     without an id gets the component of documents with the same shingles, null
     if there are none, and links no others.
     """
+    return _labelled(docs).drop("text_key")
+
+
+def _labelled(docs: DataFrame) -> DataFrame:
+    """``near_duplicates`` with a hash of each row's text."""
     named = checkpointed(documents_sets(docs))
     classes = named.where("n_shingles > 0").groupBy("set_id", "set_check", "n_shingles").agg(
         F.min("doc_id").alias("first_id"))
@@ -275,14 +282,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     labelled = merged.join(smallest, (merged["component"] == smallest["component"])
                            & merged["apart"].eqNullSafe(smallest["apart"])).select("set_id", "set_check", "component_id")
     return named.join(labelled, ["set_id", "set_check"], "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        "doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id, with all its columns.
 
-    Documents without an id are kept unless they belong to a group that has one with an id.
+    Of rows that repeat both id and text one stays; rows of one id with
+    different texts are judged apart.  A row without an id goes if a document
+    with an id has the same shingles.  Rows without words all stay.
     """
-    gone = (near_duplicates(docs).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(F.col("doc_id").alias("gone_id")).distinct())
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti")
+    marks = checkpointed(_labelled(docs).where("n_shingles > 0").groupBy("doc_id", "text_key").agg(
+        F.count("*").alias("n"), F.bool_or(~F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("gone"))
+        .where("gone or n > 1").withColumnRenamed("doc_id", "id"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).withColumn("key", F.xxhash64("row.text"))
+    marked = F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.col("key") == F.col("text_key"))
+    repeated = rows.join(marks.where("not gone"), marked, "left_semi").withColumn("id", F.col("row.doc_id"))
+    return (rows.join(marks, marked, "left_anti").select("row")
+            .unionByName(repeated.dropDuplicates(["id", "key"]).select("row")).select("row.*"))

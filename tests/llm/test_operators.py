@@ -107,6 +107,13 @@ def test_no_near_copy_of_a_large_group_is_lost(spark, parts):
     assert sorted(tuple(r) for r in near_duplicates.near_duplicates(docs).collect()) == brute_components(rows)
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c = prose(1, 60), prose(2, 60), prose(3, 60)
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (2, c), (3, None), (3, None)]
+    kept = near_duplicates.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, a), (None, b), (2, c), (3, None), (3, None)]))
+
+
 def test_components_of_paths_and_stars(spark):
     path = [(i, i + 1) for i in range(40)]
     edges = spark.createDataFrame([*path, *[(100, k) for k in range(101, 140)], (200, 200)], "a long, b long")
