@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventboard.plans import incidents, stations, transit
@@ -95,20 +96,36 @@ def test_topic_batches_are_capped_and_resume(spark, small_dir, tmp_path):
     assert batches.agg(F.max("count")).first()[0] <= 200
 
 
-def _split_log(spark, small_dir, folder):
-    """The transit log as a folder of two files, split by broker time, plus the stops."""
-    log = spark.read.parquet(f"{small_dir}/transit_log.parquet")
+def _split_log(spark, small_dir, table="transit_log"):
+    """The earlier and the later half of a log by broker time."""
+    log = spark.read.parquet(f"{small_dir}/{table}.parquet")
     cut = log.agg(F.expr("percentile_approx(unix_micros(kafka_ts), 0.5)")).first()[0]
     first = log.where(F.unix_micros("kafka_ts") <= cut)
     second = log.where(F.unix_micros("kafka_ts") > cut)
     return first, second
 
 
+@pytest.mark.parametrize("table, stream", [
+    ("call_log", incident_streams.incident_type_counts_stream),
+    ("call_log", incident_streams.described_calls_stream),
+    ("call_log", incident_streams.dedup_calls_stream),
+    ("transit_log", transit_streams.turnstile_summary_stream),
+], ids=lambda v: getattr(v, "__name__", v))
+def test_restart_adds_only_what_is_new(spark, small_dir, tmp_path, table, stream):
+    data, out = tmp_path / "data", str(tmp_path / "out")
+    spark.read.parquet(f"{small_dir}/radio_codes.parquet").write.parquet(str(data / "radio_codes.parquet"))
+    for part, rows in enumerate(_split_log(spark, small_dir, table)):
+        rows.coalesce(1).write.parquet(str(data / f"{table}.parquet" / f"part={part}"))
+        stream(spark, str(data), out_dir=out).collect()
+    # Started once more without new files, the stream changes nothing.
+    _same(stream(spark, str(data), out_dir=out), stream(spark, small_dir))
+
+
 def test_board_stream_restart_resumes(spark, small_dir, tmp_path):
     data = tmp_path / "data"
     logdir = data / "transit_log.parquet"
     spark.read.parquet(f"{small_dir}/stops.parquet").write.parquet(str(data / "stops.parquet"))
-    first, second = _split_log(spark, small_dir, data)
+    first, second = _split_log(spark, small_dir)
     first.coalesce(1).write.parquet(str(logdir / "part=1"))
     out = str(tmp_path / "out")
     transit_streams.status_board_stream(spark, str(data), out_dir=out).collect()
