@@ -15,7 +15,9 @@ import numpy as np
 
 BLOCK, WIDTH, BASE = 8, 8, 32
 START, END = 1, 2
-_CHUNK = 1024
+_CHUNK = 8192 // BLOCK
+#: Blocks in a training step.
+_BATCH = 1024 // BLOCK
 _ONES = np.ones(BASE, np.float32)
 _PAST = np.tril(np.ones((BLOCK, 2 * BLOCK), bool), BLOCK)
 
@@ -62,6 +64,16 @@ class Model:
     weights: dict[str, np.ndarray]
     rates: list[np.ndarray]
 
+    def rows(self) -> np.ndarray:
+        """All weights as rows of ``WIDTH`` numbers; the row of an id's embedding is the id."""
+        return np.concatenate([w.reshape(-1, WIDTH) for w in self.weights.values()])
+
+    def with_rows(self, rows: np.ndarray) -> Model:
+        """This model with other weights, given as ``rows`` gives them."""
+        ends = np.cumsum([w.size // WIDTH for w in self.weights.values()])
+        parts = np.split(rows.astype(np.float32), ends[:-1])
+        return Model({k: p.reshape(w.shape) for (k, w), p in zip(self.weights.items(), parts)}, self.rates)
+
     def _attend(self, inputs: np.ndarray, before: np.ndarray, first: np.ndarray):
         w = self.weights
         x = w["embed"][np.concatenate([before, inputs], 1)]
@@ -114,23 +126,42 @@ class Model:
         return np.delete(logs, ends), logs[ends]
 
 
-def train(ids: np.ndarray, sizes: np.ndarray, counts: np.ndarray, batch: int = 128, rate: float = 0.01,
-          max_steps: int = 600, seed: int = 7) -> Model:
-    """Fit the network by Adam, one pass over the given texts in random order of blocks."""
+def fresh(counts: np.ndarray, seed: int = 7) -> Model:
+    """An untrained model over the corpus counts of all ids."""
     random = np.random.default_rng(seed)
     draw = lambda *shape: (random.standard_normal(shape) * 0.1).astype(np.float32)
-    w = {"embed": draw(BASE ** 3, WIDTH) * 3, "qkv": draw(WIDTH, 3 * WIDTH) * 3,
-         **{f"out{i}": draw(2 * WIDTH, BASE) for i in range(3)}}
-    model = Model(w, base_rates(counts))
+    return Model({"embed": draw(BASE ** 3, WIDTH) * 3, "qkv": draw(WIDTH, 3 * WIDTH) * 3,
+                  **{f"out{i}": draw(2 * WIDTH, BASE) for i in range(3)}}, base_rates(counts))
+
+
+def row_uses(ids: np.ndarray, sizes: np.ndarray, n_rows: int) -> np.ndarray:
+    """How many tokens of the given texts use each row of weights."""
+    uses = np.full(n_rows, float(len(ids) + len(sizes)))
+    uses[:BASE ** 3] = np.bincount(ids, minlength=BASE ** 3)
+    uses[[START, END]] += len(sizes)
+    return uses
+
+
+def train(ids: np.ndarray, sizes: np.ndarray, counts: np.ndarray) -> Model:
+    """A new model after one pass over the given texts."""
+    return fit(fresh(counts), ids, sizes)
+
+
+def fit(model: Model, ids: np.ndarray, sizes: np.ndarray, rate: float = 0.01, seed: int = 7) -> Model:
+    """``model`` after one more pass of Adam over all the given texts, in random order of blocks.
+
+    Embeddings move only in steps that see their id.
+    """
+    w = {k: v.copy() for k, v in model.weights.items()}
+    model = Model(w, model.rates)
     if not len(sizes):
         return model
     inputs, targets, _, first = blocks(ids, sizes)
     before = np.roll(inputs, 1, 0)
     mean, square = {k: np.zeros_like(v) for k, v in w.items()}, {k: np.zeros_like(v) for k, v in w.items()}
-    order = random.permutation(len(inputs))
-    steps = min(max(len(order) // batch, 1), max_steps)
-    for step in range(1, steps + 1):
-        pick = order[(step - 1) * batch:step * batch]
+    order = np.random.default_rng(seed).permutation(len(inputs))
+    for step, start in enumerate(range(0, len(order), _BATCH), 1):
+        pick = order[start:start + _BATCH]
         x, q, k, v, a, h = model._attend(inputs[pick], before[pick], first[pick])
         real = targets[pick].ravel()
         weight = ((real >= 0) / max((real >= 0).sum(), 1)).astype(np.float32)[:, None]
@@ -152,10 +183,13 @@ def train(ids: np.ndarray, sizes: np.ndarray, counts: np.ndarray, batch: int = 1
         grad["qkv"] = x.reshape(-1, WIDTH).T @ d_qkv.reshape(-1, 3 * WIDTH)
         d_x = d_qkv @ w["qkv"].T
         d_x[:, BLOCK:] += dh[:, :, :WIDTH]
-        seen = np.concatenate([before[pick], inputs[pick]], 1).ravel()
-        grad["embed"] = np.column_stack([np.bincount(seen, d, BASE ** 3) for d in d_x.reshape(-1, WIDTH).T]).astype(np.float32)
+        seen, place = np.unique(np.concatenate([before[pick], inputs[pick]], 1), return_inverse=True)
+        grad["embed"] = np.column_stack([np.bincount(place.ravel(), d) for d in d_x.reshape(-1, WIDTH).T]).astype(np.float32)
         for name, g in grad.items():
-            mean[name] += 0.1 * (g - mean[name])
-            square[name] += 0.01 * (g * g - square[name])
-            w[name] -= rate * (mean[name] / (1 - 0.9 ** step)) / (np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-8)
+            own = seen if name == "embed" else slice(None)
+            m, s = mean[name][own], square[name][own]
+            m += 0.1 * (g - m)
+            s += 0.01 * (g * g - s)
+            mean[name][own], square[name][own] = m, s
+            w[name][own] -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
     return model

@@ -5,6 +5,10 @@ a group asks for the counts of its distinct words and gets them back by one
 join, so no task and no broadcast ever holds the corpus vocabulary.  Subword
 ids come from a SentencePiece model file, each distinct word encoded once per
 group.
+
+The attention network learns from every training document too.  Each group
+deals its texts over a few rounds.  In a round every group goes on from the
+shared weights over its own texts, then the weights are averaged.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from eventboard.session import checkpointed
 
 #: Documents in a group, on average.
 GROUP_DOCUMENTS = 3000
+#: Learning rate of each round of training.
+RATES = (0.01, 0.01, 0.01, 0.005)
 _END = np.uint64(0)
 
 
@@ -70,8 +76,54 @@ def _text_ids(pieces: np.ndarray, sizes: np.ndarray, place: np.ndarray, words: n
     return ids, np.diff(ends)
 
 
-def score(docs: DataFrame, tokenizer: str | None = None, folds: int = 7, held_fold: int = 2,
-          max_fit_documents: int = 2000) -> DataFrame:
+def _lessons(training: DataFrame, path: str) -> DataFrame:
+    """Subword ids of all texts by group and round: ``ids`` (two bytes each) end to end, ``sizes`` (eight) per text."""
+
+    def deal(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        _, spelled, place, words = _group_words(table["text"])
+        ids, sizes = _text_ids(*_pieces(_encoder(path), spelled), place, words)
+        turn = np.arange(len(sizes)) % len(RATES)
+        turn_of_id = np.repeat(turn, sizes)
+        rounds = range(len(RATES))
+        return pa.table({"round": pa.array(rounds, pa.int32()),
+                         "ids": pa.array([ids[turn_of_id == r].astype(np.uint16).tobytes() for r in rounds], pa.binary()),
+                         "sizes": pa.array([sizes[turn == r].astype(np.int64).tobytes() for r in rounds], pa.binary())})
+
+    return training.groupBy("group").applyInArrow(deal, "round int, ids binary, sizes binary")
+
+
+def _trained(model: attention.Model, lessons: DataFrame) -> attention.Model:
+    """``model`` after all rounds of ``lessons``.
+
+    An embedding is averaged by how often each group saw its id, other weights by the groups' tokens.
+    """
+    names = [f"w{i}" for i in range(attention.WIDTH)]
+    for turn, rate in enumerate(RATES):
+
+        def learn(batches, model=model, rate=rate):
+            total, seen = 0, 0
+            for batch in batches:
+                for ids, sizes in zip(batch["ids"].to_pylist(), batch["sizes"].to_pylist()):
+                    ids, sizes = np.frombuffer(ids, np.uint16).astype(np.int64), np.frombuffer(sizes, np.int64)
+                    rows = attention.fit(model, ids, sizes, rate).rows()
+                    weight = attention.row_uses(ids, sizes, len(rows))
+                    total, seen = total + rows * weight[:, None], seen + weight
+            used = np.flatnonzero(seen)
+            if len(used):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(used), pa.array(seen[used]), *(pa.array(c) for c in total[used].T)], ["row", "seen", *names])
+
+        sums = lessons.where(F.col("round") == turn).select("ids", "sizes").mapInArrow(
+            learn, f"row long, seen double, {', '.join(f'{n} double' for n in names)}").groupBy("row").agg(
+            *(F.sum(n).alias(n) for n in ["seen", *names])).toArrow()  # one row per subword at most, and the other weights
+        rows = model.rows()
+        rows[sums["row"].to_numpy()] = np.column_stack([sums[n].to_numpy() for n in names]) / sums["seen"].to_numpy()[:, None]
+        model = model.with_rows(rows)
+    return model
+
+
+def score(docs: DataFrame, tokenizer: str | None = None, folds: int = 7, held_fold: int = 2) -> DataFrame:
     """Scores of every document, one row per input row.
 
     Words are lower-cased (A-Z) runs without ASCII white space, and every text
@@ -80,10 +132,9 @@ def score(docs: DataFrame, tokenizer: str | None = None, folds: int = 7, held_fo
 
     ``base_score`` is the log10 probability by add-one word counts.  ``score`` is that
     of the full model, which takes each word from the counts or spells it with the
-    attention network, with even odds.  The model's base rates count every training
-    document; its network is fitted to at most about ``max_fit_documents`` of
-    them, chosen by the hash of their id.  ``tokenizer`` is a SentencePiece model
-    of up to 32,768 ids, by default ``piece_bpe_32k.model`` in ``TOKENIZER_DIR``.
+    attention network, with even odds.  Both learn from every training document.
+    ``tokenizer`` is a SentencePiece model of up to 32,768 ids, by default
+    ``piece_bpe_32k.model`` in ``TOKENIZER_DIR``.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     n_docs = docs.count()
@@ -121,11 +172,8 @@ def score(docs: DataFrame, tokenizer: str | None = None, folds: int = 7, held_fo
         rates[r["id"]] = r["n"]  # one row per subword at most
     rates[attention.END] += counts.where("word = 0").agg(F.sum("c")).first()[0] or 0
 
-    share = int(min(max_fit_documents / max(n_docs, 1), 1) * 1_000_000)
-    fit = docs.where(~held & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)).select("doc_id", "text")
-    sample = fit.orderBy("doc_id", "text").toArrow()
-    _, spelled, place, sizes = _group_words(sample["text"])
-    model = attention.train(*_text_ids(*_pieces(_encoder(path), spelled), place, sizes), rates)
+    lessons = checkpointed(_lessons(dealt.where("not held_out"), path))
+    model = _trained(attention.fresh(rates), lessons)
 
     def answer(table: pa.Table, known: pa.Table) -> pa.Table:
         unique, spelled, place, sizes = _group_words(table["text"])

@@ -298,6 +298,32 @@ def test_word_scores_match_plain_counts_and_context_helps(spark, docs, texts, no
     assert lm_scores.score(nothing).count() == 0
 
 
+def test_network_learns_from_every_training_document(spark, monkeypatch):
+    monkeypatch.setattr(lm_scores, "GROUP_DOCUMENTS", 1400)
+    train, seen = lm_scores._trained, []
+
+    def watched(model, lessons):
+        seen.extend(lessons.collect())
+        after = train(model, lessons)
+        seen.append((after.rows() != model.rows()).any(1))
+        return after
+
+    monkeypatch.setattr(lm_scores, "_trained", watched)
+    docs = spark.createDataFrame([(i, f"one two {i}") for i in range(2800)], "doc_id long, text string")
+    training = lm_scores.score(docs).where("not held_out").count()
+    *lessons, moved = seen
+    assert sum(len(r["sizes"]) // 8 for r in lessons) == training > 2300
+    assert moved[np.unique(np.concatenate([np.frombuffer(r["ids"], np.uint16) for r in lessons]))].all()
+
+
+def test_a_pass_covers_all_blocks():
+    ids = np.tile(np.arange(10, 50), 20_000)  # 800,000 tokens
+    late = np.where(np.arange(len(ids)) % 40 == 0, 9000 + np.arange(len(ids)) // 40, ids)  # 20,000 ids, each seen once
+    start = attention.fresh(np.bincount(late, minlength=attention.BASE ** 3))
+    moved = (attention.fit(start, late, np.full(2000, 400)).rows() != start.rows()).any(1)
+    assert moved[9000:29_000].all()
+
+
 def test_attention_learns_from_context():
     r = np.random.default_rng(4)
     ids = np.tile(r.permutation(np.arange(10, 60)), 4000)  # each id tells the next one
