@@ -1,8 +1,9 @@
 """A small causal self-attention language model over subword ids, in numpy.
 
 Texts are cut into blocks of ``BLOCK`` tokens.  Each block sees itself and the
-block before it, so windows overlap and every token is scored once, with 8 to 15
-tokens of context.  An id is written with three digits of base 32 and
+block before it, so windows overlap and every token is scored once, with 64 to 127
+tokens of context.  Attention also weighs how far back a token lies, which tells
+the order of words.  An id is written with three digits of base 32 and
 predicted digit by digit; the digits' base rates come from counts over the
 whole corpus, the network learns how context shifts them.
 """
@@ -13,13 +14,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BLOCK, WIDTH, BASE = 8, 8, 32
+BLOCK, WIDTH, BASE = 64, 8, 32
 START, END = 1, 2
-_CHUNK = 8192 // BLOCK
+_CHUNK = 2048 // BLOCK
 #: Blocks in a training step.
 _BATCH = 1024 // BLOCK
 _ONES = np.ones(BASE, np.float32)
-_PAST = np.tril(np.ones((BLOCK, 2 * BLOCK), bool), BLOCK)
+#: How far back each key of a window lies from each token of its second block; negative: ahead.
+_BACK = np.arange(BLOCK, 2 * BLOCK)[:, None] - np.arange(2 * BLOCK)
 
 
 def blocks(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -59,7 +61,7 @@ def base_rates(counts: np.ndarray) -> list[np.ndarray]:
 
 @dataclass
 class Model:
-    """Embedding, query/key/value projection, one output layer per digit, and the digits' base rates."""
+    """Embedding, query/key/value projection, weight of each distance back, one output layer per digit, and the digits' base rates."""
 
     weights: dict[str, np.ndarray]
     rates: list[np.ndarray]
@@ -82,12 +84,12 @@ class Model:
         q = q[:, BLOCK:]
         return x, q, k, v, *self._mix(x[:, BLOCK:], q, k, v, first)
 
-    @staticmethod
-    def _mix(x, q, k, v, first):
+    def _mix(self, x, q, k, v, first):
         """Masked attention weights of a batch of blocks, and the hidden states they give."""
         a = np.matmul(q, k.transpose(0, 2, 1))
+        np.clip(a, -40, 40, out=a)  # so that no sum is zero or infinite
         np.exp(a, out=a)
-        a *= _PAST
+        a *= np.where(_BACK >= 0, np.exp(self.weights["back"][_BACK]), 0)
         a[first, :, :BLOCK] = 0
         a /= a.sum(2, keepdims=True)
         return a, np.concatenate([x, np.matmul(a, v)], 2).reshape(-1, 2 * WIDTH)
@@ -131,6 +133,7 @@ def fresh(counts: np.ndarray, seed: int = 7) -> Model:
     random = np.random.default_rng(seed)
     draw = lambda *shape: (random.standard_normal(shape) * 0.1).astype(np.float32)
     return Model({"embed": draw(BASE ** 3, WIDTH) * 3, "qkv": draw(WIDTH, 3 * WIDTH) * 3,
+                  "back": np.zeros(2 * BLOCK, np.float32),
                   **{f"out{i}": draw(2 * WIDTH, BASE) for i in range(3)}}, base_rates(counts))
 
 
@@ -176,6 +179,7 @@ def fit(model: Model, ids: np.ndarray, sizes: np.ndarray, rate: float = 0.01, se
         d_att = dh[:, :, WIDTH:]
         d_a = np.matmul(d_att, v.transpose(0, 2, 1))
         d_s = a * (d_a - (d_a * a).sum(2, keepdims=True))
+        grad["back"] = np.bincount(np.maximum(_BACK, 0).ravel(), d_s.sum(0).ravel(), 2 * BLOCK).astype(np.float32)
         d_qkv = np.zeros((len(pick), 2 * BLOCK, 3 * WIDTH), np.float32)
         d_qkv[:, BLOCK:, :WIDTH] = np.matmul(d_s, k)
         d_qkv[:, :, WIDTH:2 * WIDTH] = np.matmul(d_s.transpose(0, 2, 1), q)

@@ -324,6 +324,20 @@ def test_a_pass_covers_all_blocks():
     assert moved[9000:29_000].all()
 
 
+def test_attention_tells_order_and_reaches_far_back():
+    r = np.random.default_rng(8)
+    # Two chains take turns: each id follows from the one before the last, and all ids lie within the window.
+    start, step = r.integers(0, 40, (8000, 2)), np.arange(50)
+    ids = (10 + (start[:, None] + step[None, :, None]) % 40).reshape(-1)
+    sizes = np.full(8000, 100)
+    model = attention.train(ids, sizes, np.bincount(ids, minlength=100))
+    assert model.token_scores(ids[:10_000], sizes[:100])[0].mean() > -2.5 > np.log(1 / 40)
+    other = ids[:60].copy()
+    other[0] = 10 + (other[0] + 5) % 40
+    last = [model.token_scores(i, np.array([60]))[0][-1] for i in (ids[:60], other)]
+    assert last[0] != last[1]
+
+
 def test_attention_learns_from_context():
     r = np.random.default_rng(4)
     ids = np.tile(r.permutation(np.arange(10, 60)), 4000)  # each id tells the next one
