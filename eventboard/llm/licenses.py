@@ -2,8 +2,8 @@
 
 A text is lower-cased and cut into words, so line breaks, punctuation and
 mark-up do not matter.  Documents holding none of the keywords are done after
-one vectorised look-up.  For the others each rule whose own keyword occurs is
-matched; a detection that lies inside one of higher priority is dropped.
+one vectorised look-up.  For the others each rule with a keyword of its own in
+the text is matched; a detection that lies inside one of higher priority is dropped.
 """
 
 from __future__ import annotations
@@ -21,26 +21,26 @@ from eventboard.llm import words as W
 #: Phrases that always count, whatever the rules say, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Label, keyword, name as it reads after cutting into words, known versions.
+# Label, keywords (each way to write the name holds one), name as it reads after cutting into words, known versions.
 _FAMILIES = [
-    ("mit", "mit", r"(?:mit|expat)", ()),
-    ("apache", "apache", r"(?:apache(?: software)?|asl)", ("1.0", "1.1", "2.0")),
+    ("mit", "mit expat", r"(?:mit|expat)", ()),
+    ("apache", "apache asl", r"(?:apache(?: software)?|asl)", ("1.0", "1.1", "2.0")),
     ("gpl", "general", r"(?:gnu )?general public", ("1.0", "2.0", "3.0")),
     ("gpl", "gpl", r"(?:gnu )?gpl", ("1.0", "2.0", "3.0")),
-    ("lgpl", "lesser", r"(?:gnu )?(?:lesser|library) general public", ("2.0", "2.1", "3.0")),
+    ("lgpl", "lesser library", r"(?:gnu )?(?:lesser|library) general public", ("2.0", "2.1", "3.0")),
     ("lgpl", "lgpl", r"(?:gnu )?lgpl", ("2.0", "2.1", "3.0")),
     ("agpl", "affero", r"(?:gnu )?affero general public", ("1.0", "3.0")),
     ("agpl", "agpl", r"(?:gnu )?agpl", ("1.0", "3.0")),
     ("gfdl", "documentation", r"(?:gnu )?free documentation", ("1.1", "1.2", "1.3")),
     ("mpl", "mozilla", r"mozilla public", ("1.0", "1.1", "2.0")),
     ("epl", "eclipse", r"eclipse public", ("1.0", "2.0")),
-    ("cddl", "cddl", r"(?:common development and distribution|cddl)", ("1.0", "1.1")),
+    ("cddl", "cddl distribution", r"(?:common development and distribution|cddl)", ("1.0", "1.1")),
     ("eupl", "european", r"european union public", ("1.1", "1.2")),
     ("osl", "open", r"open software", ("2.1", "3.0")),
     ("afl", "academic", r"academic free", ("2.1", "3.0")),
     ("artistic", "artistic", r"artistic", ("1.0", "2.0")),
     ("bsl", "boost", r"boost software", ("1.0",)),
-    ("bsd-2-clause", "bsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)", ()),
+    ("bsd-2-clause", "bsd freebsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)", ()),
     ("bsd-3-clause", "bsd", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)", ()),
     ("bsd", "bsd", r"bsd", ()),
     ("isc", "isc", r"isc", ()),
@@ -70,11 +70,14 @@ _GRANT = r"(?:licen[cs]ed|released|distributed|published|available|provided|use|
 
 @dataclass(frozen=True)
 class Rule:
-    """One signature: where ``pattern`` matches, ``label`` holds with this confidence.  Lower priority numbers win."""
+    """One signature: where ``pattern`` matches, ``label`` holds with this confidence.  Lower priority numbers win.
+
+    Every text that ``pattern`` matches holds one of ``keywords``.
+    """
 
     priority: int
     label: str
-    keyword: str
+    keywords: frozenset[str]
     pattern: re.Pattern
     confidence: float
 
@@ -83,23 +86,23 @@ def build_rules() -> list[Rule]:
     """Every rule in order of priority: license texts, identifiers, versioned grants, plain grants, titles."""
     out = []
 
-    def add(priority, label, keyword, pattern, confidence):
-        out.append(Rule(priority, label, keyword, re.compile(rf"(?<!\S)(?:{pattern})(?!\S)"), confidence))
+    def add(priority, label, keywords, pattern, confidence):
+        out.append(Rule(priority, label, frozenset(keywords.split()), re.compile(rf"(?<!\S)(?:{pattern})(?!\S)"), confidence))
 
     for label, keyword, text in _TEXTS:
         add(0, label, keyword, text, 1.0)
-    for label, keyword, name, versions in _FAMILIES:
+    for label, keywords, name, versions in _FAMILIES:
         title = rf"{name}(?: public)?(?: licen[cs]e)?"
         for v in versions:
             number = v.replace(".", " ")
             # "version 3" stands for 3.0
             spoken = rf"(?:version |v ?)?(?:{number}|v{number}{'|v?' + v[0] if v.endswith('.0') else ''})(?: only| or later)?"
             add(1, f"{label}-{v}", "spdx", rf"spdx licen[cs]e identifier {label} {number}(?: only| or later)?", 1.0)
-            add(2, f"{label}-{v}", keyword, rf"{_GRANT}{title} {spoken}", 0.95)
-            add(4, f"{label}-{v}", keyword, rf"{name} licen[cs]e {spoken}", 0.85)
+            add(2, f"{label}-{v}", keywords, rf"{_GRANT}{title} {spoken}", 0.95)
+            add(4, f"{label}-{v}", keywords, rf"{name} licen[cs]e {spoken}", 0.85)
         add(1, label, "spdx", rf"spdx licen[cs]e identifier {label.replace('-', ' ')}", 1.0)
-        add(3, label, keyword, rf"{_GRANT}{title}", 0.9)
-        add(5, label, keyword, rf"{name} licen[cs]e", 0.7)
+        add(3, label, keywords, rf"{_GRANT}{title}", 0.9)
+        add(5, label, keywords, rf"{name} licen[cs]e", 0.7)
     for kind in _CREATIVE_COMMONS:
         label = "cc-" + kind.replace(" ", "-")
         words = " ".join(_CC_WORDS[k] for k in kind.split())
@@ -117,7 +120,7 @@ def detect(text: str, rules: list[Rule]) -> list[tuple[int, int, Rule]]:
     """Detections in a text of lower-case words joined by blanks, without those inside a stronger one."""
     present, found = set(text.split(" ")), []
     for rule in rules:
-        if rule.keyword in present:
+        if not rule.keywords.isdisjoint(present):
             found += [(m.start(), m.end(), rule) for m in rule.pattern.finditer(text)]
     found.sort(key=lambda d: (d[2].priority, d[0] - d[1], d[0], d[2].label))
     kept: list[tuple[int, int, Rule]] = []
@@ -136,7 +139,7 @@ def scan(docs: DataFrame) -> DataFrame:
     surest detection's confidence.  A null text has no words and no labels.
     """
     rules = build_rules()
-    keywords = np.array([W.hash_of(k) for k in sorted({r.keyword for r in rules})], np.uint64)
+    keywords = np.array([W.hash_of(k) for k in sorted({k for r in rules for k in r.keywords})], np.uint64)
     phrases = [(np.array([W.hash_of(w) for w in p.split()], np.uint64), label) for p, label in PHRASES.items()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

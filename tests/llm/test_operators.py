@@ -275,6 +275,18 @@ def test_licenses_and_their_places(spark, nothing):
     assert licenses.scan(nothing).count() == 0
 
 
+def test_every_way_to_write_a_license_name_is_found(spark):
+    names = {"MIT licence": "mit", "Expat license": "mit", "Apache Software License 2.0": "apache-2.0",
+             "released under the ASL 2.0": "apache-2.0", "GNU Lesser General Public License": "gpl,lgpl",
+             "GNU Library General Public License": "gpl,lgpl", "CDDL license": "cddl",
+             "Common Development and Distribution License": "cddl", "BSD 2-clause license": "bsd-2-clause",
+             "2-clause BSD license": "bsd-2-clause", "Simplified BSD license": "bsd-2-clause", "FreeBSD license": "bsd-2-clause",
+             "New BSD license": "bsd-3-clause", "Modified BSD license": "bsd-3-clause"}
+    docs = spark.createDataFrame(list(enumerate(names)), "doc_id long, text string")
+    got = {r["doc_id"]: r["labels"] for r in licenses.scan(docs).collect()}
+    assert {name: got[i] for i, name in enumerate(names)} == names
+
+
 def test_encoding_in_chunks_is_the_librarys(texts, docs, nothing):
     import os
     library = sentencepieces._library(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
