@@ -109,12 +109,13 @@ def page_responses(pages: DataFrame) -> DataFrame:
 
 
 def _headers(text: str | None) -> dict[str, str]:
-    """Source headers by lower-case name; the first of repeated ones counts."""
+    """Source headers by lower-case name; a repeated header has its values on lines of their own, in order."""
     out: dict[str, str] = {}
     for line in (text or "").splitlines()[1:]:
         name, colon, value = line.partition(":")
         if colon:
-            out.setdefault(name.strip().lower(), value.strip())
+            name = name.strip().lower()
+            out[name] = f"{out[name]}\n{value.strip()}" if name in out else value.strip()
     return out
 
 
@@ -155,10 +156,17 @@ def derive(responses: DataFrame) -> DataFrame:
 
 
 def record_bytes(record: dict) -> bytes:
-    """One derived record as it stands in a WARC file."""
+    """One derived record as it stands in a WARC file.
+
+    Each source header is a field ``X-Source-Header: name: value``, so that none
+    is taken for a header of the record itself.
+    """
     head = [("WARC-Type", record["record_type"]), ("WARC-Record-ID", record["record_id"]),
             ("WARC-Refers-To", record["refers_to"]), ("WARC-Target-URI", record["target_uri"]),
             ("WARC-Date", record["date"]), ("WARC-Block-Digest", record["block_digest"]),
+            ("WARC-Payload-Digest", record["payload_digest"]),
+            *(("X-Source-Header", f"{name}: {value}") for name, values in (record["headers"] or {}).items()
+              for value in values.split("\n")),
             ("Content-Type", record["content_type"]), ("Content-Length", str(record["content_length"]))]
     lines = "".join(f"{k}: {v}\r\n" for k, v in head if v is not None)
     return f"WARC/1.0\r\n{lines}\r\n".encode() + record["content"].encode("utf-8", "replace") + b"\r\n\r\n"

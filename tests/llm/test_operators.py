@@ -229,11 +229,13 @@ def test_warc_derivatives_refer_to_their_response(spark):
     got = warc.derive(spark.createDataFrame(rows, warc.RESPONSE_SCHEMA)).collect()
     assert len(got) == 6 and len({r["record_id"] for r in got}) == 6
     text = next(r for r in got if r["refers_to"] == "<urn:1>" and r["record_type"] == "conversion")
-    assert text["content"] == "One two\nthree\ncafé" and text["headers"] == {"server": "s"}
+    assert text["content"] == "One two\nthree\ncafé" and text["headers"] == {"server": "s\nt"}
     assert text["block_digest"] == warc.digest(text["content"].encode()) and text["payload_digest"] == warc.digest(page.encode())
     about = next(r for r in got if r["refers_to"] == "<urn:1>" and r["record_type"] == "metadata")["content"]
     assert "title: A & B\r\n" in about and "outlink: /x\r\n" in about
     head, body = warc.record_bytes(text.asDict()).split(b"\r\n\r\n", 1)
+    assert b"X-Source-Header: server: s\r\nX-Source-Header: server: t\r\n" in head
+    assert f"WARC-Payload-Digest: {warc.digest(page.encode())}\r\n".encode() in head
     assert b"WARC-Refers-To: <urn:1>" in head and body == text["content"].encode() + b"\r\n\r\n"
     pages = spark.createDataFrame([(1, "http://a/", page), (2, None, None)], "page_id long, url string, html string")
     assert warc.derive(warc.page_responses(pages)).count() == 4
