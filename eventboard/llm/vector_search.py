@@ -34,7 +34,7 @@ def quantised(vectors: DataFrame, column: str = "embedding", scale: int = 256) -
     """``vec_id`` and ``vector``: each component x as floor(scale * x).  Vectors with a null or non-finite part are left out."""
     x = F.col(f"`{column}`").cast("array<double>")
     whole = x.isNotNull() & F.col("vec_id").isNotNull() & F.forall(
-        x, lambda v: F.coalesce(~F.isnan(v) & (F.abs(v) < 1e12), F.lit(False)))
+        x, lambda v: F.coalesce(~F.isnan(v) & (F.abs(v) < float("inf")), F.lit(False)))
     return vectors.where(whole).select("vec_id", F.transform(x, lambda v: F.floor(v * scale).cast("long")).alias("vector"))
 
 
@@ -110,14 +110,17 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     Both tables hold ``vec_id`` and ``vector`` (integers).  A query
     never finds itself; ties go to the smaller id.  Vectors that repeat an id count once
     each; of queries that share an id the smallest vector is searched for.  Shorter
-    vectors count as filled up with zeros.
+    vectors count as filled up with zeros.  Vectors so long that a score could pass
+    the range of exact sums (2 ** 53) raise a ``ValueError``.
     """
     vectors = checkpointed(vectors.select("vec_id", "vector"))
     queries = checkpointed(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")))
-    square = F.aggregate("vector", F.lit(0).cast("long"), lambda a, v: a + v * v)
+    square = F.aggregate("vector", F.lit(0.0), lambda a, v: a + v.cast("double") * v.cast("double"))
     (norm, width), (longest, query_width) = (t.agg(F.max(square), F.max(F.size("vector"))).first() for t in (vectors, queries))
     if norm is None or longest is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    if np.sqrt(norm) * np.sqrt(longest) >= 2 ** 53:
+        raise ValueError("vectors are too long for exact scores; use a smaller scale or leave out the longest")
     full = F.concat("vector", F.array_repeat(F.lit(0).cast("long"), F.lit(max(width, query_width)) - F.size("vector")))
     vectors, queries = vectors.withColumn("vector", full), queries.withColumn("vector", full)
     radius2 = float(max(norm, longest, 1))

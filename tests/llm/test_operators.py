@@ -221,6 +221,14 @@ def test_top_k_fills_up_short_vectors_and_asks_once_per_id(spark):
     assert got == [(1, 1, 2, 6), (1, 2, 4, 5)]
 
 
+def test_large_components_count_and_inexact_scores_fail(spark):
+    rows = [(1, [2e12]), (2, [1.0]), (3, [float("inf")]), (4, [float("-inf")]), (5, [float("nan")]), (6, [None])]
+    vectors = vector_search.quantised(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), scale=1)
+    assert [tuple(r) for r in vector_search.top_k(vectors, vectors.where("vec_id = 2")).collect()] == [(2, 1, 1, 2 * 10 ** 12)]
+    with pytest.raises(ValueError, match="exact"):
+        vector_search.top_k(vectors, vectors)
+
+
 def test_warc_derivatives_refer_to_their_response(spark):
     page = ("<html lang='en'><head><title>A &amp; B</title><script>no()</script></head><body><p>One  two</p>"
             "<a href='/x'>three</a><p>caf&eacute;</body>")
