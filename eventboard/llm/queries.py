@@ -11,8 +11,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventboard.llm import (licenses, line_dedup, lm_scores, mixing, near_duplicates, quality, secrets, sentencepieces,
-                            vector_search, warc)
+from eventboard.llm import (discriminant, licenses, line_dedup, lm_scores, mixing, near_duplicates, quality, secrets,
+                            sentencepieces, vector_search, warc)
 
 
 def find_package(spark: SparkSession) -> None:
@@ -79,6 +79,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix(table(spark, data_dir, "documents"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is a good one; a third of the labels, ``held_out``, is left for testing."""
+    held_out = lambda: F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    learned = table(spark, data_dir, "labels").where(~held_out())
+    scores = discriminant.classify(table(spark, data_dir, "documents"), learned)
+    return scores.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licenses named in every document."""
     return licenses.scan(table(spark, data_dir, "documents"))
