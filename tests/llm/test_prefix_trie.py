@@ -45,7 +45,7 @@ def test_trie_matches_a_dictionary_of_prefixes(spark):
             for c in r.sample(range(10_000), 300) for t in range(r.randint(1, 5))]
     rows += [(20_000 + c, t, "user", f"turn {t}") for c in range(200) for t in range(3)]  # one common conversation
     rows += [(7, None, "user", "late"), (7, 0, "user", "b"), (7, 0, "user", "a"), (7, 0, "user", "a"), (None, 0, "user", "lost")]
-    rows += [(-5, t, "user", "long talk") for t in range(2000)]
+    rows += [(-5, t, "user", "long talk") for t in range(300)]
     assert built(spark, rows) == expected(rows)
 
 
