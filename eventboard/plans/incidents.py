@@ -9,9 +9,10 @@ from pyspark.sql import types as T
 from eventboard import schemas
 from eventboard.functions import calendar as cal
 from eventboard.operators import calls as ops
+from eventboard.operators import episodes
 from eventboard.operators.messages import with_call_fields
 from eventboard.operators.ranking import rank_by_count, top_k
-from eventboard.session import new_work_dir
+from eventboard.session import checkpointed, new_work_dir
 from eventboard.sources import sinks
 from eventboard.sources.logs import read_log
 from eventboard.sources.tables import read_radio_codes, table_path
@@ -222,3 +223,17 @@ def unmatched_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("disposition", "calls")
             .agg(F.array_sort(F.collect_set("near_code")).alias("near_codes")))
     return near.select("disposition", "calls", "near_codes")
+
+
+def incident_episodes(spark: SparkSession, data_dir: str, minutes: int = 60) -> DataFrame:
+    """Calls about one address within an hour of the first, as one episode, so that an incident with many callers counts once.
+
+    Calls are first deliveries; those without an address or call time are left out.
+    """
+    calls = ops.first_deliveries(call_log(spark, data_dir), ["address", "call_date_time", TYPE]).where(
+        "address is not null and call_date_time is not null")
+    timed = calls.select("address", F.unix_micros("call_date_time").alias("at"), TYPE)
+    grouped = episodes.with_opening(checkpointed(timed), "address", "at", minutes * 60_000_000).groupBy("address", "opened").agg(
+        F.max("at").alias("last"), F.count("*").alias("calls"), F.array_sort(F.collect_set(TYPE)).alias("types"))
+    return grouped.select("address", F.timestamp_micros("opened").alias("started_at"), F.timestamp_micros("last").alias("last_call_at"),
+                          "calls", "types")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from eventboard.plans import incidents, expected_sql, ridership, stations, transit
+from eventboard.plans import incidents, expected_sql, ridership, stations, trains, transit
 from tests.compare import assert_same_rows
 
 JOBS = {}
-for module in (incidents, stations, transit, ridership):
+for module in (incidents, stations, transit, trains, ridership):
     for name in expected_sql():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
