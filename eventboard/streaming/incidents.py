@@ -8,10 +8,10 @@ from pyspark.sql import types as T
 
 from eventboard import schemas
 from eventboard.operators import calls as ops
-from eventboard.operators.joins import bounded_broadcast
 from eventboard.operators.messages import with_call_fields
 from eventboard.operators.ranking import rank_by_count
 from eventboard.session import new_work_dir
+from eventboard.sources import changelog
 from eventboard.sources.logs import stream_log
 from eventboard.sources.tables import read_radio_codes, table_path
 from eventboard.streaming import runner
@@ -55,7 +55,7 @@ def type_counts_stream(log: DataFrame, drop_copies: bool = True) -> DataFrame:
 def labelled_calls_stream(log: DataFrame, codes: DataFrame, drop_copies: bool = True) -> DataFrame:
     """Each call once with its description: a stateless stream-static left join."""
     calls = stream_calls(log, ["call_date_time", TYPE, "disposition"], drop_copies)
-    lookup = bounded_broadcast(ops.radio_codes_by_disposition(codes).cache(), 100_000)
+    lookup = ops.radio_codes_by_disposition(codes)
     return calls.join(lookup, "disposition", "left").select("call_date_time", TYPE, "description")
 
 
@@ -104,7 +104,7 @@ RANKED_SCHEMA = T.StructType([
 
 def latest_ranked_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The ranked table of the last finished batch."""
-    batches = runner.read_changelog(spark, f"{out_dir}/counts", RANKED_SCHEMA)
+    batches = changelog.read_changelog(spark, f"{out_dir}/counts", RANKED_SCHEMA)
     last = batches.agg(F.max("batch_id").alias("batch_id"))
     return batches.join(last, "batch_id").select(TYPE, "count", "rank")
 
@@ -180,7 +180,7 @@ def dedup_calls_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     log = stream_log(spark, table_path(data_dir, "call_log"))
     runner.await_all([run_first_deliveries(log, out, trigger or runner.AVAILABLE_NOW,
                      state_partitions=runner.one_run_partitions(spark))])
-    return runner.read_changelog(spark, f"{out}/calls", FIRST_DELIVERY_SCHEMA).drop("batch_id")
+    return changelog.read_changelog(spark, f"{out}/calls", FIRST_DELIVERY_SCHEMA).drop("batch_id")
 
 
 # ------------------------------------------------------------- hourly windows
