@@ -13,7 +13,8 @@ import argparse
 import importlib
 
 MODULES = ["eventboard.plans.incidents", "eventboard.plans.stations", "eventboard.plans.transit",
-           "eventboard.plans.ridership", "eventboard.streaming.incidents", "eventboard.streaming.transit"]
+           "eventboard.plans.trains", "eventboard.plans.ridership", "eventboard.streaming.incidents",
+           "eventboard.streaming.transit", "eventboard.streaming.board", "eventboard.streaming.offsets"]
 
 
 def find_job(name: str):

@@ -56,13 +56,10 @@ def _daily_changes(days: list[dt.date], stations: DataFrame, out_dir: str):
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark, day = batch.sparkSession, days[batch_id]
-        fold = spark.read.schema(ops.FOLDED).parquet(f"{out_dir}/days/day={day}")
-        before = spark.read.schema(ops.FOLDED).parquet(f"{out_dir}/fold/{batch_id - 1}") if batch_id else None
-        if before is not None:
-            fold = ops.folded(before.unionByName(fold))
-        fold.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/fold/{batch_id}")
-
-        rows = ops.board_rows(spark.read.schema(ops.FOLDED).parquet(f"{out_dir}/fold/{batch_id}"), stations)
+        before = runner.state_before(spark, f"{out_dir}/fold", ops.FOLDED, batch_id)
+        fold = runner.merge_state(spark.read.schema(ops.FOLDED).parquet(f"{out_dir}/days/day={day}"), f"{out_dir}/fold", ops.FOLDED,
+                                  batch_id, lambda rows: ops.folded(rows).coalesce(1))
+        rows = ops.board_rows(fold, stations)
         changed = rows if before is None else rows.subtract(ops.board_rows(before, stations))
         changelog.write_batch(changed.coalesce(1), f"{out_dir}/changelog", day, "batch_date")
     return write
@@ -82,7 +79,7 @@ def board_changelog_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     if days:
         daily = stream_table(spark, f"{out}/days", _DAILY, max_files=1)
         runner.await_all([runner.start(daily.writeStream.foreachBatch(_daily_changes(days, stations, out)), f"{out}/_checkpoint",
-                                       trigger or runner.AVAILABLE_NOW)])
+                                       trigger or runner.AVAILABLE_NOW, state_partitions=runner.one_run_partitions(spark))])
     return read_board_changes(spark, out)
 
 

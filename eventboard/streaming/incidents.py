@@ -8,31 +8,18 @@ from pyspark.sql import types as T
 
 from eventboard import schemas
 from eventboard.operators import calls as ops
-from eventboard.operators.messages import with_call_fields
+from eventboard.operators.messages import distinct_messages, with_call_fields
 from eventboard.operators.ranking import rank_by_count
 from eventboard.session import new_work_dir
 from eventboard.sources import changelog
 from eventboard.sources.logs import stream_log
 from eventboard.sources.tables import read_radio_codes, table_path
 from eventboard.streaming import runner
+from eventboard.streaming.offsets import once
 
 TYPE = ops.TYPE
 
 
-def stream_calls(log: DataFrame, fields, drop_copies: bool = True) -> DataFrame:
-    """Decoded call messages of a streaming log, with exact copies removed.
-
-    A broker never delivers two records at one (topic, partition, offset), so
-    copies only arise in file replays; ``drop_copies`` then keeps one state
-    row per message position.  Pass ``drop_copies=False`` for a broker source.
-    No watermark is set here, so nothing is dropped as late.
-    """
-    decoded = with_call_fields(log).select(*schemas.MESSAGE_KEY, "kafka_ts", *fields)
-    if drop_copies:
-        decoded = decoded.dropDuplicates(schemas.MESSAGE_KEY)
-    return decoded
-
-
 def with_event_time(calls: DataFrame, column: str = "call_date_time", delay: str = "10 minutes") -> DataFrame:
     """Declare ``column`` as event time with a watermark ``delay``.
 
@@ -42,49 +29,39 @@ def with_event_time(calls: DataFrame, column: str = "call_date_time", delay: str
     return calls.withColumn(column, F.col(column).cast("timestamp")).withWatermark(column, delay)
 
 
-def type_counts_stream(log: DataFrame, drop_copies: bool = True) -> DataFrame:
-    """All-time message counts per type; a 10-minute watermark on call time that drops nothing.
-
-    The count has no time key, so the watermark cannot close or drop
-    anything: late calls are counted.
-    """
-    calls = stream_calls(log, [TYPE, "call_date_time"], drop_copies)
-    return with_event_time(calls).groupBy(TYPE).agg(F.count(F.lit(1)).alias("count"))
-
+def _write_ranked(out_dir: str):
+    """Add a batch's messages to the counts per type and write the full ranked table."""
+    total = lambda rows: rows.groupBy(TYPE).agg(F.sum("count").alias("count"))
 
-def labelled_calls_stream(log: DataFrame, codes: DataFrame, drop_copies: bool = True) -> DataFrame:
-    """Each call once with its description: a stateless stream-static left join."""
-    calls = stream_calls(log, ["call_date_time", TYPE, "disposition"], drop_copies)
-    lookup = ops.radio_codes_by_disposition(codes)
-    return calls.join(lookup, "disposition", "left").select("call_date_time", TYPE, "description")
+    def write(messages: DataFrame, batch_id: int) -> None:
+        part = ops.count_by_type(distinct_messages(messages.select(*schemas.MESSAGE_KEY, TYPE)))
+        counts = runner.merge_state(part, f"{out_dir}/totals", f"{TYPE} string, count bigint", batch_id, total)
+        changelog.write_batch(rank_by_count(counts).select(TYPE, "count", "rank"), f"{out_dir}/counts", batch_id)
+    return write
 
 
-def _write_ranked(out_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        ranked = rank_by_count(batch).select(TYPE, "count", "rank")
-        ranked.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
-        batch.unpersist()
+def _write_described(out_dir: str, codes: DataFrame):
+    """Append a batch's messages with the description of their disposition."""
+    def write(messages: DataFrame, batch_id: int) -> None:
+        calls = distinct_messages(messages.select(*schemas.MESSAGE_KEY, "call_date_time", TYPE, "disposition"))
+        changelog.write_batch(ops.describe_calls(calls, codes).select("call_date_time", TYPE, "description"), f"{out_dir}/described", batch_id)
     return write
 
 
 def run_incident_streams(spark: SparkSession, log: DataFrame, codes: DataFrame, out_dir: str,
-                         trigger: dict | None = None, drop_copies: bool = True,
-                         state_partitions: int | None = None):
+                         trigger: dict | None = None, state_partitions: int | None = None):
     """Start the ranked count and the described-call streams side by side on one log.
 
-    Returns the two started queries.  Counts are written as the full ranked
-    table of each batch (``counts/batch_id=N``); described calls are appended
-    to ``described/``.
+    Returns the two started queries.  Every batch writes the full ranked table
+    of types so far (``counts/batch_id=N``) and its own described calls
+    (``described/batch_id=N``).  Call time is declared as event time, but an
+    all-time count has no time that could close, so late calls are counted.
     """
-    counts = type_counts_stream(log, drop_copies)
-    q1 = runner.start(counts.writeStream.outputMode("complete").foreachBatch(_write_ranked(f"{out_dir}/counts")),
-                      f"{out_dir}/_checkpoints/counts", trigger, state_partitions=state_partitions)
-    described = labelled_calls_stream(log, codes, drop_copies)
-    q2 = runner.start(described.writeStream.outputMode("append").format("parquet")
-                      .option("path", f"{out_dir}/described"),
-                      f"{out_dir}/_checkpoints/described", trigger, state_partitions=state_partitions)
-    return q1, q2
+    calls = with_event_time(with_call_fields(log).select(*schemas.MESSAGE_KEY, "call_date_time", TYPE, "disposition"))
+    start = lambda name, write: runner.start(
+        calls.writeStream.foreachBatch(once(f"{out_dir}/{name}_offsets", write)), f"{out_dir}/_checkpoints/{name}", trigger,
+        state_partitions=state_partitions)
+    return start("counts", _write_ranked(out_dir)), start("described", _write_described(out_dir, codes))
 
 
 def _run_incidents(spark: SparkSession, data_dir: str, out_dir: str | None):
@@ -124,7 +101,7 @@ DESCRIBED_SCHEMA = T.StructType([
 def described_calls_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run both incident streams over the call log; return every appended described call."""
     out = _run_incidents(spark, data_dir, out_dir)
-    return runner.read_sink(spark, f"{out}/described", DESCRIBED_SCHEMA)
+    return changelog.read_changelog(spark, f"{out}/described", DESCRIBED_SCHEMA).drop("batch_id")
 
 
 # ------------------------------------------------------------- first deliveries
