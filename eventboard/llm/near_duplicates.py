@@ -15,6 +15,13 @@ tokens that come first in any fixed order, if each side looks at its first
 Documents with equal sets count as one throughout.  Links are followed from
 document to document, and those already reached are not compared again, so a
 large group of copies costs about its size and not its square.
+
+Passages that many documents share can chain candidates into a family that no
+task can hold.  Its sets are then looked at whole: one stays only if four fifths
+of it occur in others, and two sets hang together only by a token that is rare
+enough for both.  That leaves groups of near copies.  One that still fills
+several blocks is linked to its first block, and only sets that may link beyond
+what they have reached go on.
 """
 
 from __future__ import annotations
@@ -28,10 +35,11 @@ from pyspark.sql import functions as F
 
 from eventboard.llm import words as W
 from eventboard.llm.components import components
+from eventboard.llm.tables import written
 from eventboard.session import checkpointed
 
 NGRAM = 5
-#: Shingles that one task compares at once; larger groups are compared in pairs of blocks.
+#: Shingles that one task compares at once; larger families are cut into blocks.
 _TASK_SHINGLES = 2_000_000
 _FLUSH_SHINGLES = 500_000
 
@@ -234,6 +242,108 @@ def _linked(sets: DataFrame) -> DataFrame:
     return sets.mapInArrow(run, "a long, b long")
 
 
+def _shingles(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``chosen`` (``first_id, set_id`` and more columns) with each set's ``shingles``, read again from one of its documents."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in W.text_blocks(batch):
+                sets = shingle_sets(data, offsets)
+                right = [_identity(s)[0] == i for s, i in zip(sets, rows["set_id"].to_pylist())]
+                kept = rows.filter(pa.array(right))
+                own = pa.array([s.tobytes() for s, r in zip(sets, right) if r], pa.binary())
+                yield pa.RecordBatch.from_arrays([*(kept[c] for c in names), own], [*names, "shingles"])
+
+    names = [c for c in chosen.columns if c != "first_id"]
+    schema = ", ".join(f"{c} {chosen.schema[c].dataType.simpleString()}" for c in names)
+    return (docs.select(F.col("doc_id").alias("first_id"), "text").join(chosen.hint("shuffle_hash"), "first_id")
+            .select(*names, "text").mapInArrow(run, f"{schema}, shingles binary"))
+
+
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each shingle of each set."""
+    for batch in batches:
+        for start in range(0, len(batch), 256):
+            part = batch.slice(start, 256)
+            sets = [np.frombuffer(own.as_buffer(), np.int64) for own in part["shingles"]]
+            each = pa.array(np.repeat(np.arange(len(sets)), [len(s) for s in sets]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets)), part["set_id"].take(each), part["reached"].take(each)],
+                                             ["token", "set_id", "reached"])
+
+
+def _rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tokens by which a set can hang together with another; rows come sorted by set.
+
+    Linked sets share as many tokens as either's least overlap.  If each leaves
+    out less than half as many, the most frequent ones, one of them remains in both.
+    """
+    ids, tokens, counts, sizes = [], [], [], []
+
+    def kept(last: bool) -> pa.RecordBatch:
+        nonlocal ids, tokens, counts, sizes
+        i, t, c, n = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (ids, tokens, counts, sizes))
+        end = len(i) if last or not len(i) else int(np.searchsorted(i, i[-1]))
+        ids, tokens, counts, sizes = ([x[end:]] for x in (i, t, c, n))
+        i, t, c, n = i[:end], t[:end], c[:end], n[:end]
+        order = np.lexsort((t, c, i))
+        i, t, n = i[order], t[order], n[order]
+        first = np.searchsorted(i, i)
+        total, least = np.searchsorted(i, i, "right") - first, least_overlap(n)
+        stays = (total >= least) & (np.arange(len(i)) - first < total - (least - 1) // 2)
+        return pa.RecordBatch.from_arrays([pa.array(t[stays]), pa.array(i[stays])], ["token", "set_id"])
+
+    for batch in batches:
+        for column, name in ((ids, "set_id"), (tokens, "token"), (counts, "sets"), (sizes, "n_shingles")):
+            column.append(batch[name].to_numpy())
+        yield kept(False)
+    yield kept(True)
+
+
+def _regrouped(docs: DataFrame, wide: DataFrame) -> DataFrame:
+    """New, smaller families of the sets ``wide``; sets that cannot link beyond those they have ``reached`` are left out."""
+    tokens = _shingles(docs, wide.select("first_id", "set_id", "reached")).mapInArrow(
+        _tokens, "token long, set_id long, reached long").repartition("token")
+    shared = (tokens.groupBy("token").agg(F.min("reached").alias("low"), F.max("reached").alias("high"), F.count("set_id").alias("sets"))
+              .where("low < high").select("token", "sets"))
+    own = tokens.join(shared.hint("shuffle_hash"), "token").select("token", "set_id", "sets")
+    left = written(own.join(wide.select("set_id", "n_shingles"), "set_id").repartition("set_id").sortWithinPartitions("set_id")
+                   .mapInArrow(_rarest, "token long, set_id long"))
+    lows = left.groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("token", "low")
+    groups = components(left.join(lows, "token").where("low < set_id").select(F.col("low").alias("a"), F.col("set_id").alias("b")))
+    return wide.select("set_id", "first_id", "n_shingles", "reached").join(
+        groups.select(F.col("node").alias("set_id"), F.col("component").alias("family")), "set_id")
+
+
+def _links(docs: DataFrame, families: DataFrame) -> DataFrame:
+    """Edges ``a, b`` that join all linked sets of ``families`` (``set_id, first_id, n_shingles, family``)."""
+    def compared(sets: DataFrame, groups) -> DataFrame:
+        spread = _shingles(docs, sets.select("first_id", "set_id", "family", "blocks", "block")).select(
+            "set_id", F.explode(groups).alias("pair"), "family", "shingles")
+        return written(_linked(spread.select(F.struct("family", "pair").alias("group"), "set_id", "shingles")
+                               .repartition("group").sortWithinPartitions("group")).where("a <> b"))
+
+    block, last = F.col("block"), F.col("blocks") - 1
+    alone = F.array(F.lit(0).cast("long"))
+    # With the first block: that one meets all others, each of them only it.
+    star = F.when(block == 0, F.sequence(F.lit(1).cast("long"), last)).otherwise(F.array(block))
+    every = F.transform(F.sequence(F.lit(0).cast("long"), last), lambda other: F.least(block, other) * F.col("blocks") + F.greatest(block, other))
+    edges, pending = None, families.withColumn("reached", F.col("set_id"))
+    for attempt in range(4):
+        total = pending.groupBy("family").agg(F.ceil(F.sum("n_shingles") / _TASK_SHINGLES).alias("blocks"))
+        sized = written(pending.join(total, "family").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks"))))
+        found = compared(sized.where("blocks = 1"), alone)
+        edges = found if edges is None else edges.unionByName(found)
+        wide = sized.where("blocks > 1")
+        if wide.isEmpty():
+            break
+        if attempt:
+            edges = edges.unionByName(compared(wide, star if attempt < 3 else every))
+            joined = components(edges).select(F.col("node").alias("set_id"), "component")
+            wide = written(wide.drop("reached").join(joined, "set_id", "left").withColumn("reached", F.coalesce("component", "set_id")))
+        if attempt < 3:
+            pending = _regrouped(docs, wide)
+    return edges
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document, one row per input row.
 
@@ -250,31 +360,9 @@ def _labelled(docs: DataFrame) -> DataFrame:
     named = checkpointed(documents_sets(docs))
     classes = named.where("n_shingles > 0").groupBy("set_id", "set_check", "n_shingles").agg(
         F.min("doc_id").alias("first_id"))
-    families = checkpointed(candidates(docs).join(classes, "set_id").where("first_id is not null"))
-    total = families.groupBy("family").agg(F.ceil(F.sum("n_shingles") / _TASK_SHINGLES).cast("int").alias("blocks"))
-
-    def with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, data, offsets in W.text_blocks(batch):
-                sets = shingle_sets(data, offsets)
-                right = [_identity(s)[0] == i for s, i in zip(sets, rows["set_id"].to_pylist())]
-                kept = pa.array(right)
-                yield pa.RecordBatch.from_arrays(
-                    [rows["set_id"].filter(kept), rows["family"].filter(kept), rows["blocks"].filter(kept),
-                     pa.array([s.tobytes() for s, r in zip(sets, right) if r], pa.binary())],
-                    ["set_id", "family", "blocks", "shingles"])
-
-    chosen = families.join(total, "family").select(F.col("first_id").alias("doc_id"), "set_id", "family", "blocks")
-    sets = docs.select("doc_id", "text").join(chosen.hint("shuffle_hash"), "doc_id").mapInArrow(
-        with_shingles, "set_id long, family long, blocks int, shingles binary")
-    # A family of several blocks is compared block against block, so that no task holds all of it.
-    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    spread = sets.withColumn("block", block).withColumn("other", other).select(
-        F.struct("family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")).alias("group"),
-        "set_id", "shingles")
-    edges = _linked(spread.repartition("group").sortWithinPartitions("group"))
-    joined = components(edges.where("a <> b"))
+    families = checkpointed(candidates(docs).join(classes, "set_id").where("first_id is not null")
+                            .select("set_id", "first_id", "n_shingles", "family"))
+    joined = components(_links(docs, families))
     merged = (classes.join(joined, classes["set_id"] == joined["node"], "left")
               .select("set_id", "set_check", "first_id", F.coalesce("component", "set_id").alias("component"),
                       F.when(F.col("component").isNull(), F.col("set_check")).alias("apart")))

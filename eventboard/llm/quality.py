@@ -233,10 +233,11 @@ def assess(docs: DataFrame, trees: Trees | None) -> DataFrame:
 
 
 def keep(docs: DataFrame, trees: Trees | None) -> DataFrame:
-    """The documents that pass, with all their columns."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, data, offsets in W.text_blocks(batch):
-                yield rows.filter(pa.array(_verdict(*statistics(data, offsets), trees)[2]))
-
-    return docs.mapInArrow(run, docs.schema)
+    """The documents that pass, with all their columns.  Only texts go to Python, and only verdicts come back."""
+    @F.arrow_udf("boolean")
+    def passes(texts: pa.Array) -> pa.Array:
+        blocks = W.text_blocks(pa.RecordBatch.from_arrays([texts], ["text"]))
+        verdicts = [_verdict(*statistics(data, offsets), trees)[2] for _, data, offsets in blocks]
+        return pa.array(np.concatenate(verdicts) if verdicts else np.zeros(0, bool))
+
+    return docs.where(passes("text"))
