@@ -9,6 +9,7 @@ the text is matched; a detection that lies inside one of higher priority is drop
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -124,9 +125,15 @@ def detect(text: str, rules: list[Rule]) -> list[tuple[int, int, Rule]]:
             found += [(m.start(), m.end(), rule) for m in rule.pattern.finditer(text)]
     found.sort(key=lambda d: (d[2].priority, d[0] - d[1], d[0], d[2].label))
     kept: list[tuple[int, int, Rule]] = []
+    # Kept detections that lie in no other one: both their starts and their ends rise.
+    starts, ends = [], []
     for start, end, rule in found:
-        if not any(a <= start and end <= b for a, b, _ in kept):
-            kept.append((start, end, rule))
+        at = bisect_right(starts, start)
+        if at and ends[at - 1] >= end:
+            continue
+        kept.append((start, end, rule))
+        inside = slice(bisect_left(starts, start), bisect_right(ends, end))
+        starts[inside], ends[inside] = [start], [end]
     return sorted(kept, key=lambda d: d[:2])
 
 

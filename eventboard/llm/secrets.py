@@ -109,9 +109,9 @@ def train(samples: DataFrame) -> str:
 def log_ratio(token: Column, model: str) -> Column:
     """Mean log-likelihood ratio per character pair of an ASCII token."""
     table = F.split(F.lit(model), ",").cast("array<double>")
-    code = lambda i: F.ascii(F.substring(token, i, F.lit(1)))
-    total = F.aggregate(F.sequence(F.lit(1), F.length(token) - 1), F.lit(0.0),
-                        lambda acc, i: acc + F.get(table, code(i) * _CODES + code(i + 1)))
+    codes = F.transform(F.split(token, ""), F.ascii)
+    pairs = F.zip_with(codes, F.slice(codes, 2, F.length(token)), lambda a, b: F.get(table, a * _CODES + b))
+    total = F.aggregate(pairs, F.lit(0.0), lambda acc, ratio: acc + F.coalesce(ratio, F.lit(0.0)))
     return total / (F.length(token) - 1)
 
 
