@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from eventboard import schemas
 from eventboard.functions import calendar as cal
 from eventboard.operators import calls as ops
-from eventboard.operators import episodes
+from eventboard.operators import episodes, followers
 from eventboard.operators.messages import with_call_fields
 from eventboard.operators.ranking import rank_by_count, top_k
 from eventboard.session import checkpointed, new_work_dir
@@ -237,3 +237,14 @@ def incident_episodes(spark: SparkSession, data_dir: str, minutes: int = 60) ->
         F.max("at").alias("last"), F.count("*").alias("calls"), F.array_sort(F.collect_set(TYPE)).alias("types"))
     return grouped.select("address", F.timestamp_micros("opened").alias("started_at"), F.timestamp_micros("last").alias("last_call_at"),
                           "calls", "types")
+
+
+def repeat_call_patterns(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+    """Which crime types tend to follow which at one address within a day, so patrols can return where more trouble is likely.
+
+    Calls are first deliveries; those without an address, call time or type are left out.
+    """
+    calls = ops.first_deliveries(call_log(spark, data_dir), ["address", "call_date_time", TYPE]).where(
+        f"address is not null and call_date_time is not null and {TYPE} is not null")
+    timed = calls.select("address", F.unix_micros("call_date_time").alias("at"), F.col(TYPE).alias("type"))
+    return followers.follow_rates(checkpointed(timed), "address", "at", "type", hours * 3_600_000_000)

@@ -37,9 +37,8 @@ def expected_station_entries(spark: SparkSession, data_dir: str, start: str = ES
                                 literal=literal)
 
 
-def entries_vs_expected(spark: SparkSession, data_dir: str, start: str = ESTIMATE_WEEK[0],
-                        end: str = ESTIMATE_WEEK[1]) -> DataFrame:
-    """Actual hourly entries per line and station against the summed five-minute estimate."""
+def _hourly_gaps(spark: SparkSession, data_dir: str, start: str, end: str) -> DataFrame:
+    """Per line, station and hour: the summed five-minute estimate, the actual entries and the number of readings."""
     expected = expected_station_entries(spark, data_dir, start, end)
     hourly_expected = (expected.groupBy("line", "station_id",
                                         cal.utc_hour_start(F.col("step_start")).alias("hour_start"))
@@ -54,12 +53,37 @@ def entries_vs_expected(spark: SparkSession, data_dir: str, start: str = ESTIMAT
         (F.col("key_ts") >= lo) & (F.col("key_ts") < hi))
     actual = (readings.groupBy("line", "station_id",
                                cal.utc_hour_start(F.col("key_ts")).alias("hour_start"))
-              .agg(F.sum("entries").alias("_actual")))
-    joined = hourly_expected.join(actual, ["line", "station_id", "hour_start"], "left")
-    actual_col = F.coalesce(F.col("_actual"), F.lit(0)).cast("long")
-    return joined.select(
-        "line", "station_id", "hour_start", "expected", actual_col.alias("actual"),
-        F.when(F.col("expected") != 0, actual_col / F.col("expected")).alias("ratio"))
+              .agg(F.sum("entries").alias("actual"), F.count(F.lit(1)).alias("readings")))
+    return (hourly_expected.join(actual, ["line", "station_id", "hour_start"], "left")
+            .select("line", "station_id", "hour_start", "expected",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("actual", "readings")]))
+
+
+def entries_vs_expected(spark: SparkSession, data_dir: str, start: str = ESTIMATE_WEEK[0],
+                        end: str = ESTIMATE_WEEK[1]) -> DataFrame:
+    """Actual hourly entries per line and station against the summed five-minute estimate."""
+    return _hourly_gaps(spark, data_dir, start, end).select(
+        "line", "station_id", "hour_start", "expected", "actual",
+        F.when(F.col("expected") != 0, F.col("actual") / F.col("expected")).alias("ratio"))
+
+
+def station_turnstile_expected_gap(spark: SparkSession, data_dir: str, start: str = "2026-03-01T00:00:00Z",
+                                   end: str = "2026-03-29T00:00:00Z") -> DataFrame:
+    """How far each station's hourly entries sit from the estimate, per day type, to flag broken turnstiles.
+
+    Hours without a reading count as hours without entries.  A station whose
+    estimate is unknown in any hour has no expected entries, gap or ratio.
+    """
+    expected, actual = F.col("expected"), F.col("actual")
+    gaps = _hourly_gaps(spark, data_dir, start, end).groupBy(
+        "line", "station_id", cal.day_type(cal.utc_weekday(F.col("hour_start"))).alias("day_type")).agg(
+        F.count(F.lit(1)).alias("hours"), F.count(F.when(F.col("readings") == 0, 1)).alias("silent_hours"),
+        F.sum(actual).alias("actual_entries"), F.count(expected).alias("_known"),
+        F.sum(expected).alias("_expected"), F.avg(F.abs(actual - expected)).alias("_gap"))
+    known = F.col("_known") == F.col("hours")
+    return gaps.select("line", "station_id", "day_type", "hours", "silent_hours", "actual_entries",
+                       F.when(known, F.col("_expected")).alias("expected_entries"), F.when(known, F.col("_gap")).alias("mean_abs_gap"),
+                       F.when(known & (F.col("_expected") != 0), F.col("actual_entries") / F.col("_expected")).alias("ratio"))
 
 
 # Forecast split: train before, forecast from, to.
@@ -78,5 +102,3 @@ def station_entries_forecast(spark: SparkSession, data_dir: str, train_start: st
     model = fit_hourly_model(actuals.where(F.col("hour_start") < F.to_timestamp(F.lit(forecast_start))))
     target = actuals.where(F.col("hour_start") >= F.to_timestamp(F.lit(forecast_start)))
     return predict_hourly(model, target).select("station_id", "hour_start", "predicted_entries")
-
-

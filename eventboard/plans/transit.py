@@ -17,6 +17,7 @@ from eventboard.operators.ranking import top_k
 from eventboard.operators.sequences import previous_values
 from eventboard.session import new_work_dir
 from eventboard.sources import sinks
+from eventboard.sources.event_tables import land_events
 from eventboard.sources.logs import read_log
 from eventboard.sources.tables import read_stops, table_path
 from eventboard.sources.upsert import merge_latest
@@ -137,6 +138,11 @@ def malformed_transit_messages(spark: SparkSession, data_dir: str,
     return spark.read.schema(schemas.LOG_SCHEMA).parquet(path)
 
 
+def transit_event_tables(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Typed tables of arrivals, turnstile readings and weather by event date, with an account of every message."""
+    return land_events(transit_log(spark, data_dir), table_dir or new_work_dir(spark, "transit_events"))
+
+
 def train_status_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defaulted status, its label and the broken-down flag of each arrival."""
     arr = distinct_messages(arrivals(spark, data_dir).select(
