@@ -1,13 +1,15 @@
-"""Python that runs inside Spark tasks: the vectorized type-name folding.
+"""Python that runs inside Spark tasks: type-name folding and the search for journeys.
 
 This module is pickled by value, so executors need no installed copy of the
-package to run these functions.  They use only pandas.
+package to run these functions.  They use only numpy and pandas.
 """
 
 from __future__ import annotations
 
 import sys
+from itertools import groupby
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
@@ -17,3 +19,48 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def fold_names(names: pd.Series) -> pd.Series:
     """Strip surrounding white space and apply full Unicode case folding (nulls stay null)."""
     return names.str.strip().str.casefold()
+
+
+def moves_of_an_hour(seen: pd.DataFrame) -> pd.DataFrame:
+    """From each place at the start of the hour, the first moment at every other place reached within it."""
+    seen = seen.sort_values("key_ms")
+    names, codes = np.unique(np.concatenate([seen["train"], seen["station"]]).astype(str), return_inverse=True)
+    trains, stations = codes[:len(seen)].tolist(), codes[len(seen):].tolist()
+    here = np.eye(len(names), dtype=bool)  # here[place]: the starting places from which a rider can be there by now
+    moves = []
+
+    def move(origin: int, target: int, at: int) -> None:
+        new = np.flatnonzero(here[origin] & ~here[target])
+        if len(new):
+            here[target, new] = True
+            moves.append((new, np.full(len(new), target), np.full(len(new), at)))
+
+    for at, sighted in groupby(zip(seen["key_ms"].tolist(), trains, stations), key=lambda row: row[0]):
+        sighted = list(sighted)
+        for _, train, station in sighted:
+            move(train, station, at)
+        # Riders board after all have left: a train is left at a later moment than it was boarded.
+        for _, train, station in sighted:
+            move(station, train, at)
+    start, end, at = map(np.concatenate, zip(*moves))
+    return pd.DataFrame({"hour": seen["hour"].iloc[0], "start": names[start], "end": names[end], "at": at})
+
+
+def arrivals_of_a_departure(moves: pd.DataFrame) -> pd.DataFrame:
+    """Follow the hours after one departure from every station at once."""
+    names, codes = np.unique(np.concatenate([moves["start"], moves["end"]]).astype(str), return_inverse=True)
+    moves = moves.assign(start=codes[:len(moves)], end=codes[len(moves):]).sort_values(["hour", "end"])
+    stations = np.flatnonzero(np.char.find(names, "/") < 0)
+    never = np.iinfo(np.int64).max
+    by = np.full((len(stations), len(names)), never)
+    by[np.arange(len(stations)), stations] = moves["departure"].iloc[0]
+    for _, hour in moves.groupby("hour"):
+        start, end, at = (hour[c].to_numpy() for c in ("start", "end", "at"))
+        reached = np.where(by[:, start] < never, at, never)
+        first = np.flatnonzero(np.diff(end, prepend=-1))
+        by[:, end[first]] = np.minimum(by[:, end[first]], np.minimum.reduceat(reached, first, axis=1))
+    origin, target = np.nonzero(by[:, stations] < never)
+    ids = names[stations].astype(np.int64)
+    out = pd.DataFrame({"departure": moves["departure"].iloc[0], "from_station_id": ids[origin], "to_station_id": ids[target],
+                        "arrival": by[origin, stations[target]]})
+    return out[origin != target]

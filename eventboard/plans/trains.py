@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventboard.operators import trains as ops
+from eventboard.operators.journeys import earliest_arrivals
 from eventboard.operators import transit as transit_ops
 from eventboard.plans import transit
 
@@ -49,3 +50,20 @@ def rider_wait_times(spark: SparkSession, data_dir: str, long_wait_s: int = 600)
 def next_arrival_eta(spark: SparkSession, data_dir: str, learn_until: dt.datetime = LEARN_UNTIL) -> DataFrame:
     """When each train is expected at its next station, learned from the runs before ``learn_until``."""
     return ops.predicted_arrivals(sightings(spark, data_dir), int(learn_until.timestamp() * 1000))
+
+
+def journey_times(spark: SparkSession, data_dir: str, first_day: dt.date = dt.date(2026, 3, 1), last_day: dt.date = dt.date(2026, 3, 28),
+                  leave_at: dt.time = dt.time(8)) -> DataFrame:
+    """How long riders travel between every two stations at the morning peak, waits and changes included.
+
+    They leave at one time (UTC) on every day and take the trains that really ran;
+    days without a connection don't count.
+    """
+    known = transit.stations(spark, data_dir).select("line", "station_id")
+    seen = (sightings(spark, data_dir).where("train_id is not null").join(known, ["line", "station_id"], "left_semi")
+            .select("line", "train_id", "station_id", "key_ms").distinct())
+    days = [first_day + dt.timedelta(n) for n in range((last_day - first_day).days + 1)]
+    departures = [int(dt.datetime.combine(day, leave_at, dt.timezone.utc).timestamp() * 1000) for day in days]
+    seconds = (F.col("arrival") - F.col("departure")) / 1000.0
+    return earliest_arrivals(seen, departures).groupBy("from_station_id", "to_station_id").agg(
+        F.count("*").alias("days"), F.min(seconds).alias("min_s"), F.avg(seconds).alias("avg_s"), F.max(seconds).alias("max_s"))
