@@ -2,12 +2,13 @@
 
 Vectors are put on one sphere by an extra coordinate, which turns the largest
 inner product into the smallest distance without changing any order.  The
-tree's leaves are pages of vectors around a pivot, each with its covering
-radius; a page's vectors keep their distance to the pivot.  Every query first
-searches the page nearest to it, which bounds its k-th distance.  After that
-only pages whose ball reaches inside the bound are opened, nearest first, and
-within a page the stored distances rule vectors out by the triangle
-inequality before any distance is computed.
+tree has pages around top pivots, nodes within the pages, and vectors within
+the nodes.  Pages and nodes have covering radii; nodes and vectors keep the
+distance to their parent's pivot.  Every query first searches the page nearest
+to it, which bounds its k-th distance, and then the pages whose ball reaches
+inside that bound.  Within a page nodes are opened nearest first, and each hit
+tightens the query's bound.  Stored distances rule nodes and vectors out by the
+triangle inequality before any distance to them is computed.
 
 Scores are integers, so ties are exact.
 """
@@ -15,6 +16,7 @@ Scores are integers, so ties are exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from eventboard.session import checkpointed
 
 _SLACK = 1e-6
-_QUERIES_AT_ONCE = 256
+_NODE_SIZE = 50
 _QUERIES_PER_PART = 20_000
 HIT_SCHEMA = "query_id long, vec_id long, score long"
 
@@ -53,30 +55,75 @@ def _distances(a: np.ndarray, a_up: np.ndarray, b: np.ndarray, b_up: np.ndarray,
 
 
 def _reach(score: np.ndarray, length: np.ndarray, radius2: float) -> np.ndarray:
-    """The distance at which a vector scores ``score`` with a query of this length; no score (NaN) reaches everywhere."""
+    """The distance at which a vector scores ``score`` with a query of this length; no score (not finite) reaches everywhere."""
     with np.errstate(invalid="ignore", divide="ignore"):
         squared = 2 * radius2 - 2 * score * np.sqrt(radius2) / length
-    return np.where(np.isnan(score) | (length == 0), np.inf, np.sqrt(np.maximum(squared, 0)))
+    return np.where(~np.isfinite(score) | (length == 0), np.inf, np.sqrt(np.maximum(squared, 0)))
 
 
-def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """Rows of query, vector and score: each query's k highest, ties to the smaller id, never the query itself."""
-    scores[query_ids[:, None] == ids] = -np.inf
-    least = np.partition(scores, -k, axis=1)[:, -k:].min(1) if scores.shape[1] > k else np.full(len(scores), -np.inf)
-    q, v = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
-    order = np.lexsort((ids[v], -scores[q, v], q))
-    q, v = q[order], v[order]
-    rank = np.arange(len(q)) - np.searchsorted(q, q)
-    return np.column_stack([query_ids[q], ids[v], scores[q, v].astype(np.int64)])[rank < k]
+class Nodes(NamedTuple):
+    """Nodes of one block of a page; those of node i are the vectors from ``starts[i]`` to ``starts[i + 1]``."""
+
+    pivots: np.ndarray
+    radii: np.ndarray
+    to_parent: np.ndarray
+    starts: np.ndarray
+    ids: np.ndarray
+    vectors: np.ndarray
+    apart: np.ndarray  # of each vector from its node's pivot
+
+
+NODE_SCHEMA = ("page long, block long, pivot array<long>, radius double, to_parent double, "
+               "ids array<long>, vectors array<long>, apart array<double>")
+
+
+def _load(rows: pd.DataFrame) -> Nodes:
+    """The nodes stored in rows of ``NODE_SCHEMA``."""
+    pivots = _matrix(rows["pivot"])
+    ids = np.concatenate(list(rows["ids"]))
+    return Nodes(pivots, rows["radius"].to_numpy(), rows["to_parent"].to_numpy(), np.cumsum([0, *map(len, rows["ids"])]), ids,
+                 np.concatenate(list(rows["vectors"])).astype(float).reshape(len(ids), pivots.shape[1]), np.concatenate(list(rows["apart"])))
+
+
+def best_first(query_id: int, query: np.ndarray, to_page: float, least: float, nodes: Nodes, k: int,
+               radius2: float) -> tuple[np.ndarray, np.ndarray, int]:
+    """Ids and scores of the query's ``k`` best vectors that score ``least`` or more, and how many vectors it was compared with.
+
+    ``to_page`` is the query's distance from the page's pivot.
+    """
+    length, most = np.sqrt(query @ query), np.sqrt(radius2)
+    reach = float(_reach(np.float64(least), length, radius2)) + _SLACK * most
+    ids, scores = np.zeros(0, np.int64), np.zeros(0)
+    open_ = np.flatnonzero(np.abs(to_page - nodes.to_parent) - nodes.radii <= reach)
+    to_node = np.sqrt(np.maximum(2 * radius2 - 2 * (nodes.pivots[open_] @ query) * (most / max(length, 1e-12)), 0))
+    nearest = to_node - nodes.radii[open_]
+    compared = len(open_)
+    for i in np.argsort(nearest, kind="stable"):
+        if nearest[i] > reach:
+            break
+        start, end = nodes.starts[open_[i]], nodes.starts[open_[i] + 1]
+        near = start + np.flatnonzero(np.abs(nodes.apart[start:end] - to_node[i]) <= reach)
+        found = nodes.vectors[near] @ query
+        compared += len(near)
+        good = (found >= least) & (nodes.ids[near] != query_id)
+        if good.any():
+            ids, scores = np.concatenate([ids, nodes.ids[near[good]]]), np.concatenate([scores, found[good]])
+            order = np.lexsort((ids, -scores))[:k]
+            ids, scores = ids[order], scores[order]
+            if len(ids) == k and scores[-1] > least:
+                least = scores[-1]
+                reach = float(_reach(least, length, radius2)) + _SLACK * most
+    return ids, scores, compared
 
 
 def build(vectors: DataFrame, radius2: float, page_size: int = 1000, max_pivots: int = 4096) -> tuple[DataFrame, tuple]:
-    """The tree: a table of pages, and its routing entries (pivots with covering radii and numbers of blocks).
+    """The tree: a table of nodes (``NODE_SCHEMA``), and its routing entries (pivots with covering radii and numbers of blocks).
 
     Pivots are the vectors with the smallest hash of their id, one for about
     ``page_size`` vectors and ``max_pivots`` at most, so the routing entries have
     a fixed bound.  Every vector goes to the page of its nearest pivot; a page is
-    stored in blocks, so no page has to fit into one task.
+    stored in blocks, so no page has to fit into one task.  Each block is divided
+    again into nodes of about fifty vectors around pivots of their own.
     """
     n = vectors.count()
     pivots = (vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(min(max(n // page_size, 1), max_pivots))
@@ -101,7 +148,24 @@ def build(vectors: DataFrame, radius2: float, page_size: int = 1000, max_pivots:
     for r in pages.groupBy("page").agg(F.max("apart").alias("radius"), F.count("*").alias("n")).collect():  # one row per pivot
         radii[r["page"]], blocks[r["page"]] = r["radius"], -(-r["n"] // (4 * page_size))
     of_page = F.get(F.split(F.lit(",".join(map(str, blocks))), ",").cast("array<int>"), F.col("page").cast("int"))
-    return pages.withColumn("block", F.pmod(F.xxhash64("vec_id"), of_page)), (centre, centre_up, radii, blocks)
+
+    def divide(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["apart", "vec_id"], ignore_index=True)
+        x, to_page, heads = _matrix(rows["vector"]), rows["apart"].to_numpy(), slice(None, None, _NODE_SIZE)
+        up = _lift(x, radius2)
+        between = _distances(x, up, x[heads], up[heads], radius2)
+        node = between.argmin(1)
+        out = []
+        for i in np.unique(node):
+            own = np.flatnonzero(node == i)
+            apart = between[own, i]
+            out.append((*key, x[heads][i].astype(np.int64), apart.max(), to_page[heads][i], rows["vec_id"].to_numpy()[own],
+                        x[own].astype(np.int64).ravel(), apart))
+        return pd.DataFrame(out, columns=["page", "block", "pivot", "radius", "to_parent", "ids", "vectors", "apart"])
+
+    blocked = pages.withColumn("block", F.pmod(F.xxhash64("vec_id"), of_page).cast("long"))
+    nodes = checkpointed(blocked.groupBy("page", "block").applyInPandas(divide, NODE_SCHEMA))
+    return nodes, (centre, centre_up, radii, blocks)
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -165,17 +229,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     def search(key: tuple, asked: pd.DataFrame, page: pd.DataFrame) -> pd.DataFrame:
         out = [np.zeros((0, 3), np.int64)]
         if len(asked) and len(page):
-            page, asked = page.sort_values("apart"), asked.sort_values("to_pivot")
-            ids, x, apart = page["vec_id"].to_numpy(), _matrix(page["vector"]), page["apart"].to_numpy()
-            for at in range(0, len(asked), _QUERIES_AT_ONCE):
-                some = asked.iloc[at:at + _QUERIES_AT_ONCE]
-                q, to_pivot = _matrix(some["query"]), some["to_pivot"].to_numpy()
-                reach = _reach(some["bound"].to_numpy(float, na_value=np.nan), np.sqrt((q * q).sum(1)), radius2) + _SLACK * most
-                # Only vectors whose stored distance lies within some query's reach can score high enough.
-                near = slice(np.searchsorted(apart, (to_pivot - reach).min(), "left"),
-                             np.searchsorted(apart, (to_pivot + reach).max(), "right"))
-                if near.stop > near.start:
-                    out.append(_best(some["query_id"].to_numpy(), ids[near], q @ x[near].T, k))
+            nodes = _load(page)
+            for query_id, query, to_pivot, least in zip(asked["query_id"], asked["query"], asked["to_pivot"],
+                                                        asked["bound"].to_numpy(float, na_value=-np.inf)):
+                least = -np.inf if np.isnan(least) else least
+                ids, scores, _ = best_first(query_id, np.asarray(query, float), to_pivot, least, nodes, k, radius2)
+                out.append(np.column_stack([np.full(len(ids), query_id), ids, scores.astype(np.int64)]))
         return pd.DataFrame(np.concatenate(out), columns=["query_id", "vec_id", "score"])
 
     # Queries of a page are searched in parts of a bounded size, each with its own copy of the page.

@@ -214,6 +214,25 @@ def test_top_k_matches_comparing_all(spark):
     assert vector_search.top_k(vectors.where("vec_id < 3"), vectors.where("vec_id < 3")).count() == 6
 
 
+def test_best_first_search_compares_few_of_clustered_vectors(spark):
+    r = np.random.default_rng(5)
+    x = np.floor(256 * (r.normal(size=(40, 16))[np.arange(3000) % 40] + 0.02 * r.normal(size=(3000, 16)))).astype(int)
+    vectors = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "vec_id long, vector array<long>")
+    radius2 = float((x * x).sum(1).max())
+    stored, (centre, centre_up, radii, blocks) = vector_search.build(vectors, radius2, page_size=3000)
+    assert len(centre) == 1
+    nodes = vector_search._load(stored.toPandas())
+    assert sorted(nodes.ids) == list(range(3000)) and (nodes.apart <= np.repeat(nodes.radii, np.diff(nodes.starts))).all()
+    compared = 0
+    for q in range(0, 3000, 100):
+        query = x[q].astype(float)
+        to_page = np.sqrt(2 * radius2 - 2 * (centre[0] @ query) * np.sqrt(radius2 / (query @ query)))
+        ids, scores, n = vector_search.best_first(q, query, to_page, -np.inf, nodes, 5, radius2)
+        assert list(zip(-scores, ids)) == sorted((-int(x[q] @ x[i]), i) for i in range(3000) if i != q)[:5]
+        compared += n
+    assert compared < 30 * 3000 / 2
+
+
 def test_top_k_fills_up_short_vectors_and_asks_once_per_id(spark):
     rows = [(1, [2, 1]), (1, [2, 1]), (2, [3]), (3, []), (4, [0, 5, 7])]
     vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
