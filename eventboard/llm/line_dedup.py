@@ -95,7 +95,7 @@ def _without(texts: pa.Array, unwanted: pa.Array) -> pa.Array:
         counts = np.zeros(len(rows), np.int64)
         own = unwanted.slice(row, len(rows))
         parts = rows["text"].to_pylist()
-        for d in np.flatnonzero(own.is_valid().to_numpy(zero_copy_only=False)):
+        for d in np.flatnonzero(own.is_valid().to_numpy(zero_copy_only=False) & rows["text"].is_valid().to_numpy(zero_copy_only=False)):
             text = data[offsets[d]:offsets[d + 1]]
             starts, ends, _, line, filled = _lines(text, np.array([0, len(text)]))
             drop = filled & np.isin(line, own[int(d)].values.to_numpy())
