@@ -1,15 +1,18 @@
 """Earliest arrivals of riders who may take any train that was really sighted.
 
 Where a rider can be depends on everything that ran before, so a plain replay
-would be one long task.  Instead every hour of sightings is first summed up by
-itself: who is at this station, or on this train, when the hour begins can be
-at which stations and on which trains by when.  Hours are worked out side by side;
-a departure then follows these summaries, whose size depends on the network
-and not on the number of messages.
+would be one long task.  Instead every stretch of sightings between two
+departures, a day at most, is first summed up by itself: who is at this station,
+or on this train, when it begins can be at which stations and on which trains by
+when.  Stretches are worked out side by side; a departure then follows these
+summaries.  A summary is one matrix, whose size depends on the network and not on
+the number of messages.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from eventboard.functions import tasks
 from eventboard.session import checkpointed
 
 HOUR_MS = 3_600_000
+DAY_MS = 24 * HOUR_MS
 
 
 def earliest_arrivals(sightings: DataFrame, departures: list[int]) -> DataFrame:
@@ -31,11 +35,16 @@ def earliest_arrivals(sightings: DataFrame, departures: list[int]) -> DataFrame:
     first = min(departures)
     if any((d - first) % HOUR_MS for d in departures):
         raise ValueError("departures must lie whole hours apart")
+    stretch = math.gcd(DAY_MS, *(d - first for d in departures))
+    begin = F.col("key_ms") - F.pmod(F.col("key_ms") - first, F.lit(stretch))
     # Only trains have a slash in their name: the line stands before it.
     placed = sightings.where(F.col("key_ms") >= first).select(
-        F.floor((F.col("key_ms") - first) / HOUR_MS).alias("hour"), F.concat_ws("/", "line", "train_id").alias("train"),
-        F.col("station_id").cast("string").alias("station"), "key_ms")
-    moves = checkpointed(placed.groupBy("hour").applyInPandas(tasks.moves_of_an_hour, "hour long, start string, end string, at long"))
-    begun = F.filter(F.array(*[F.lit(d).cast("long") for d in departures]), lambda d: d <= F.col("hour") * HOUR_MS + first)
+        begin.alias("begin"), (F.col("key_ms") - begin).cast("int").alias("after"),
+        F.concat_ws("/", "line", "train_id").alias("train"), F.col("station_id").cast("string").alias("station"))
+    # A stretch is much work on few rows, so stretches are not gathered into few tasks.
+    dealt = placed.repartition(4 * sightings.sparkSession.sparkContext.defaultParallelism, "begin")
+    moves = checkpointed(dealt.groupBy("begin").applyInPandas(
+        tasks.moves_of_a_stretch, "begin long, places array<string>, after array<int>"))
+    begun = F.filter(F.array(*[F.lit(d).cast("long") for d in departures]), lambda d: d <= F.col("begin"))
     return (moves.withColumn("departure", F.explode(begun)).groupBy("departure")
             .applyInPandas(tasks.arrivals_of_a_departure, "departure long, from_station_id long, to_station_id long, arrival long"))

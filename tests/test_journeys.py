@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from eventboard.functions import tasks
 from eventboard.operators.journeys import HOUR_MS, earliest_arrivals
 from eventboard.plans import trains, transit
 
@@ -36,6 +37,19 @@ def test_arrivals_match_a_search_per_rider(spark, seen):
     assert got == {(d, s, t): at for d in departures for s in range(1, 6) for t, at in search(seen, d, s).items()}
 
 
+def test_a_departure_follows_one_summary_a_day(spark, monkeypatch):
+    """However often trains are sighted, what a departure has to follow grows with the days and places only."""
+    seen = spark.range(20 * 48).selectExpr("'red' line", "concat('T', id % 4) train_id", "id % 5 station_id", f"id div 20 * {HOUR_MS} key_ms")
+    follow = tasks.arrivals_of_a_departure
+
+    def counted(moves):
+        assert len(moves) <= 2 and all(len(after) == 9 * 9 for after in moves["after"])
+        return follow(moves)
+
+    monkeypatch.setattr(tasks, "arrivals_of_a_departure", counted)
+    assert earliest_arrivals(seen, [0, 24 * HOUR_MS]).count() == 2 * 5 * 4
+
+
 def test_departures_must_fit_the_hours(spark):
     with pytest.raises(ValueError):
         earliest_arrivals(spark.createDataFrame([], "line string, train_id string, station_id long, key_ms long"), [0, 5])
