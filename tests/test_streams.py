@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventboard.plans import incidents, stations, transit
 from eventboard.streaming import incidents as incident_streams
+from eventboard.streaming import runner
 from eventboard.streaming import transit as transit_streams
 from tests.compare import normalize
 from tests.tables import TRANSIT_LOG_SCHEMA, ts
@@ -96,6 +97,17 @@ def test_topic_batches_are_capped_and_resume(spark, small_dir, tmp_path):
     assert batches.agg(F.max("count")).first()[0] <= 200
 
 
+def test_small_topic_batches_are_shared_by_streams(spark, small_dir, tmp_path, monkeypatch):
+    started, await_all = [], runner.await_all
+    monkeypatch.setattr(runner, "await_all", lambda queries: await_all(started.extend(queries) or queries))
+    got = transit_streams.read_topic_from_offset(spark, small_dir, start_offset=4900, max_per_trigger=25, out_dir=str(tmp_path))
+    log = spark.read.parquet(f"{small_dir}/transit_log.parquet").where("topic = 'transit.turnstiles' and kafka_offset >= 4900")
+    _same(got, log.distinct())
+    sizes = [r["count"] for r in spark.read.parquet(f"{tmp_path}/messages").groupBy("batch_id").count().collect()]
+    assert len(sizes) > 20 and max(sizes) <= 25
+    assert max(len(q.recentProgress) for q in started) < 5
+
+
 def _split_log(spark, small_dir, table="transit_log"):
     """The earlier and the later half of a log by broker time."""
     log = spark.read.parquet(f"{small_dir}/{table}.parquet")
