@@ -19,9 +19,12 @@ START, END = 1, 2
 _CHUNK = 2048 // BLOCK
 #: Blocks in a training step.
 _BATCH = 1024 // BLOCK
+#: Largest attention logit.
+_STEEPEST = 40
 _ONES = np.ones(BASE, np.float32)
-#: How far back each key of a window lies from each token of its second block; negative: ahead.
+#: How far back each key of a window lies from each token of its second block; 2 * BLOCK: ahead.
 _BACK = np.arange(BLOCK, 2 * BLOCK)[:, None] - np.arange(2 * BLOCK)
+_BACK[_BACK < 0] = 2 * BLOCK
 
 
 def blocks(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -44,10 +47,6 @@ def blocks(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return inputs.reshape(-1, BLOCK), targets.reshape(-1, BLOCK), np.repeat(np.arange(len(sizes)), count), first
 
 
-def _digits(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return ids // (BASE * BASE), ids // BASE % BASE, ids % BASE
-
-
 def base_rates(counts: np.ndarray) -> list[np.ndarray]:
     """Log rates of each digit given the digits before it, from the corpus counts of all ids."""
     cube = np.full(BASE ** 3, 0.05)
@@ -73,55 +72,45 @@ class Model:
     def with_rows(self, rows: np.ndarray) -> Model:
         """This model with other weights, given as ``rows`` gives them."""
         ends = np.cumsum([w.size // WIDTH for w in self.weights.values()])
-        parts = np.split(rows.astype(np.float32), ends[:-1])
+        parts = np.split(rows.astype(np.float32, copy=False), ends[:-1])
         return Model({k: p.reshape(w.shape) for (k, w), p in zip(self.weights.items(), parts)}, self.rates)
 
-    def _attend(self, inputs: np.ndarray, before: np.ndarray, first: np.ndarray):
-        w = self.weights
-        x = w["embed"][np.concatenate([before, inputs], 1)]
-        flat = x.reshape(-1, WIDTH) @ w["qkv"]
-        q, k, v = (flat[:, i * WIDTH:(i + 1) * WIDTH].reshape(len(x), 2 * BLOCK, WIDTH) for i in range(3))
-        q = q[:, BLOCK:]
-        return x, q, k, v, *self._mix(x[:, BLOCK:], q, k, v, first)
-
-    def _mix(self, x, q, k, v, first):
-        """Masked attention weights of a batch of blocks, and the hidden states they give."""
+    def _attend(self, q: np.ndarray, k: np.ndarray, v: np.ndarray, first: np.ndarray):
+        """What the tokens of each block take from their windows; attention weights and the sums to divide them by."""
         a = np.matmul(q, k.transpose(0, 2, 1))
-        np.clip(a, -40, 40, out=a)  # so that no sum is zero or infinite
+        np.clip(a, -_STEEPEST, _STEEPEST, out=a)  # so that no sum is zero or infinite
         np.exp(a, out=a)
-        a *= np.where(_BACK >= 0, np.exp(self.weights["back"][_BACK]), 0)
+        a *= np.take(np.append(np.exp(self.weights["back"]), np.float32(0)), _BACK)
         a[first, :, :BLOCK] = 0
-        a /= a.sum(2, keepdims=True)
-        return a, np.concatenate([x, np.matmul(a, v)], 2).reshape(-1, 2 * WIDTH)
+        total = (a.reshape(-1, 2 * BLOCK) @ np.ones(2 * BLOCK, np.float32)).reshape(len(a), BLOCK, 1)
+        return np.matmul(a, v) / total, a, total
 
     def _predict(self, h: np.ndarray, targets: np.ndarray):
-        """Each target's log probability, and per digit the distribution and the digit itself."""
-        digits, rows = _digits(targets), np.arange(len(targets))
-        given = (0, digits[0], targets // BASE)
-        out = h @ np.concatenate([self.weights[f"out{i}"] for i in range(3)], 1)
-        total, parts = np.zeros(len(targets), np.float32), []
-        for i, (digit, prior) in enumerate(zip(digits, given)):
-            z = out[:, i * BASE:(i + 1) * BASE] + self.rates[i][prior]
-            chosen = z[rows, digit]
-            np.exp(z, out=z)
-            mass = z @ _ONES
-            total += chosen - np.log(mass)
-            parts.append((z, mass, digit))
-        return total, parts
+        """Each target's log probability; per digit the unscaled distribution, its sum, and where it holds the digit itself."""
+        one, two = targets // (BASE * BASE), targets // BASE
+        given = np.stack([np.zeros_like(one), one + 1, two + 1 + BASE], 1)
+        z = h @ np.concatenate([self.weights[f"out{i}"] for i in range(3)], 1)
+        z += np.take(np.concatenate(self.rates), given, 0).reshape(z.shape)
+        at = np.stack([one, two % BASE, targets % BASE], 1) + np.arange(0, z.size, BASE).reshape(-1, 3)
+        chosen = np.take(z, at)
+        np.exp(z, out=z)
+        mass = (z.reshape(-1, BASE) @ _ONES).reshape(-1, 3)
+        return (chosen - np.log(mass)) @ _ONES[:3], z, mass, at
 
     def token_scores(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Natural log probability of every token of texts given end to end, and of each text's end."""
         inputs, targets, _, first = blocks(ids, sizes)
         logs = np.empty(targets.shape, np.float32)
+        embed = self.weights["embed"]
+        projected = embed @ self.weights["qkv"]
         for i in range(0, len(inputs), _CHUNK):
             # The block before the chunk comes along, so that each input is projected once.
             own = inputs[max(i - 1, 0):i + _CHUNK]
-            x = self.weights["embed"][own]
-            flat = (x.reshape(-1, WIDTH) @ self.weights["qkv"]).reshape(len(own), BLOCK, 3 * WIDTH)
-            if i == 0:
-                x, flat = np.concatenate([x[:1], x]), np.concatenate([flat[:1], flat])
+            own = own if i else np.concatenate([own[:1], own])
+            flat = np.take(projected, own, 0)
             pairs = np.concatenate([flat[:-1, :, WIDTH:], flat[1:, :, WIDTH:]], 1)
-            h = self._mix(x[1:], flat[1:, :, :WIDTH], pairs[:, :, :WIDTH], pairs[:, :, WIDTH:], first[i:i + _CHUNK])[1]
+            mixed = self._attend(flat[1:, :, :WIDTH], pairs[:, :, :WIDTH], pairs[:, :, WIDTH:], first[i:i + _CHUNK])[0]
+            h = np.concatenate([np.take(embed, own[1:], 0), mixed], 2).reshape(-1, 2 * WIDTH)
             logs[i:i + _CHUNK] = self._predict(h, np.maximum(targets[i:i + _CHUNK].ravel(), 0))[0].reshape(-1, BLOCK)
         logs = logs.ravel()[targets.ravel() >= 0]
         ends = np.cumsum(sizes + 1) - 1
@@ -155,45 +144,60 @@ def fit(model: Model, ids: np.ndarray, sizes: np.ndarray, rate: float = 0.01, se
 
     Embeddings move only in steps that see their id.
     """
-    w = {k: v.copy() for k, v in model.weights.items()}
-    model = Model(w, model.rates)
     if not len(sizes):
         return model
+    rows = model.rows()
+    model = model.with_rows(rows)
+    w = model.weights  # parts of ``rows``, which each step changes in place
     inputs, targets, _, first = blocks(ids, sizes)
     before = np.roll(inputs, 1, 0)
-    mean, square = {k: np.zeros_like(v) for k, v in w.items()}, {k: np.zeros_like(v) for k, v in w.items()}
+    mean, square = np.zeros_like(rows), np.zeros_like(rows)
+    others, latest = np.arange(len(w["embed"]), len(rows)), np.zeros(len(w["embed"]), np.int64)
     order = np.random.default_rng(seed).permutation(len(inputs))
     for step, start in enumerate(range(0, len(order), _BATCH), 1):
         pick = order[start:start + _BATCH]
-        x, q, k, v, a, h = model._attend(inputs[pick], before[pick], first[pick])
+        window = np.concatenate([before[pick], inputs[pick]], 1)
+        x = np.take(w["embed"], window, 0)
+        flat = (x.reshape(-1, WIDTH) @ w["qkv"]).reshape(len(pick), 2 * BLOCK, 3 * WIDTH)
+        q, k, v = flat[:, BLOCK:, :WIDTH], flat[:, :, WIDTH:2 * WIDTH], flat[:, :, 2 * WIDTH:]
+        mixed, a, total = model._attend(q, k, v, first[pick])
+        h = np.concatenate([x[:, BLOCK:], mixed], 2).reshape(-1, 2 * WIDTH)
+
         real = targets[pick].ravel()
+        _, z, mass, at = model._predict(h, np.maximum(real, 0))
         weight = ((real >= 0) / max((real >= 0).sum(), 1)).astype(np.float32)[:, None]
-        grad, dh = {}, np.zeros_like(h)
-        for i, (z, mass, digit) in enumerate(model._predict(h, np.maximum(real, 0))[1]):
-            z /= mass[:, None]
-            z[np.arange(len(z)), digit] -= 1
-            z *= weight
-            grad[f"out{i}"] = h.T @ z
-            dh += z @ w[f"out{i}"].T
-        dh = dh.reshape(len(pick), BLOCK, 2 * WIDTH)
-        d_att = dh[:, :, WIDTH:]
-        d_a = np.matmul(d_att, v.transpose(0, 2, 1))
-        d_s = a * (d_a - (d_a * a).sum(2, keepdims=True))
-        grad["back"] = np.bincount(np.maximum(_BACK, 0).ravel(), d_s.sum(0).ravel(), 2 * BLOCK).astype(np.float32)
-        d_qkv = np.zeros((len(pick), 2 * BLOCK, 3 * WIDTH), np.float32)
-        d_qkv[:, BLOCK:, :WIDTH] = np.matmul(d_s, k)
-        d_qkv[:, :, WIDTH:2 * WIDTH] = np.matmul(d_s.transpose(0, 2, 1), q)
-        d_qkv[:, :, 2 * WIDTH:] = np.matmul(a.transpose(0, 2, 1), d_att)
-        grad["qkv"] = x.reshape(-1, WIDTH).T @ d_qkv.reshape(-1, 3 * WIDTH)
-        d_x = d_qkv @ w["qkv"].T
+        z.reshape(-1, BASE)[:] *= (weight / mass).reshape(-1, 1)
+        z.reshape(-1)[at] -= weight
+        d_out = h.T @ z
+        dh = (z @ np.concatenate([w[f"out{i}"] for i in range(3)], 1).T).reshape(len(pick), BLOCK, 2 * WIDTH)
+
+        d_mixed = dh[:, :, WIDTH:] / total
+        d_s = np.matmul(d_mixed, v.transpose(0, 2, 1))
+        d_s -= np.einsum("bij,bij->bi", d_mixed, mixed)[:, :, None]
+        d_s *= a
+        d_near = np.ones(len(pick), np.float32) @ d_s.reshape(len(pick), -1)
+        d_flat = np.zeros_like(flat)
+        np.matmul(d_s, k, out=d_flat[:, BLOCK:, :WIDTH])
+        np.matmul(d_s.transpose(0, 2, 1), q, out=d_flat[:, :, WIDTH:2 * WIDTH])
+        np.matmul(a.transpose(0, 2, 1), d_mixed, out=d_flat[:, :, 2 * WIDTH:])
+        d_flat = d_flat.reshape(-1, 3 * WIDTH)
+        d_x = (d_flat @ w["qkv"].T).reshape(x.shape)
         d_x[:, BLOCK:] += dh[:, :, :WIDTH]
-        seen, place = np.unique(np.concatenate([before[pick], inputs[pick]], 1), return_inverse=True)
-        grad["embed"] = np.column_stack([np.bincount(place.ravel(), d) for d in d_x.reshape(-1, WIDTH).T]).astype(np.float32)
-        for name, g in grad.items():
-            own = seen if name == "embed" else slice(None)
-            m, s = mean[name][own], square[name][own]
-            m += 0.1 * (g - m)
-            s += 0.01 * (g * g - s)
-            mean[name][own], square[name][own] = m, s
-            w[name][own] -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
+
+        # Each id's last place in the step stands for all its places.
+        window = window.ravel()
+        latest[window] = np.arange(len(window))
+        last = latest[window]
+        chosen = last == np.arange(len(window))
+        place = (np.cumsum(chosen) - 1)[last]
+        grad = np.concatenate([
+            np.column_stack([np.bincount(place, d) for d in d_x.reshape(-1, WIDTH).T.astype(float, "C")]).ravel(), (x.reshape(-1, WIDTH).T @ d_flat).ravel(),
+            np.bincount(_BACK.ravel(), d_near)[:2 * BLOCK], *(d_out[:, i * BASE:(i + 1) * BASE].ravel() for i in range(3))])
+        grad = grad.astype(np.float32).reshape(-1, WIDTH)
+        moved = np.concatenate([window[chosen], others])
+        m, s = np.take(mean, moved, 0), np.take(square, moved, 0)
+        m += 0.1 * (grad - m)
+        s += 0.01 * (grad * grad - s)
+        mean[moved], square[moved] = m, s
+        rows[moved] -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
     return model

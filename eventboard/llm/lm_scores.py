@@ -13,11 +13,12 @@ shared weights over its own texts, then the weights are averaged.
 
 from __future__ import annotations
 
+import functools
 import os
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventboard.llm import attention
@@ -28,7 +29,9 @@ from eventboard.session import checkpointed
 GROUP_DOCUMENTS = 3000
 #: Learning rate of each round of training.
 RATES = (0.01, 0.01, 0.01, 0.005)
-_END = np.uint64(0)
+#: Number columns of encoded groups: held out or not and words per text, each word's place among the distinct ones;
+#: corpus count and number of subwords per distinct word, and those subwords.
+_NUMBERS = {"held_out": np.bool_, "words": np.int64, "place": np.int32, "c": np.int64, "sizes": np.int32, "pieces": np.uint16}
 
 
 def _encoder(path: str):
@@ -76,21 +79,59 @@ def _text_ids(pieces: np.ndarray, sizes: np.ndarray, place: np.ndarray, words: n
     return ids, np.diff(ends)
 
 
-def _lessons(training: DataFrame, path: str) -> DataFrame:
-    """Subword ids of all texts by group and round: ``ids`` (two bytes each) end to end, ``sizes`` (eight) per text."""
+def _numbers(row: dict) -> dict[str, np.ndarray]:
+    """The number columns of a row that ``_encoded`` made."""
+    return {name: np.frombuffer(row[name], kind) for name, kind in _NUMBERS.items()}
 
-    def deal(table: pa.Table) -> pa.Table:
+
+def _encoded(docs: DataFrame, path: str) -> DataFrame:
+    """One row per group: its texts as places in a list of distinct words, and each word's corpus count and subword ids.
+
+    ``own`` is how many training words no group with a smaller number has, so that they add up to the vocabulary.
+    """
+
+    def ask(table: pa.Table) -> pa.Table:
+        unique, _, place, sizes = _group_words(table["text"])
+        counts = np.bincount(place[np.repeat(~table["held_out"].to_numpy(), sizes)], minlength=len(unique))
+        return pa.table({"group": pa.array(np.full(len(unique), table["group"][0].as_py())),
+                         "word": pa.array(unique.view(np.int64)), "n": pa.array(counts)})
+
+    def encode(table: pa.Table, known: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         _, spelled, place, words = _group_words(table["text"])
-        ids, sizes = _text_ids(*_pieces(_encoder(path), spelled), place, words)
-        turn = np.arange(len(sizes)) % len(RATES)
-        turn_of_id = np.repeat(turn, sizes)
-        rounds = range(len(RATES))
-        return pa.table({"round": pa.array(rounds, pa.int32()),
-                         "ids": pa.array([ids[turn_of_id == r].astype(np.uint16).tobytes() for r in rounds], pa.binary()),
-                         "sizes": pa.array([sizes[turn == r].astype(np.int64).tobytes() for r in rounds], pa.binary())})
+        order = np.argsort(known["word"].to_numpy().view(np.uint64))
+        pieces, sizes = _pieces(_encoder(path), spelled)
+        numbers = {"held_out": table["held_out"].to_numpy(), "words": words, "place": place,
+                   "c": known["c"].to_numpy()[order], "sizes": sizes, "pieces": pieces}
+        return pa.table({"doc_id": pa.array([table["doc_id"].to_pylist()], pa.list_(pa.int64())),
+                         "own": pa.array([int(np.count_nonzero(known["own"].to_numpy()))]),
+                         **{k: pa.array([numbers[k].astype(kind).tobytes()], pa.binary()) for k, kind in _NUMBERS.items()}})
+
+    same_word = Window.partitionBy("word")
+    known = docs.groupBy("group").applyInArrow(ask, "group long, word long, n long").select(
+        "group", "word", F.sum("n").over(same_word).alias("c"), F.min("group").over(same_word).alias("least")).select(
+        "group", "word", "c", ((F.col("c") > 0) & (F.col("group") == F.col("least"))).alias("own"))
+    return docs.groupBy("group").cogroup(known.groupBy("group")).applyInArrow(
+        encode, "doc_id array<long>, own long, " + ", ".join(f"{name} binary" for name in _NUMBERS))
+
+
+def _lessons(encoded: DataFrame) -> DataFrame:
+    """Subword ids of all training texts by group and round: ``ids`` (two bytes each) end to end, ``sizes`` (eight) per text."""
+
+    def dealt(turn: int) -> DataFrame:
+        def deal(batches):
+            for batch in batches:
+                for row in batch.to_pylist():
+                    n = _numbers(row)
+                    training = ~n["held_out"]
+                    mine = training & ((np.cumsum(training) - 1) % len(RATES) == turn)
+                    ids, sizes = _text_ids(n["pieces"], n["sizes"], n["place"][np.repeat(mine, n["words"])], n["words"][mine])
+                    yield pa.RecordBatch.from_arrays([pa.array([ids.tobytes()], pa.binary()), pa.array([sizes.tobytes()], pa.binary())],
+                                                     ["ids", "sizes"])
+
+        return encoded.select(*_NUMBERS).mapInArrow(deal, "ids binary, sizes binary").select(F.lit(turn).alias("round"), "ids", "sizes")
 
-    return training.groupBy("group").applyInArrow(deal, "round int, ids binary, sizes binary")
+    return functools.reduce(DataFrame.union, map(dealt, range(len(RATES))))
 
 
 def _trained(model: attention.Model, lessons: DataFrame) -> attention.Model:
@@ -143,61 +184,49 @@ def score(docs: DataFrame, tokenizer: str | None = None, folds: int = 7, held_fo
     dealt = docs.select("doc_id", "text", held.alias("held_out"),
                         F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("group")).repartition("group")
 
-    def ask(table: pa.Table) -> pa.Table:
-        unique, spelled, place, sizes = _group_words(table["text"])
-        training = ~table["held_out"].to_numpy()
-        counts = np.bincount(place[np.repeat(training, sizes)], minlength=len(unique))
-        group = table["group"][0].as_py()
-        return pa.table({"group": pa.array(np.full(len(unique) + 1, group)),
-                         "word": pa.array(np.append(unique, _END).view(np.int64)),
-                         "n": pa.array(np.append(counts, training.sum())),
-                         "spelling": pa.concat_arrays([spelled, pa.array([""])])})
-
-    asked = checkpointed(dealt.groupBy("group").applyInArrow(ask, "group long, word long, n long, spelling string"))
-    counts = checkpointed(asked.where("n > 0").groupBy("word").agg(F.sum("n").alias("c"), F.min("spelling").alias("spelling")))
-    totals = counts.agg(F.sum("c"), F.count("*")).first()
-    train_tokens, distinct = totals[0] or 0, totals[1]
+    encoded = checkpointed(_encoded(dealt, path))
 
     def count_pieces(batches):
-        encoder, seen = _encoder(path), np.zeros(attention.BASE ** 3, np.int64)
+        seen, tokens, texts, own = np.zeros(attention.BASE ** 3, np.int64), 0, 0, 0
         for batch in batches:
-            real = batch.filter(pa.array(batch["word"].to_numpy() != 0))
-            ids, sizes = _pieces(encoder, real["spelling"])
-            seen += np.bincount(ids, np.repeat(real["c"].to_numpy(), sizes), len(seen)).astype(np.int64)
+            for row in batch.to_pylist():
+                n = _numbers(row)
+                counts = np.bincount(n["place"][np.repeat(~n["held_out"], n["words"])], minlength=len(n["sizes"]))
+                seen += np.bincount(n["pieces"], np.repeat(counts, n["sizes"]), len(seen)).astype(np.int64)
+                tokens, texts, own = tokens + counts.sum(), texts + np.count_nonzero(~n["held_out"]), own + row["own"]
         ids = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(seen[ids])], ["id", "n"])
-
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(ids, [-1, -2, -3])), pa.array(np.append(seen[ids], [tokens, texts, own]))],
+                                         ["id", "n"])
+
+    # One row per subword at most, and three totals.
+    seen = {r["id"]: r["n"] for r in encoded.select("own", *_NUMBERS).mapInArrow(count_pieces, "id long, n long").groupBy("id").agg(
+        F.sum("n").alias("n")).collect()}
+    tokens, of_end, own = (seen.pop(i, 0) for i in (-1, -2, -3))
+    train_tokens, distinct = tokens + of_end, own + (of_end > 0)
     rates = np.zeros(attention.BASE ** 3)
-    for r in counts.mapInArrow(count_pieces, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
-        rates[r["id"]] = r["n"]  # one row per subword at most
-    rates[attention.END] += counts.where("word = 0").agg(F.sum("c")).first()[0] or 0
-
-    lessons = checkpointed(_lessons(dealt.where("not held_out"), path))
-    model = _trained(attention.fresh(rates), lessons)
-
-    def answer(table: pa.Table, known: pa.Table) -> pa.Table:
-        unique, spelled, place, sizes = _group_words(table["text"])
-        words = known["word"].to_numpy().view(np.uint64)
-        order = np.argsort(words)
-        c = known["c"].to_numpy()[order]
-        of_word = c[np.searchsorted(words[order], unique)] if len(unique) else np.zeros(0, np.int64)
-        of_end = int(c[0])  # the end token sorts first
+    rates[list(seen)] = list(seen.values())
+    rates[attention.END] += of_end
+    model = _trained(attention.fresh(rates), _lessons(encoded))
+
+    def answer(batches):
         log = lambda n: np.log10((n + 1) / (train_tokens + distinct + 1))
-        text = np.repeat(np.arange(len(sizes)), sizes)
-        pieces, piece_sizes = _pieces(_encoder(path), spelled)
-        ids, lengths = _text_ids(pieces, piece_sizes, place, sizes)
-        tokens, ends = model.token_scores(ids, lengths)
         # A word is drawn from the counts or spelled by the network, one as likely as the other.
-        spelled_log = np.add.reduceat(tokens, np.cumsum(piece_sizes[place]) - piece_sizes[place]) if len(ids) else tokens
         either = lambda counted, network: np.logaddexp(counted * np.log(10), network) / np.log(10) - np.log10(2)
-        return pa.table({
-            "doc_id": table["doc_id"], "held_out": table["held_out"], "n_tokens": pa.array(sizes + 1),
-            "n_known": pa.array(np.bincount(text, of_word[place] > 0, len(sizes)).astype(np.int64) + (of_end > 0)),
-            "train_tokens": pa.array(np.full(len(sizes), train_tokens)),
-            "base_score": pa.array(np.bincount(text, log(of_word)[place], len(sizes)) + log(of_end)),
-            "score": pa.array(np.bincount(text, either(log(of_word)[place], spelled_log), len(sizes)) + either(log(of_end), ends))})
-
-    answers = asked.select("group", "word").join(counts.select("word", "c"), "word", "left").select(
-        "group", "word", F.coalesce("c", F.lit(0)).alias("c"))
-    return dealt.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(
+        for batch in batches:
+            for row in batch.to_pylist():
+                n = _numbers(row)
+                place, words = n["place"], n["words"]
+                text = np.repeat(np.arange(len(words)), words)
+                ids, lengths = _text_ids(n["pieces"], n["sizes"], place, words)
+                tokens, ends = model.token_scores(ids, lengths)
+                size, counted = n["sizes"][place], log(n["c"])[place]
+                spelled = np.add.reduceat(tokens, np.cumsum(size) - size) if len(ids) else tokens
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": pa.array(row["doc_id"], pa.int64()), "held_out": pa.array(n["held_out"]), "n_tokens": pa.array(words + 1),
+                    "n_known": pa.array(np.bincount(text, n["c"][place] > 0, len(words)).astype(np.int64) + (of_end > 0)),
+                    "train_tokens": pa.array(np.full(len(words), train_tokens)),
+                    "base_score": pa.array(np.bincount(text, counted, len(words)) + log(of_end)),
+                    "score": pa.array(np.bincount(text, either(counted, spelled), len(words)) + either(log(of_end), ends))})
+
+    return encoded.select("doc_id", *_NUMBERS).mapInArrow(
         answer, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
