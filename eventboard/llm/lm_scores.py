@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import os
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ from eventboard.session import checkpointed
 GROUP_DOCUMENTS = 3000
 #: Learning rate of each round of training.
 RATES = (0.01, 0.01, 0.01, 0.005)
+#: Words scored at a time, but for longer texts.
+_SCORED_WORDS = 100_000
 #: Number columns of encoded groups: held out or not and words per text, each word's place among the distinct ones;
 #: corpus count and number of subwords per distinct word, and those subwords.
 _NUMBERS = {"held_out": np.bool_, "words": np.int64, "place": np.int32, "c": np.int64, "sizes": np.int32, "pieces": np.uint16}
@@ -79,6 +82,13 @@ def _text_ids(pieces: np.ndarray, sizes: np.ndarray, place: np.ndarray, words: n
     return ids, np.diff(ends)
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of all batches, converted one at a time since each holds a whole group."""
+    for batch in batches:
+        for i in range(len(batch)):
+            yield from batch.slice(i, 1).to_pylist()
+
+
 def _numbers(row: dict) -> dict[str, np.ndarray]:
     """The number columns of a row that ``_encoded`` made."""
     return {name: np.frombuffer(row[name], kind) for name, kind in _NUMBERS.items()}
@@ -120,14 +130,13 @@ def _lessons(encoded: DataFrame) -> DataFrame:
 
     def dealt(turn: int) -> DataFrame:
         def deal(batches):
-            for batch in batches:
-                for row in batch.to_pylist():
-                    n = _numbers(row)
-                    training = ~n["held_out"]
-                    mine = training & ((np.cumsum(training) - 1) % len(RATES) == turn)
-                    ids, sizes = _text_ids(n["pieces"], n["sizes"], n["place"][np.repeat(mine, n["words"])], n["words"][mine])
-                    yield pa.RecordBatch.from_arrays([pa.array([ids.tobytes()], pa.binary()), pa.array([sizes.tobytes()], pa.binary())],
-                                                     ["ids", "sizes"])
+            for row in _rows(batches):
+                n = _numbers(row)
+                training = ~n["held_out"]
+                mine = training & ((np.cumsum(training) - 1) % len(RATES) == turn)
+                ids, sizes = _text_ids(n["pieces"], n["sizes"], n["place"][np.repeat(mine, n["words"])], n["words"][mine])
+                yield pa.RecordBatch.from_arrays([pa.array([ids.tobytes()], pa.binary()), pa.array([sizes.tobytes()], pa.binary())],
+                                                 ["ids", "sizes"])
 
         return encoded.select(*_NUMBERS).mapInArrow(deal, "ids binary, sizes binary").select(F.lit(turn).alias("round"), "ids", "sizes")
 
@@ -164,6 +173,33 @@ def _trained(model: attention.Model, lessons: DataFrame) -> attention.Model:
     return model
 
 
+def _answers(row: dict, model: attention.Model, log: Callable, of_end: int, train_tokens: int) -> Iterator[pa.RecordBatch]:
+    """Scores of a group's texts, in parts of about ``_SCORED_WORDS`` words, so that a large group takes no more memory.
+
+    ``log`` gives the log10 probability of a word by its count, ``of_end`` is the end token's count.
+    """
+    # A word is drawn from the counts or spelled by the network, one as likely as the other.
+    either = lambda counted, network: np.logaddexp(counted * np.log(10), network) / np.log(10) - np.log10(2)
+    n = _numbers(row)
+    starts = np.cumsum(n["words"]) - n["words"]
+    cuts = np.append(np.flatnonzero(np.diff(starts // _SCORED_WORDS, prepend=-1)), len(starts))
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        words = n["words"][a:b]
+        place = n["place"][starts[a]:starts[a] + words.sum()]
+        text = np.repeat(np.arange(len(words)), words)
+        ids, lengths = _text_ids(n["pieces"], n["sizes"], place, words)
+        tokens, ends = model.token_scores(ids, lengths)
+        size, c = n["sizes"][place], n["c"][place]
+        counted = log(c)
+        spelled = np.add.reduceat(tokens, np.cumsum(size) - size) if len(ids) else tokens
+        yield pa.RecordBatch.from_pydict({
+            "doc_id": pa.array(row["doc_id"][a:b], pa.int64()), "held_out": pa.array(n["held_out"][a:b]), "n_tokens": pa.array(words + 1),
+            "n_known": pa.array(np.bincount(text, c > 0, len(words)).astype(np.int64) + (of_end > 0)),
+            "train_tokens": pa.array(np.full(len(words), train_tokens)),
+            "base_score": pa.array(np.bincount(text, counted, len(words)) + log(of_end)),
+            "score": pa.array(np.bincount(text, either(counted, spelled), len(words)) + either(log(of_end), ends))})
+
+
 def score(docs: DataFrame, tokenizer: str | None = None, folds: int = 7, held_fold: int = 2) -> DataFrame:
     """Scores of every document, one row per input row.
 
@@ -188,12 +224,11 @@ def score(docs: DataFrame, tokenizer: str | None = None, folds: int = 7, held_fo
 
     def count_pieces(batches):
         seen, tokens, texts, own = np.zeros(attention.BASE ** 3, np.int64), 0, 0, 0
-        for batch in batches:
-            for row in batch.to_pylist():
-                n = _numbers(row)
-                counts = np.bincount(n["place"][np.repeat(~n["held_out"], n["words"])], minlength=len(n["sizes"]))
-                seen += np.bincount(n["pieces"], np.repeat(counts, n["sizes"]), len(seen)).astype(np.int64)
-                tokens, texts, own = tokens + counts.sum(), texts + np.count_nonzero(~n["held_out"]), own + row["own"]
+        for row in _rows(batches):
+            n = _numbers(row)
+            counts = np.bincount(n["place"][np.repeat(~n["held_out"], n["words"])], minlength=len(n["sizes"]))
+            seen += np.bincount(n["pieces"], np.repeat(counts, n["sizes"]), len(seen)).astype(np.int64)
+            tokens, texts, own = tokens + counts.sum(), texts + np.count_nonzero(~n["held_out"]), own + row["own"]
         ids = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(ids, [-1, -2, -3])), pa.array(np.append(seen[ids], [tokens, texts, own]))],
                                          ["id", "n"])
@@ -210,23 +245,8 @@ def score(docs: DataFrame, tokenizer: str | None = None, folds: int = 7, held_fo
 
     def answer(batches):
         log = lambda n: np.log10((n + 1) / (train_tokens + distinct + 1))
-        # A word is drawn from the counts or spelled by the network, one as likely as the other.
-        either = lambda counted, network: np.logaddexp(counted * np.log(10), network) / np.log(10) - np.log10(2)
-        for batch in batches:
-            for row in batch.to_pylist():
-                n = _numbers(row)
-                place, words = n["place"], n["words"]
-                text = np.repeat(np.arange(len(words)), words)
-                ids, lengths = _text_ids(n["pieces"], n["sizes"], place, words)
-                tokens, ends = model.token_scores(ids, lengths)
-                size, counted = n["sizes"][place], log(n["c"])[place]
-                spelled = np.add.reduceat(tokens, np.cumsum(size) - size) if len(ids) else tokens
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": pa.array(row["doc_id"], pa.int64()), "held_out": pa.array(n["held_out"]), "n_tokens": pa.array(words + 1),
-                    "n_known": pa.array(np.bincount(text, n["c"][place] > 0, len(words)).astype(np.int64) + (of_end > 0)),
-                    "train_tokens": pa.array(np.full(len(words), train_tokens)),
-                    "base_score": pa.array(np.bincount(text, counted, len(words)) + log(of_end)),
-                    "score": pa.array(np.bincount(text, either(counted, spelled), len(words)) + either(log(of_end), ends))})
+        for row in _rows(batches):
+            yield from _answers(row, model, log, of_end, train_tokens)
 
     return encoded.select("doc_id", *_NUMBERS).mapInArrow(
         answer, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -357,6 +357,23 @@ def test_network_learns_from_every_training_document(spark, monkeypatch):
     assert moved[np.unique(np.concatenate([np.frombuffer(r["ids"], np.uint16) for r in lessons]))].all()
 
 
+def test_scoring_a_large_group_takes_no_more_memory():
+    import tracemalloc
+    model, peaks, scores = attention.fresh(np.ones(100)), [], []
+    for texts in (500, 2000):
+        numbers = {"held_out": np.zeros(texts), "words": np.full(texts, 400), "place": np.arange(texts * 400) % 50,
+                   "c": np.arange(50), "sizes": np.full(50, 2), "pieces": np.arange(100)}
+        row = {"doc_id": list(range(texts)), **{k: numbers[k].astype(kind).tobytes() for k, kind in lm_scores._NUMBERS.items()}}
+        tracemalloc.start()
+        got = [b.to_pydict() for b in lm_scores._answers(row, model, lambda n: np.log10((n + 1) / 100), 1, 99)]
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert [i for b in got for i in b["doc_id"]] == row["doc_id"]
+        scores.append([x for b in got for x in b["score"]])
+    assert peaks[1] < 1.5 * peaks[0]
+    assert np.allclose(scores[1], scores[0][0], rtol=1e-5)
+
+
 def test_a_pass_covers_all_blocks():
     ids = np.tile(np.arange(10, 50), 20_000)  # 800,000 tokens
     late = np.where(np.arange(len(ids)) % 40 == 0, 9000 + np.arange(len(ids)) // 40, ids)  # 20,000 ids, each seen once
