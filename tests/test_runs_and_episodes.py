@@ -58,6 +58,29 @@ def test_a_long_chain_of_episodes_is_followed_to_its_end(spark):
     assert sorted(r["at"] for r in openers.collect()) == list(range(0, 30_000, 70))
 
 
+def test_only_moments_close_to_another_are_searched_for_what_follows(spark, monkeypatch):
+    """Far-apart moments open episodes at once; the search gets those that follow another within the length."""
+    searched = []
+
+    def next_events(points, events, *rest):
+        searched.append((points.count(), events.count()))
+        return sequences.next_events(points, events, *rest)
+
+    monkeypatch.setattr(episodes, "next_events", next_events)
+    times = [-500, -441, -439, *range(0, 10_000, 100), 9_960, 9_961]
+    table = spark.createDataFrame([("x", at) for at in times], "key string, at long")
+    openers = episodes.episode_openers(table, "key", "at", 60)
+    assert sorted(r["at"] for r in openers.collect()) == [-500, -439, *range(0, 10_000, 100), 9_961]
+    assert searched == [(4, 4)]
+
+
+def test_events_without_key_or_time_get_no_episode(spark):
+    table = spark.createDataFrame([("x", 5), ("x", 5), ("x", None), ("x", None), (None, 5), (None, 6), ("x", 70)], "key string, at long")
+    found = episodes.with_opening(table, "key", "at", 60).collect()
+    assert sorted((r["key"], r["at"], r["opened"]) for r in found) == [("x", 5, 5), ("x", 5, 5), ("x", 70, 70)]
+    assert episodes.with_opening(table.where("at < 0"), "key", "at", 60).isEmpty()
+
+
 def test_episodes_keep_every_call_and_lie_apart(spark, small_dir):
     found = incidents.incident_episodes(spark, small_dir).collect()
     calls = incidents.ops.first_deliveries(incidents.call_log(spark, small_dir), ["address", "call_date_time"])
