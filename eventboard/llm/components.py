op1_near_duplicates: read texts once for the candidates, share the token shuffle

Symptom: op1_near_duplicates wrote 805 MB of shuffle for 0.10 GB of documents.
Evidence: the prefix tokens were computed and shuffled twice (105 MB each), since only the grouped side was read without null tokens; all texts were shuffled again, 113 MB each time, whenever a family of candidates was divided; edges were computed twice before components were found.
Fix: both sides read the tokens from one shuffle; texts are read once and the shingles of the candidates are kept for later divisions; components start from edges already written.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 906 -> 670 s, shuffle 5.49 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 1.97 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 8868 -> 6016 s, shuffle 115.02 -> 57.77 GB, spill 0.00 -> 0.00 GB, read 82.51 -> 20.54 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 0.6 GB of input CPU 751 -> 678 s, shuffle 2.00 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.61 GB, longest task 141 -> 159 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -24,9 +24,10 @@ def components(edges: DataFrame) -> DataFrame:
     Neighbours are compared before the shuffle, so a node with very many edges
     is no burden.
     """
+    edges = written(edges.select("a", "b").distinct())
     nodes = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
     labels = written(nodes.withColumn("component", F.col("node")))
-    edges = written(edges.select("a", "b").where("a <> b").distinct())
+    edges = edges.where("a <> b")
     while not edges.isEmpty():
         near = written(edges.union(edges.select("b", "a")).groupBy(F.col("a").alias("node")).agg(F.min("b").alias("to"))
                        .where("to < node"))

@@ -144,8 +144,9 @@ def _prefixes(docs: DataFrame) -> DataFrame:
 def candidates(docs: DataFrame) -> DataFrame:
     """Sets that may link to another one, as ``set_id, family``; links never leave a family."""
     own = F.col("token") == F.col("set_id")
-    # Grouping and joining by token share one shuffle, as long as both read the same columns of it.
-    tokens = _prefixes(docs).repartition("token")
+    # Grouping and joining by token share one shuffle, as long as both read the same rows and columns of it.
+    # The joined groups have no null token, so without this filter only they would be read with one.
+    tokens = _prefixes(docs).where("token is not null").repartition("token")
     shared = (tokens.groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.min("weight").alias("least"))
               .where("low < high or least = 0").select("token", "low"))
     seen = checkpointed(tokens.join(shared.hint("shuffle_hash"), "token", "left").where(own | F.col("low").isNotNull())
@@ -259,6 +260,11 @@ def _shingles(docs: DataFrame, chosen: DataFrame) -> DataFrame:
             .select(*names, "text").mapInArrow(run, f"{schema}, shingles binary"))
 
 
+def _with_shingles(held: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``chosen`` with each set's ``shingles`` out of ``held``."""
+    return held.select("set_id", "shingles").join(chosen.hint("shuffle_hash"), "set_id").select(*chosen.columns, "shingles")
+
+
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each shingle of each set."""
     for batch in batches:
@@ -298,9 +304,9 @@ def _rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield kept(True)
 
 
-def _regrouped(docs: DataFrame, wide: DataFrame) -> DataFrame:
-    """New, smaller families of the sets ``wide``; sets that cannot link beyond those they have ``reached`` are left out."""
-    tokens = _shingles(docs, wide.select("first_id", "set_id", "reached")).mapInArrow(
+def _regrouped(held: DataFrame, wide: DataFrame) -> DataFrame:
+    """New, smaller families of the sets ``wide``, whose shingles are ``held``; sets that cannot link beyond those they have ``reached`` are left out."""
+    tokens = _with_shingles(held, wide.select("set_id", "reached")).mapInArrow(
         _tokens, "token long, set_id long, reached long").repartition("token")
     shared = (tokens.groupBy("token").agg(F.min("reached").alias("low"), F.max("reached").alias("high"), F.count("set_id").alias("sets"))
               .where("low < high").select("token", "sets"))
@@ -309,15 +315,17 @@ def _regrouped(docs: DataFrame, wide: DataFrame) -> DataFrame:
                    .mapInArrow(_rarest, "token long, set_id long"))
     lows = left.groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("token", "low")
     groups = components(left.join(lows, "token").where("low < set_id").select(F.col("low").alias("a"), F.col("set_id").alias("b")))
-    return wide.select("set_id", "first_id", "n_shingles", "reached").join(
+    return wide.select("set_id", "n_shingles", "reached").join(
         groups.select(F.col("node").alias("set_id"), F.col("component").alias("family")), "set_id")
 
 
 def _links(docs: DataFrame, families: DataFrame) -> DataFrame:
-    """Edges ``a, b`` that join all linked sets of ``families`` (``set_id, first_id, n_shingles, family``)."""
+    """Edges ``a, b`` that join all linked sets of ``families`` (``set_id, first_id, n_shingles, family``).
+
+    Documents are read once; later attempts take the shingles of wide families from what was kept.
+    """
     def compared(sets: DataFrame, groups) -> DataFrame:
-        spread = _shingles(docs, sets.select("first_id", "set_id", "family", "blocks", "block")).select(
-            "set_id", F.explode(groups).alias("pair"), "family", "shingles")
+        spread = sets.select("set_id", F.explode(groups).alias("pair"), "family", "shingles")
         return written(_linked(spread.select(F.struct("family", "pair").alias("group"), "set_id", "shingles")
                                .repartition("group").sortWithinPartitions("group")).where("a <> b"))
 
@@ -326,21 +334,27 @@ def _links(docs: DataFrame, families: DataFrame) -> DataFrame:
     # With the first block: that one meets all others, each of them only it.
     star = F.when(block == 0, F.sequence(F.lit(1).cast("long"), last)).otherwise(F.array(block))
     every = F.transform(F.sequence(F.lit(0).cast("long"), last), lambda other: F.least(block, other) * F.col("blocks") + F.greatest(block, other))
-    edges, pending = None, families.withColumn("reached", F.col("set_id"))
+    edges, held, pending = None, None, families.withColumn("reached", F.col("set_id"))
     for attempt in range(4):
         total = pending.groupBy("family").agg(F.ceil(F.sum("n_shingles") / _TASK_SHINGLES).alias("blocks"))
         sized = written(pending.join(total, "family").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks"))))
-        found = compared(sized.where("blocks = 1"), alone)
+        placed = ["set_id", "family", "blocks", "block"]
+        if held is None:
+            own = checkpointed(_shingles(docs, sized.select("first_id", *placed)))
+            held = own.where("blocks > 1")
+        else:
+            own = _with_shingles(held, sized.select(*placed))
+        found = compared(own.where("blocks = 1"), alone)
         edges = found if edges is None else edges.unionByName(found)
         wide = sized.where("blocks > 1")
         if wide.isEmpty():
             break
         if attempt:
-            edges = edges.unionByName(compared(wide, star if attempt < 3 else every))
+            edges = edges.unionByName(compared(own.where("blocks > 1"), star if attempt < 3 else every))
             joined = components(edges).select(F.col("node").alias("set_id"), "component")
             wide = written(wide.drop("reached").join(joined, "set_id", "left").withColumn("reached", F.coalesce("component", "set_id")))
         if attempt < 3:
-            pending = _regrouped(docs, wide)
+            pending = _regrouped(held, wide)
     return edges
 
 

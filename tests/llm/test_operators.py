@@ -90,7 +90,17 @@ def test_link_follows_chains_and_large_groups():
 def test_families_of_several_blocks_are_linked_whole(docs, monkeypatch):
     whole = sorted(map(str, near_duplicates.near_duplicates(docs).collect()))
     monkeypatch.setattr(near_duplicates, "_TASK_SHINGLES", 200)
+    reads, read = [], near_duplicates._shingles
+    monkeypatch.setattr(near_duplicates, "_shingles", lambda *args: reads.append(args) or read(*args))
     assert sorted(map(str, near_duplicates.near_duplicates(docs).collect())) == whole
+    assert len(reads) == 1, "texts are shuffled once, however often families are divided"
+
+
+def test_prefixes_are_computed_and_shuffled_once(docs, monkeypatch):
+    steps, checkpointed = [], near_duplicates.checkpointed
+    monkeypatch.setattr(near_duplicates, "checkpointed", lambda df: steps.append(df) or checkpointed(df))
+    near_duplicates.candidates(docs)
+    assert "ReusedExchange" in steps[0]._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("parts", [1, 4])
