op7_vector_search: open nodes of the tree in growing groups

Symptom: op7_vector_search spends most of its CPU in Python, searching pages of the tree.
Evidence: a query that has to open most nodes of a page went through them one by one, about twenty rounds of small array operations for 1,000 vectors; 200 queries over 51,282 vectors took 8.7 to 11.3 CPU seconds in the search alone, outside Spark.
Fix: nodes are still opened nearest first and hits still tighten the bound, but in groups that double in size; a query that brings a bound starts with eight nodes.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 272 -> 234 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 5118 -> 2814 s, shuffle 1.43 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 330 -> 175 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 0.6 GB of input CPU 174 -> 190 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -6,8 +6,8 @@ tree has pages around top pivots, nodes within the pages, and vectors within
 the nodes.  Pages and nodes have covering radii; nodes and vectors keep the
 distance to their parent's pivot.  Every query first searches the page nearest
 to it, which bounds its k-th distance, and then the pages whose ball reaches
-inside that bound.  Within a page nodes are opened nearest first, and each hit
-tightens the query's bound.  Stored distances rule nodes and vectors out by the
+inside that bound.  Within a page nodes are opened nearest first, in growing
+groups, and hits tighten the query's bound.  Stored distances rule nodes and vectors out by the
 triangle inequality before any distance to them is computed.
 
 Scores are integers, so ties are exact.
@@ -89,7 +89,10 @@ def best_first(query_id: int, query: np.ndarray, to_page: float, least: float, n
                radius2: float) -> tuple[np.ndarray, np.ndarray, int]:
     """Ids and scores of the query's ``k`` best vectors that score ``least`` or more, and how many vectors it was compared with.
 
-    ``to_page`` is the query's distance from the page's pivot.
+    ``to_page`` is the query's distance from the page's pivot.  Nodes are opened
+    nearest first, in groups that double: the first ones tighten the bound, and a
+    query that must open most of them takes few steps.  One that brings a bound
+    starts with a larger group.
     """
     length, most = np.sqrt(query @ query), np.sqrt(radius2)
     reach = float(_reach(np.float64(least), length, radius2)) + _SLACK * most
@@ -98,18 +101,22 @@ def best_first(query_id: int, query: np.ndarray, to_page: float, least: float, n
     to_node = np.sqrt(np.maximum(2 * radius2 - 2 * (nodes.pivots[open_] @ query) * (most / max(length, 1e-12)), 0))
     nearest = to_node - nodes.radii[open_]
     compared = len(open_)
-    for i in np.argsort(nearest, kind="stable"):
-        if nearest[i] > reach:
-            break
-        start, end = nodes.starts[open_[i]], nodes.starts[open_[i] + 1]
-        near = start + np.flatnonzero(np.abs(nodes.apart[start:end] - to_node[i]) <= reach)
+    order, at, step = np.argsort(nearest, kind="stable"), 0, 8 if np.isfinite(least) else 1
+    while at < len(order) and nearest[order[at]] <= reach:
+        group = order[at:at + step]
+        group = group[nearest[group] <= reach]
+        at, step = at + step, 2 * step
+        starts = nodes.starts[open_[group]]
+        sizes = nodes.starts[open_[group] + 1] - starts
+        rows = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+        near = rows[np.abs(nodes.apart[rows] - np.repeat(to_node[group], sizes)) <= reach]
         found = nodes.vectors[near] @ query
         compared += len(near)
         good = (found >= least) & (nodes.ids[near] != query_id)
         if good.any():
             ids, scores = np.concatenate([ids, nodes.ids[near[good]]]), np.concatenate([scores, found[good]])
-            order = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[order], scores[order]
+            best = np.lexsort((ids, -scores))[:k]
+            ids, scores = ids[best], scores[best]
             if len(ids) == k and scores[-1] > least:
                 least = scores[-1]
                 reach = float(_reach(least, length, radius2)) + _SLACK * most

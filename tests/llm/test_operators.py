@@ -243,6 +243,29 @@ def test_best_first_search_compares_few_of_clustered_vectors(spark):
     assert compared < 30 * 3000 / 2
 
 
+@pytest.mark.parametrize("least", [-np.inf, 0])
+def test_a_query_that_opens_most_nodes_reads_them_in_few_steps(least):
+    class Counted:
+        reads = 0
+
+        def __getitem__(self, rows):
+            self.reads += 1
+            return x[rows]
+
+    x = np.floor(256 * np.random.default_rng(8).normal(size=(640, 24)))
+    x[5] = x[7]
+    radius2 = float((x * x).sum(1).max())
+    up, heads = vector_search._lift(x, radius2), slice(None, None, 10)
+    between = vector_search._distances(x, up, x[heads], up[heads], radius2)
+    apart = between[np.arange(640), np.arange(640) // 10]
+    vectors, query = Counted(), x[3]
+    nodes = vector_search.Nodes(x[heads], apart.reshape(64, 10).max(1), between[0], np.arange(0, 641, 10), np.arange(640), vectors, apart)
+    to_page = np.sqrt(2 * radius2 - 2 * (x[0] @ query) * np.sqrt(radius2 / (query @ query)))
+    ids, scores, _ = vector_search.best_first(3, query, to_page, least, nodes, 5, radius2)
+    assert list(zip(-scores, ids)) == sorted((-(x[i] @ query), i) for i in range(640) if i != 3)[:5]
+    assert vectors.reads <= 7
+
+
 def test_top_k_fills_up_short_vectors_and_asks_once_per_id(spark):
     rows = [(1, [2, 1]), (1, [2, 1]), (2, [3]), (3, []), (4, [0, 5, 7])]
     vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
